@@ -53,12 +53,31 @@ def end_row(table: str) -> dict:
 
 
 class Replay:
-    """One run of a streaming job: its folder, its sources and its queries."""
+    """One run of a streaming job: its folder, its sources and its queries.
 
-    def __init__(self, spark: SparkSession, job: str, folder: str | None = None):
+    A streaming query fixes its number of state partitions when it first
+    starts (and keeps it across restarts, through the checkpoint).  Queries
+    started here get ``state_partitions``, by default one per core of the
+    cluster (``defaultParallelism``), rather than the session's batch shuffle
+    setting.
+    """
+
+    def __init__(self, spark: SparkSession, job: str, folder: str | None = None,
+                 state_partitions: int | None = None):
         self.spark = spark
         self.job = job
         self.dir = folder or run_dir(spark, job)
+        self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+
+    def start(self, writer) -> StreamingQuery:
+        """Start ``writer`` with :attr:`state_partitions`, leaving the session's own setting as it was."""
+        key = "spark.sql.shuffle.partitions"
+        before = self.spark.conf.get(key)
+        self.spark.conf.set(key, str(self.state_partitions))
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(key, before)
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"
@@ -82,13 +101,14 @@ class Replay:
                   .option("checkpointLocation", self.path(f"checkpoints/{name}")).outputMode(mode))
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        return writer.trigger(availableNow=True).start()
+        return self.start(writer.trigger(availableNow=True))
 
     def to_batches(self, df: DataFrame, name: str, handle: Callable[[DataFrame, int], None],
                    mode: str = "append") -> StreamingQuery:
         """Start ``df`` into ``handle(batch, batch_id)``, which must be idempotent per batch id."""
-        return (df.writeStream.foreachBatch(handle).option("checkpointLocation", self.path(f"checkpoints/{name}"))
-                .outputMode(mode).trigger(availableNow=True).start())
+        return self.start(df.writeStream.foreachBatch(handle)
+                          .option("checkpointLocation", self.path(f"checkpoints/{name}"))
+                          .outputMode(mode).trigger(availableNow=True))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
