@@ -33,6 +33,15 @@ def medium(data_root) -> str:
     return os.path.join(data_root, "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def odd(data_root) -> str:
+    """A small copy of the tables with nulls, exactly repeated rows and repeated keys."""
+    folder = os.path.join(data_root, "odd")
+    if not os.path.isdir(folder):
+        pytest.skip("no odd tables beside the scale folders")
+    return folder
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     builder = SparkSession.builder.master("local[4]").appName("eventlens-tests")
