@@ -53,7 +53,10 @@ def tag_by_threshold(df: DataFrame, keys: list[str], ts: str = "ts", threshold:
     cut = cuts(df, keys, ts, threshold, per_day)
     # The cut table has at most one row per key and period; AQE broadcasts it
     # once its measured size is small, otherwise it stays a shuffle join.
-    tagged = rows.join(cut, on=group, how="left")
+    # Null-safe equality: a null key still finds its own cut.
+    cut = cut.select(*[F.col(c).alias(f"_cut_{c}") for c in group], "_cut_ts", "_before")
+    match = [rows[c].eqNullSafe(cut[f"_cut_{c}"]) for c in group]
+    tagged = rows.join(cut, on=match, how="left").drop(*[f"_cut_{c}" for c in group])
     clear = (F.when(F.col("_cut_ts").isNull() | (F.col(ts) < F.col("_cut_ts")), F.lit("pass"))
              .when(F.col(ts) > F.col("_cut_ts"), F.lit("drop")))
     tagged = tagged.withColumn(status_col, clear)
