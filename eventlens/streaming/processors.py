@@ -15,6 +15,7 @@ ignored.  Spark watermarks and timeouts are in milliseconds.
 
 from __future__ import annotations
 
+import bisect
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,20 +41,35 @@ def _timeout_after_us(state: GroupState, us: int) -> None:
     state.setTimeoutTimestamp(max(int(us // 1000), int(state.getCurrentWatermarkMs()) + 1))
 
 
-def _new_rows(batches: Iterator[pd.DataFrame], columns: list[str], watermark_us: int) -> pd.DataFrame:
-    """This call's rows, without late rows and end-of-input rows."""
-    frames = [b[columns] for b in batches]
-    if not frames:
-        return pd.DataFrame({c: pd.Series(dtype="object") for c in columns})
-    rows = pd.concat(frames, ignore_index=True)
-    keep = (rows["_us"] >= watermark_us) & (rows["_us"] < END_OF_INPUT_US)
-    return rows[keep]
+def _fresh(batches: Iterator[pd.DataFrame], columns: list[str], watermark_us: int) -> list[tuple]:
+    """This call's rows as tuples of ``columns`` (``_us`` first), without late and end-of-input rows.
+
+    Most keys bring a handful of rows per call, so plain lists cost far less
+    than building and sorting a pandas frame per key.
+    """
+    out: list[tuple] = []
+    for batch in batches:
+        out.extend(zip(*[_list(batch[c].tolist()) for c in columns]))
+    return [r for r in out if watermark_us <= r[0] < END_OF_INPUT_US]
 
 
-def _list(values) -> list:
+def _list(values: list) -> list:
     return [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in values]
 
 
+def _nulls_first(value) -> tuple:
+    """Sort key placing nulls before every value."""
+    return (value is not None, value if value is not None else "")
+
+
+def _split(rows: list[tuple], watermark_us: int) -> tuple[list[tuple], list[tuple]]:
+    """(rows the watermark has passed, rows still open) of time-sorted ``rows``."""
+    i = 0
+    while i < len(rows) and rows[i][0] < watermark_us:
+        i += 1
+    return rows[:i], rows[i:]
+
+
 # --- adjacent pairs (sign-in failures) ------------------------------------------------------
 
 PAIR_STATE = _schema(("buf_us", T.ArrayType(_L)), ("buf_type", T.ArrayType(_S)), ("buf_ip", T.ArrayType(_S)),
@@ -71,33 +87,32 @@ def adjacent_failures(max_gap_us: int, inclusive: bool, tie_on_type: bool):
     def close(gap: int) -> bool:
         return gap <= max_gap_us if inclusive else gap < max_gap_us
 
+    def order(row: tuple) -> tuple:
+        us, etype, ip = row
+        return (us, *_nulls_first(etype), *_nulls_first(ip)) if tie_on_type else (us, *_nulls_first(ip))
+
     def process(key, batches, state: GroupState):
         wm = _watermark_us(state)
-        rows = _new_rows(batches, ["_us", "event_type", "ip"], wm)
-        buf_us, buf_type, buf_ip = [], [], []
+        buf = _fresh(batches, ["_us", "event_type", "ip"], wm)
         prev = None
         if state.exists:
             s = state.get
-            buf_us, buf_type, buf_ip = list(s[0] or []), list(s[1] or []), list(s[2] or [])
+            buf += list(zip(s[0] or [], s[1] or [], s[2] or []))
             if s[3] is not None:
                 prev = (s[3], s[4], s[5])
-        buf = pd.DataFrame({"_us": buf_us + [int(v) for v in rows["_us"]],
-                            "event_type": buf_type + _list(rows["event_type"]),
-                            "ip": buf_ip + _list(rows["ip"])})
-        order = ["_us", "event_type", "ip"] if tie_on_type else ["_us", "ip"]
-        buf = buf.sort_values(order, na_position="first", kind="stable")
-        ready, kept = buf[buf["_us"] < wm], buf[buf["_us"] >= wm]
+        buf.sort(key=order)
+        ready, kept = _split(buf, wm)
         out = []
-        for us, etype, ip in zip(ready["_us"], ready["event_type"], ready["ip"]):
+        for us, etype, ip in ready:
             us = int(us)
             if prev is not None and prev[1] == "fail" and etype == "fail" and close(us - prev[0]):
                 out.append((key[0], prev[0], prev[2], us, ip))
             prev = (us, etype, ip)
         prev_live = prev is not None and prev[1] == "fail" and close(wm - prev[0])
-        if len(kept):
-            state.update((list(map(int, kept["_us"])), _list(kept["event_type"]), _list(kept["ip"]),
+        if kept:
+            state.update(([int(r[0]) for r in kept], [r[1] for r in kept], [r[2] for r in kept],
                           *(prev if prev is not None else (None, None, None))))
-            _timeout_after_us(state, int(kept["_us"].max()))
+            _timeout_after_us(state, int(kept[-1][0]))
         elif prev_live:
             state.update(([], [], [], *prev))
             _timeout_after_us(state, prev[0] + max_gap_us)
@@ -124,17 +139,17 @@ def paid_in_time(within_us: int):
     """
     def process(key, batches, state: GroupState):
         wm = _watermark_us(state)
-        rows = _new_rows(batches, ["_us", "event_type"], wm)
+        rows = _fresh(batches, ["_us", "event_type"], wm)
         creates, pays = [], []
         if state.exists:
             creates, pays = list(state.get[0] or []), list(state.get[1] or [])
-        creates += [int(v) for v in rows.loc[rows["event_type"] == "create", "_us"]]
-        pays += [int(v) for v in rows.loc[rows["event_type"] == "pay", "_us"]]
-        pays_sorted = np.sort(np.array(pays, dtype=np.int64))
+        creates += [int(us) for us, kind in rows if kind == "create"]
+        pays += [int(us) for us, kind in rows if kind == "pay"]
+        pays_sorted = sorted(pays)
         out, waiting, wake = [], [], []
         for c in sorted(creates):
-            i = np.searchsorted(pays_sorted, c, side="left")
-            match = int(pays_sorted[i]) if i < len(pays_sorted) and pays_sorted[i] < c + within_us else None
+            i = bisect.bisect_left(pays_sorted, c)
+            match = pays_sorted[i] if i < len(pays_sorted) and pays_sorted[i] < c + within_us else None
             if match is not None and match < wm:
                 out.append((key[0], c, match))
             elif match is None and c + within_us <= wm:
@@ -159,6 +174,19 @@ def paid_in_time(within_us: int):
 
 # --- payment deadlines and order status -----------------------------------------------------
 
+def _earliest(rows: list[tuple], c, p, last) -> tuple:
+    """Earliest create, earliest pay and latest time after adding ``(us, event_type)`` rows."""
+    for us, kind in rows:
+        us = int(us)
+        if kind == "create" and (c is None or us < c):
+            c = us
+        elif kind == "pay" and (p is None or us < p):
+            p = us
+        if last is None or us > last:
+            last = us
+    return c, p, last
+
+
 DEADLINE_STATE = _schema(("create_us", _L), ("pay_us", _L), ("create_done", _B), ("pay_done", _B),
                          ("last_us", _L))
 DEADLINE_OUTPUT = _schema(("order_id", _L), ("status", _S), ("event_us", _L), ("deadline_us", _L))
@@ -178,19 +206,12 @@ def payment_deadlines(pay_wait_us: int, create_wait_us: int, retention_us: int):
 
     def process(key, batches, state: GroupState):
         wm = _watermark_us(state)
-        rows = _new_rows(batches, ["_us", "event_type"], wm)
+        rows = _fresh(batches, ["_us", "event_type"], wm)
         c = p = last = None
         c_done = p_done = False
         if state.exists:
             c, p, c_done, p_done, last = state.get
-        new_c = rows.loc[rows["event_type"] == "create", "_us"]
-        new_p = rows.loc[rows["event_type"] == "pay", "_us"]
-        if len(new_c):
-            c = int(new_c.min()) if c is None else min(c, int(new_c.min()))
-        if len(new_p):
-            p = int(new_p.min()) if p is None else min(p, int(new_p.min()))
-        if len(rows):
-            last = max([v for v in (last, int(rows["_us"].max())) if v is not None])
+        c, p, last = _earliest(rows, c, p, last)
         out = []
         if c is not None and not c_done and c + pay_wait_us < wm:
             c_done = True
@@ -227,19 +248,12 @@ def earliest_events(retention_us: int):
     """
     def process(key, batches, state: GroupState):
         wm = _watermark_us(state)
-        rows = _new_rows(batches, ["_us", "event_type"], wm)
+        rows = _fresh(batches, ["_us", "event_type"], wm)
         c = p = last = None
         if state.exists:
             c, p, last = state.get
         before = (c, p)
-        new_c = rows.loc[rows["event_type"] == "create", "_us"]
-        new_p = rows.loc[rows["event_type"] == "pay", "_us"]
-        if len(new_c):
-            c = int(new_c.min()) if c is None else min(c, int(new_c.min()))
-        if len(new_p):
-            p = int(new_p.min()) if p is None else min(p, int(new_p.min()))
-        if len(rows):
-            last = max([v for v in (last, int(rows["_us"].max())) if v is not None])
+        c, p, last = _earliest(rows, c, p, last)
         if last is None or last + retention_us < wm:
             state.remove()
         else:
@@ -276,42 +290,40 @@ def daily_cap(threshold: int, emit: str):
     def process(key, batches, state: GroupState):
         province, ad_id, day_index = key
         wm = _watermark_us(state)
-        frames = [b for b in batches]
-        raw = pd.concat(frames, ignore_index=True) if frames else pd.DataFrame(columns=["_us", "user_id", "city"])
-        end_rows = raw[raw["_us"] >= END_OF_INPUT_US] if len(raw) else raw
-        rows = raw[(raw["_us"] >= wm) & (raw["_us"] < END_OF_INPUT_US)] if len(raw) else raw
-        count, buf_us, buf_user, buf_city, end_seen = 0, [], [], [], False
+        raw: list[tuple] = []
+        for batch in batches:
+            raw.extend(zip(*[_list(batch[c].tolist()) for c in ("_us", "user_id", "city")]))
+        has_end = any(r[0] >= END_OF_INPUT_US for r in raw)
+        rows = [r for r in raw if wm <= r[0] < END_OF_INPUT_US]
+        count, buf, end_seen = 0, [], False
         if state.exists:
             s = state.get
-            count, buf_us, buf_user, buf_city = s[0], list(s[1] or []), list(s[2] or []), list(s[3] or [])
-            end_seen = bool(s[5])
-        end_seen = tag_all and (end_seen or len(end_rows) > 0)
+            count, end_seen = s[0], bool(s[5])
+            buf = list(zip(s[1] or [], s[2] or [], s[3] or []))
+        end_seen = tag_all and (end_seen or has_end)
         day_end = (int(day_index) + 1) * _DAY_US
         if count < threshold or tag_all:
-            buf_us += [int(v) for v in rows["_us"]]
-            buf_user += [int(v) for v in rows["user_id"]]
-            buf_city += _list(rows["city"])
-        buf = pd.DataFrame({"_us": buf_us, "user_id": buf_user, "city": buf_city}).sort_values("_us", kind="stable")
-        ready, kept = buf[buf["_us"] < wm], buf[buf["_us"] >= wm]
+            buf += rows
+        buf.sort(key=lambda r: r[0])
+        ready, kept = _split(buf, wm)
         out = []
-        for us, user, city in zip(ready["_us"], ready["user_id"], ready["city"]):
+        for us, user, city in ready:
             count += 1
             if tag_all:
                 status = "pass" if count < threshold else ("alert" if count == threshold else "drop")
                 out.append((int(user), ad_id, province, city, int(us), status))
             elif count == threshold:
                 out.append((province, ad_id, day_index, int(us)))
-        if tag_all and end_seen and not len(kept) and wm >= END_OF_INPUT_US - 1000:
+        kept_cols = ([int(r[0]) for r in kept], [int(r[1]) for r in kept], [r[2] for r in kept])
+        if tag_all and end_seen and not kept and wm >= END_OF_INPUT_US - 1000:
             out.append((-1, ad_id, province, None, END_OF_INPUT_US, "pass"))
             state.remove()
         elif end_seen:
-            state.update((count, list(map(int, kept["_us"])), list(map(int, kept["user_id"])), _list(kept["city"]),
-                          day_end, True))
+            state.update((count, *kept_cols, day_end, True))
             _timeout_after_us(state, END_OF_INPUT_US - 2000)  # fires at the end-of-input watermark
-        elif len(kept):
-            state.update((count, list(map(int, kept["_us"])), list(map(int, kept["user_id"])), _list(kept["city"]),
-                          day_end, False))
-            _timeout_after_us(state, int(kept["_us"].max()))
+        elif kept:
+            state.update((count, *kept_cols, day_end, False))
+            _timeout_after_us(state, int(kept[-1][0]))
         elif day_end <= wm:
             state.remove()
         else:
@@ -339,18 +351,16 @@ def match_once(retention_us: int | None):
     """
     def process(key, batches, state: GroupState):
         wm = _watermark_us(state)
-        rows = _new_rows(batches, ["_us", "side"], wm)
-        buf_us, buf_side, pending, last = [], [], -1, None
+        buf = _fresh(batches, ["_us", "side"], wm)
+        pending, last = -1, None
         if state.exists:
             s = state.get
-            buf_us, buf_side, pending, last = list(s[0] or []), list(s[1] or []), s[2], s[3]
-        buf = pd.DataFrame({"_us": buf_us + [int(v) for v in rows["_us"]],
-                            "side": buf_side + [int(v) for v in rows["side"]]}).sort_values(["_us", "side"],
-                                                                                              kind="stable")
-        ready, kept = buf[buf["_us"] < wm], buf[buf["_us"] >= wm]
+            buf += list(zip(s[0] or [], s[1] or []))
+            pending, last = s[2], s[3]
+        buf = sorted((int(us), int(side)) for us, side in buf)
+        ready, kept = _split(buf, wm)
         out = []
-        for us, side in zip(ready["_us"], ready["side"]):
-            us, side = int(us), int(side)
+        for us, side in ready:
             if pending == 1 - side:
                 out.append((key[0], us))
                 pending = -1
@@ -358,9 +368,9 @@ def match_once(retention_us: int | None):
                 pending = side
             last = us
         expired = retention_us is not None and last is not None and last + retention_us < wm
-        if len(kept):
-            state.update((list(map(int, kept["_us"])), list(map(int, kept["side"])), -1 if expired else pending, last))
-            _timeout_after_us(state, int(kept["_us"].max()))
+        if kept:
+            state.update(([r[0] for r in kept], [r[1] for r in kept], -1 if expired else pending, last))
+            _timeout_after_us(state, kept[-1][0])
         elif pending != -1 and not expired:
             state.update(([], [], pending, last))
             if retention_us is not None:
