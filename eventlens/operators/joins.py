@@ -44,25 +44,56 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
     return joined.select(*left_cols, *right_cols)
 
 
-def match_once(events: DataFrame, key: str, ts: str, side: str, side_rank: Column) -> DataFrame:
+def match_once(events: DataFrame, key: str, ts: str, side: str, side_rank: Column,
+               bucket: str | int = "1 minute") -> DataFrame:
     """Match-once reconciliation of two sides per key, as a pending-flag walk.
 
     Per key, rows are walked in ``(ts, side_rank)`` order holding one pending
     flag per side: a row whose opposite flag is set completes a match and
-    clears it; otherwise it sets its own flag.  The walk only depends on the
-    runs of consecutive same-side rows: a run's first row matches unless the
-    previous run's first row matched and that run had a single row.  So run i
-    matches when ``i - j`` is odd, ``j`` being the last earlier run with two
-    or more rows (or -1), which window functions compute without a loop.
+    clears it; otherwise it sets its own flag.  Unrolled, a row matches
+    exactly when the row before it did not match and has the other side.  So
+    matches restart at every pair of neighbours with the same side (a
+    *reset*), and after a reset every second row matches: a row matches when
+    its distance from the last reset (or from the key's first row) is odd.
+
+    The walk is not run per key: rows are grouped by key *and* time bucket,
+    where window functions find each row's distance from the last reset in
+    its bucket.  A small table with one row per key and non-empty bucket then
+    carries the parity from bucket to bucket (a bucket with no reset passes
+    on the incoming parity shifted by its row count).  A key holding a large
+    share of all rows is so spread over as many tasks as it has buckets.
     Output: ``key, matched_ts`` (the time of the row completing the match).
     """
+    bucket_us = duration_us(bucket)
     rows = events.select(key, F.col(ts).alias("_ts"), F.col(side).alias("_side"), side_rank.alias("_rank"))
-    w = Window.partitionBy(key).orderBy("_ts", "_rank")
-    starts_run = F.coalesce(F.lag("_side").over(w) != F.col("_side"), F.lit(True))
-    rows = rows.withColumn("_run", F.sum(starts_run.cast("int")).over(
-        w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
-    runs = rows.groupBy(key, "_run").agg(F.min("_ts").alias("_first_ts"), F.count(F.lit(1)).alias("_len"))
-    wr = Window.partitionBy(key).orderBy("_run").rowsBetween(Window.unboundedPreceding, -1)
-    last_long = F.coalesce(F.max(F.when(F.col("_len") >= 2, F.col("_run"))).over(wr), F.lit(-1))
-    runs = runs.withColumn("_matches", F.pmod(F.col("_run") - last_long, F.lit(2)) == 1)
-    return runs.filter("_matches").select(key, F.col("_first_ts").alias("matched_ts"))
+    rows = rows.withColumn("_bucket", _bucket_of(to_us("_ts"), bucket_us))
+    w = Window.partitionBy(key, "_bucket").orderBy("_ts", "_rank")
+    upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    rows = (rows.withColumn("_i", F.row_number().over(w))
+            .withColumn("_reset", F.coalesce(F.lag("_side").over(w) == F.col("_side"), F.lit(False))))
+    rows = rows.withColumn("_last_reset", F.max(F.when(F.col("_reset"), F.col("_i"))).over(upto))
+
+    # One row per key and bucket: its size, first and last side, and the parity after its last reset.
+    first = F.min(F.struct("_ts", "_rank", "_side"))
+    last = F.max(F.struct("_ts", "_rank", "_side"))
+    buckets = rows.groupBy(key, "_bucket").agg(
+        F.count(F.lit(1)).alias("_n"), first["_side"].alias("_first_side"), last["_side"].alias("_last_side"),
+        F.max(F.when(F.col("_reset"), F.col("_i"))).alias("_bucket_reset"))
+    wb = Window.partitionBy(key).orderBy("_bucket")
+    prev = F.lag(F.struct("_last_side", "_n", "_bucket_reset")).over(wb)
+    # Parity of a bucket's first row when it follows from this and the previous bucket alone.
+    known = (F.when(prev.isNull() | (prev["_last_side"] == F.col("_first_side")), F.lit(0))
+             .when(prev["_bucket_reset"].isNotNull(), prev["_n"] - prev["_bucket_reset"] + 1))
+    rows_before = F.sum("_n").over(wb.rowsBetween(Window.unboundedPreceding, -1))
+    buckets = buckets.select(key, "_bucket", known.alias("_known"),
+                             F.coalesce(rows_before, F.lit(0)).alias("_before"))
+    # Otherwise the parity runs on from the last bucket where it was known, one step per row.
+    anchor = F.last(F.when(F.col("_known").isNotNull(), F.struct("_known", "_before")), ignorenulls=True).over(
+        wb.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    buckets = buckets.select(key, "_bucket", (anchor["_known"] + F.col("_before") - anchor["_before"])
+                             .alias("_first_parity"))
+
+    tagged = rows.join(buckets, on=[key, "_bucket"], how="inner")
+    parity = F.when(F.col("_last_reset").isNotNull(), F.col("_i") - F.col("_last_reset")).otherwise(
+        F.col("_first_parity") + F.col("_i") - 1)
+    return tagged.filter(F.pmod(parity, F.lit(2)) == 1).select(key, F.col("_ts").alias("matched_ts"))

@@ -204,12 +204,18 @@ def test_match_once_equals_pending_flag_walk(spark):
     events = []
     for i in range(500):
         side = rnd.choice(["order", "receipt"])
-        events.append((rnd.choice(["t1", "t1", "t2", "t3"]), i * SECOND, side, 0 if side == "order" else 1))
+        # Sub-second offsets put several rows, and equal times, into one bucket.
+        u = i * SECOND // rnd.choice([1, 2, 3]) + rnd.choice([0, 0, 250_000])
+        events.append((rnd.choice(["t1", "t1", "t2", "t3"]), u, side, 0 if side == "order" else 1))
     events += [("t4", 0, "order", 0), ("t4", 0, "order", 0), ("t4", 1, "receipt", 1), ("t4", 2, "receipt", 1)]
     df = spark.createDataFrame([(k, at(u), s) for k, u, s, _ in events], "tx string, ts timestamp, side string")
     rank = F.when(F.col("side") == "order", 0).otherwise(1)
-    got = Counter((r["tx"], us_of(r["matched_ts"]) - us_of(T0)) for r in rows(match_once(df, "tx", "ts", "side", rank)))
-    assert got == _walk(events)
+    want = _walk(events)
+    # Buckets far smaller than a key's span, so parities must carry across many bucket edges.
+    for bucket in ("1 second", "7 seconds", "1 minute", "1 day"):
+        got = Counter((r["tx"], us_of(r["matched_ts"]) - us_of(T0))
+                      for r in rows(match_once(df, "tx", "ts", "side", rank, bucket=bucket)))
+        assert got == want, bucket
 
 
 def test_exact_quantiles_nearest_rank(spark):
