@@ -43,6 +43,14 @@ def failures_by_address(logins: DataFrame) -> DataFrame:
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"))
 
 
+def failure_alerts_by_user(logins: DataFrame, max_gap: str = "5 seconds") -> DataFrame:
+    """Per user and UTC day of the second failure: consecutive-failure alerts and the first and last alert time."""
+    pairs = consecutive_failures(logins, max_gap)
+    return pairs.groupBy("user_id", utc_day("second_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("alerts"), F.min("second_ts").alias("first_alert_ts"),
+        F.max("second_ts").alias("last_alert_ts"))
+
+
 def login_fail_consecutive(spark: SparkSession, folder: str) -> DataFrame:
     """Adjacent failed sign-ins of a user less than 5 seconds apart."""
     return consecutive_failures(read_table(spark, folder, "logins"))
@@ -58,6 +66,11 @@ def login_fail_by_ip(spark: SparkSession, folder: str) -> DataFrame:
     return failures_by_address(read_table(spark, folder, "logins"))
 
 
+def login_fail_alerts_by_user_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily digest of consecutive-failure alerts per account."""
+    return failure_alerts_by_user(read_table(spark, folder, "logins"))
+
+
 _LG = "(SELECT user_id, ip, event_type, epoch_us(ts) AS us FROM logins)"
 
 LOGIN_FAIL_CONSECUTIVE_SQL = f"""
@@ -79,3 +92,9 @@ SELECT ip, CAST(make_timestamp(us) AS DATE) AS day, count(*) AS failures, count(
        make_timestamp(min(us)) AS first_ts, make_timestamp(max(us)) AS last_ts
 FROM {_LG} WHERE event_type = 'fail' AND ip IS NOT NULL GROUP BY ALL
 """
+
+LOGIN_FAIL_ALERTS_BY_USER_DAILY_SQL = f"""
+SELECT user_id, CAST(second_ts AS DATE) AS day, count(*) AS alerts, min(second_ts) AS first_alert_ts,
+       max(second_ts) AS last_alert_ts
+FROM ({LOGIN_FAIL_CONSECUTIVE_SQL}) GROUP BY ALL
+"""

@@ -118,6 +118,20 @@ def approximate_latency_quantiles(events: DataFrame, accuracy: int = 10_000) ->
     return out.select("day", "orders", *[F.col("_q")[i].cast("bigint").alias(name) for i, name in enumerate(QUANTILES)])
 
 
+def timeout_rates(events: DataFrame, within: str = PAY_WITHIN) -> DataFrame:
+    """Per UTC day of creation: creates, those paid within ``within``, those timed out, and the timed-out share.
+
+    Every create row counts, as in :func:`payment_matches`, so a create
+    delivered twice counts twice.
+    """
+    matches = payment_matches(events, within)
+    timed_out = F.col("status") == "timed_out"
+    daily = matches.groupBy(utc_day("create_ts").alias("day")).agg(
+        F.count(F.lit(1)).alias("creates"), F.count(F.when(~timed_out, True)).alias("paid_in_time"),
+        F.count(F.when(timed_out, True)).alias("timed_out"))
+    return daily.withColumn("timed_out_share", F.col("timed_out") / F.col("creates"))
+
+
 def collapse_copies(events: DataFrame) -> DataFrame:
     """One row per exactly repeated order event with the number of ``copies`` received (nulls equal)."""
     return events.groupBy("order_id", "event_type", "tx_id", "ts").agg(F.count(F.lit(1)).alias("copies"))
@@ -158,6 +172,11 @@ def approx_order_pay_latency_quantiles(spark: SparkSession, folder: str) -> Data
     return approximate_latency_quantiles(read_table(spark, folder, "order_events"))
 
 
+def order_timeout_rate_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily creates, creates paid within 15 minutes, timeouts and the timed-out share."""
+    return timeout_rates(read_table(spark, folder, "order_events"))
+
+
 def order_events_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """Exactly repeated order events collapsed with their copy count."""
     return collapse_copies(read_table(spark, folder, "order_events"))
@@ -180,6 +199,12 @@ SELECT order_id, make_timestamp(c) AS create_ts, make_timestamp(p) AS pay_ts, (p
        CASE WHEN p IS NULL THEN 'timed_out' ELSE 'paid' END AS status FROM {_MATCHES}
 """
 
+ORDER_TIMEOUT_RATE_DAILY_SQL = f"""
+SELECT CAST(make_timestamp(c) AS DATE) AS day, count(*) AS creates, count(p) AS paid_in_time,
+       count(*) - count(p) AS timed_out, (count(*) - count(p)) / count(*) AS timed_out_share
+FROM {_MATCHES} GROUP BY 1
+"""
+
 ORDER_PAID_IN_TIME_SQL = f"""
 SELECT order_id, make_timestamp(c) AS create_ts, make_timestamp(p) AS pay_ts, (p - c) // 1000000 AS elapsed_seconds,
        'paid' AS status FROM {_MATCHES} WHERE p IS NOT NULL

@@ -44,6 +44,7 @@ BATCH = [
     (logins.login_fail_consecutive, logins.LOGIN_FAIL_CONSECUTIVE_SQL),
     (logins.login_fail_repeated, logins.LOGIN_FAIL_REPEATED_SQL),
     (logins.login_fail_by_ip, logins.LOGIN_FAIL_BY_IP_SQL),
+    (logins.login_fail_alerts_by_user_daily, logins.LOGIN_FAIL_ALERTS_BY_USER_DAILY_SQL),
     (orders.order_paid_in_time, orders.ORDER_PAID_IN_TIME_SQL),
     (orders.order_pattern_timeouts, orders.ORDER_PATTERN_TIMEOUTS_SQL),
     (orders.order_payment_status, orders.ORDER_PAYMENT_STATUS_SQL),
@@ -51,6 +52,7 @@ BATCH = [
     (orders.order_status_daily, orders.ORDER_STATUS_DAILY_SQL),
     (orders.order_pay_latency_quantiles, orders.ORDER_PAY_LATENCY_QUANTILES_SQL),
     (orders.order_events_dedup, orders.ORDER_EVENTS_DEDUP_SQL),
+    (orders.order_timeout_rate_daily, orders.ORDER_TIMEOUT_RATE_DAILY_SQL),
     (payments.payment_receipt_interval_join, payments.PAYMENT_RECEIPT_INTERVAL_JOIN_SQL),
     (payments.payment_receipt_unmatched, payments.PAYMENT_RECEIPT_UNMATCHED_SQL),
     (payments.receipt_delay_by_channel, payments.RECEIPT_DELAY_BY_CHANNEL_SQL),
