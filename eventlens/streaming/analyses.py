@@ -66,25 +66,50 @@ def new_visitors_stream(behavior: DataFrame, delay: str = "1 millisecond") -> Da
                         from_us(F.col("_us")).alias("first_ts"))
 
 
+#: Up to this many windows per row, Spark's own windowed aggregation is used for sliding counts.
+NATIVE_WINDOWS_PER_ROW = 24
+
+
+def sliding_counts_stream(rows: DataFrame, keys: list[str], size: str, slide: str, delay: str,
+                          native_windows_per_row: int = NATIVE_WINDOWS_PER_ROW) -> DataFrame:
+    """Rows per key and sliding window, one row per window once the watermark passes its end.
+
+    Spark's own sliding-window aggregation keeps a state row per key and
+    window, ``size / slide`` of them per row (720 for 1 hour sliding by 5
+    seconds).  That is cheap when a row falls in few windows, so up to
+    ``native_windows_per_row`` it is used as it is.  Beyond that, a key's
+    state is its count per slide-sized pane over the last ``size``, and
+    window counts are computed from those panes when the windows close; this
+    costs a Python call per active key and micro-batch instead of state that
+    grows with the overlap.  Output: ``*keys, window_end, count``.
+    """
+    marked = rows.withWatermark("ts", delay)
+    if duration_us(size) // duration_us(slide) <= native_windows_per_row:
+        counts = marked.groupBy(F.window("ts", size, slide), *keys).agg(F.count(F.lit(1)).alias("count"))
+        return counts.select(*keys, F.col("window.end").alias("window_end"), "count")
+    fields = [marked.schema[k] for k in keys]
+    counted = _with_us(marked, *keys).groupBy(*keys).applyInPandasWithState(
+        P.sliding_counts(duration_us(size), duration_us(slide), keys), P.sliding_output(fields), P.SLIDING_STATE,
+        "append", EVENT_TIME)
+    return counted.select(*keys, from_us(F.col("window_end_us")).alias("window_end"), "count")
+
+
 def channel_counts_stream(events: DataFrame, delay: str = "1 millisecond") -> DataFrame:
-    counts = (events.withWatermark("ts", delay)
-              .groupBy(F.window("ts", "1 minute", "5 seconds"), "channel", "behavior")
-              .agg(F.count(F.lit(1)).alias("events")))
-    return counts.select(*_window_bounds("1 minute"), "channel", "behavior", "events")
+    counts = sliding_counts_stream(events, ["channel", "behavior"], "1 minute", "5 seconds", delay)
+    start = F.col("window_end") - F.expr(f"INTERVAL {duration_us('1 minute')} MICROSECONDS")
+    return counts.select(start.alias("window_start"), "window_end", "channel", "behavior",
+                         F.col("count").alias("events"))
 
 
 def clicks_by_province_stream(clicks: DataFrame, delay: str = "1 millisecond") -> DataFrame:
-    counts = (clicks.withWatermark("ts", delay)
-              .groupBy(F.window("ts", "1 hour", "5 seconds"), "province", "ad_id")
-              .agg(F.count(F.lit(1)).alias("clicks")))
-    return counts.select(F.col("window.end").alias("window_end"), "province", "ad_id", "clicks")
+    counts = sliding_counts_stream(clicks, ["province", "ad_id"], "1 hour", "5 seconds", delay)
+    return counts.select("window_end", "province", "ad_id", F.col("count").alias("clicks"))
 
 
 def window_counts_stream(rows: DataFrame, key: str, size: str, slide: str, delay: str) -> DataFrame:
     """Counts per sliding window and ``key``, emitted once when each window closes."""
-    counts = (rows.withWatermark("ts", delay).groupBy(F.window("ts", size, slide), key)
-              .agg(F.count(F.lit(1)).alias("clicks")))
-    return counts.select(F.col("window.end").alias("window_end"), key, "clicks")
+    counts = sliding_counts_stream(rows, [key], size, slide, delay)
+    return counts.select("window_end", key, F.col("count").alias("clicks"))
 
 
 def top_per_window(key: str, n: int = 3):

@@ -381,3 +381,78 @@ def match_once(retention_us: int | None):
             yield pd.DataFrame(out, columns=MATCH_OUTPUT.fieldNames())
 
     return process
+
+
+# --- sliding-window counts ------------------------------------------------------------------
+
+SLIDING_STATE = _schema(("pane", T.ArrayType(_L)), ("count", T.ArrayType(_L)), ("done_us", _L))
+
+
+def sliding_output(key_fields: list[T.StructField]) -> T.StructType:
+    return T.StructType([*[T.StructField(f.name, f.dataType, True) for f in key_fields],
+                         T.StructField("window_end_us", _L), T.StructField("count", _L)])
+
+
+def window_ends(panes: np.ndarray, slide_us: int, size_us: int, lo: int, hi: int) -> np.ndarray:
+    """Ends ``e`` in ``[lo, hi]`` (multiples of the slide) of windows holding at least one of the sorted ``panes``.
+
+    A pane starting at ``p`` lies in the windows ending ``p + slide .. p +
+    size``; panes less than ``size`` apart give one unbroken stretch of ends,
+    so the stretches are found first and only then expanded.
+    """
+    if not len(panes) or lo > hi:
+        return np.empty(0, dtype=np.int64)
+    breaks = np.flatnonzero(np.diff(panes) > size_us) + 1
+    starts = np.maximum(panes[np.concatenate([[0], breaks])] + slide_us, lo)
+    stops = np.minimum(panes[np.concatenate([breaks - 1, [len(panes) - 1]])] + size_us, hi)
+    ok = starts <= stops
+    starts, stops = starts[ok], stops[ok]
+    lengths = (stops - starts) // slide_us + 1
+    offsets = np.repeat(np.cumsum(lengths) - lengths, lengths)
+    return np.repeat(starts, lengths) + slide_us * (np.arange(lengths.sum()) - offsets)
+
+
+def sliding_counts(size_us: int, slide_us: int, key_names: list[str]):
+    """Processor counting a key's rows per sliding window, emitting each window once the watermark passes its end.
+
+    State is the key's count per slide-sized pane, kept only while a window
+    not yet emitted still covers the pane (at most ``size / slide`` panes
+    once the watermark has caught up), plus the last window end emitted.
+    Every key emits a window in the first micro-batch whose watermark is past
+    its end, so all rows of one window leave in the same micro-batch.
+    Input: keys and ``_us``; output: keys, ``window_end_us``, ``count``.
+    """
+    def process(key, batches, state: GroupState):
+        wm = _watermark_us(state)
+        times = np.array([r[0] for r in _fresh(batches, ["_us"], wm)], dtype=np.int64)
+        panes, counts, done = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), None
+        if state.exists:
+            s = state.get
+            panes, counts, done = np.array(s[0], dtype=np.int64), np.array(s[1], dtype=np.int64), s[2]
+        if len(times):
+            all_panes = np.concatenate([panes, times - np.mod(times, slide_us)])
+            all_counts = np.concatenate([counts, np.ones(len(times), dtype=np.int64)])
+            panes, inverse = np.unique(all_panes, return_inverse=True)
+            counts = np.bincount(inverse, weights=all_counts).astype(np.int64)
+        # Windows ending before the watermark are complete: no row before it can still arrive.
+        last_end = ((wm - 1) // slide_us) * slide_us
+        first_end = (done + slide_us) if done is not None else -(1 << 62)
+        ends = window_ends(panes, slide_us, size_us, first_end, last_end)
+        if len(ends):
+            cumulative = np.concatenate([[0], np.cumsum(counts)])
+            inside = (cumulative[np.searchsorted(panes, ends - slide_us, side="right")]
+                      - cumulative[np.searchsorted(panes, ends - size_us, side="left")])
+            out = pd.DataFrame({"window_end_us": ends, "count": inside})
+            for i, name in enumerate(key_names):
+                out.insert(i, name, key[i])
+            yield out
+        done = last_end if done is None else max(done, last_end)
+        live = panes + size_us > done
+        panes, counts = panes[live], counts[live]
+        if len(panes):
+            state.update(([int(v) for v in panes], [int(v) for v in counts], int(done)))
+            _timeout_after_us(state, max(done + slide_us, int(panes[0]) + slide_us))
+        else:
+            state.remove()
+
+    return process

@@ -14,6 +14,7 @@ import random
 
 from pyspark.sql import DataFrame
 
+from eventlens.plans.ads import clicks_by_province
 from eventlens.plans.logins import consecutive_failures
 from eventlens.plans.orders import payment_matches
 from eventlens.sources.schemas import TABLES
@@ -83,3 +84,22 @@ def test_payment_deadlines_fire_after_restart(spark, tmp_path):
     got = _two_part_replay(spark, tmp_path, "order_events", first, second, streams.paid_in_time_stream)
     want = payment_matches(spark.createDataFrame(first + second, TABLES["order_events"]))
     _same(got, want)
+
+
+def test_sliding_window_counts_resume_across_restart(spark, tmp_path):
+    rnd = random.Random(8)
+
+    def clicks(lo, hi, n):
+        # Made-up ad clicks; one province and ad pair takes a third of them.
+        out = []
+        for _ in range(n):
+            province, ad = rnd.choice([("p1", 1), ("p1", 1), ("p2", 2), ("p3", 1), (None, 3)])
+            ts = T0 + dt.timedelta(seconds=rnd.randrange(lo, hi), microseconds=rnd.choice([0, 1, 999_999]))
+            out.append((rnd.randrange(1, 9), ad, province, "c", ts))
+        return out
+
+    first = clicks(0, 5400, 200)
+    second = clicks(5400, 14400, 200)
+    got = _two_part_replay(spark, tmp_path, "ad_clicks", first, second, streams.clicks_by_province_stream)
+    want = clicks_by_province(spark.createDataFrame(first + second, TABLES["ad_clicks"]))
+    _same(got.select(*want.columns), want)
