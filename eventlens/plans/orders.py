@@ -142,6 +142,11 @@ def order_paid_in_time(spark: SparkSession, folder: str) -> DataFrame:
     return payment_matches(read_table(spark, folder, "order_events")).filter(F.col("status") == "paid")
 
 
+def order_payment_timeouts(spark: SparkSession, folder: str) -> DataFrame:
+    """Creates with no payment of the same order within 15 minutes (the timed-out side of the match)."""
+    return payment_matches(read_table(spark, folder, "order_events")).filter(F.col("status") == "timed_out")
+
+
 def order_pattern_timeouts(spark: SparkSession, folder: str) -> DataFrame:
     """Every create, paid within 15 minutes or timed out."""
     return payment_matches(read_table(spark, folder, "order_events"))
@@ -205,6 +210,11 @@ SELECT CAST(make_timestamp(c) AS DATE) AS day, count(*) AS creates, count(p) AS
 FROM {_MATCHES} GROUP BY 1
 """
 
+ORDER_PAYMENT_TIMEOUTS_SQL = f"""
+SELECT order_id, make_timestamp(c) AS create_ts, make_timestamp(p) AS pay_ts, (p - c) // 1000000 AS elapsed_seconds,
+       'timed_out' AS status FROM {_MATCHES} WHERE p IS NULL
+"""
+
 ORDER_PAID_IN_TIME_SQL = f"""
 SELECT order_id, make_timestamp(c) AS create_ts, make_timestamp(p) AS pay_ts, (p - c) // 1000000 AS elapsed_seconds,
        'paid' AS status FROM {_MATCHES} WHERE p IS NOT NULL

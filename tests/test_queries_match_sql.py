@@ -47,6 +47,7 @@ BATCH = [
     (logins.login_fail_alerts_by_user_daily, logins.LOGIN_FAIL_ALERTS_BY_USER_DAILY_SQL),
     (orders.order_paid_in_time, orders.ORDER_PAID_IN_TIME_SQL),
     (orders.order_pattern_timeouts, orders.ORDER_PATTERN_TIMEOUTS_SQL),
+    (orders.order_payment_timeouts, orders.ORDER_PAYMENT_TIMEOUTS_SQL),
     (orders.order_payment_status, orders.ORDER_PAYMENT_STATUS_SQL),
     (orders.order_deadline_alerts, orders.ORDER_DEADLINE_ALERTS_SQL),
     (orders.order_status_daily, orders.ORDER_STATUS_DAILY_SQL),
