@@ -14,6 +14,8 @@ bucket) and merged with :func:`eventlens.sources.sinks.merge_into`.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -73,9 +75,16 @@ def daily_batches(df: DataFrame) -> list[DataFrame]:
     """The rows of ``df`` split into one batch per UTC day of ``ts``, as daily loads arrive.
 
     The list of days is small (one value per day) and comes from the data.
+    Each batch is a half-open ``ts`` range, a filter the Parquet scan can
+    push down, so a day's batch skips row groups of other days instead of
+    rescanning the whole table.
     """
     days = sorted(r[0] for r in df.select(utc_day("ts").alias("d")).distinct().collect())
-    return [df.filter(utc_day("ts") == F.lit(d)) for d in days]
+    batches = []
+    for day in days:
+        start = dt.datetime(day.year, day.month, day.day, tzinfo=dt.timezone.utc)
+        batches.append(df.filter((F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(start + dt.timedelta(days=1)))))
+    return batches
 
 
 def visitor_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
