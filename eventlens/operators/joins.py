@@ -20,7 +20,7 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
     string prefixed with ``-``).  The time range becomes part of the join key:
     right rows carry their time bucket, left rows are copied into every bucket
     their range touches (at most two when the bucket is at least the range
-    width).  A key that is very common is so split over many tasks, and the
+    width, the default).  A key that is very common is so split over many tasks, and the
     shuffle never pairs rows that are far apart in time.  Columns of both
     sides are kept; names must not clash apart from ``key``.
     """
@@ -30,7 +30,8 @@ def interval_join(left: DataFrame, right: DataFrame, key: str, left_ts: str, rig
         return duration_us(value) if isinstance(value, str) else int(value)
 
     lo_us, hi_us = signed(lower), signed(upper)
-    bucket_us = duration_us(bucket) if bucket is not None else max(hi_us - lo_us, 3_600_000_000)
+    # By default a bucket is the range's width: every left row lands in at most two buckets.
+    bucket_us = duration_us(bucket) if bucket is not None else max(hi_us - lo_us, 1_000_000)
     l_us = to_us(left_ts)
     lb = left.withColumn("_bucket", F.explode(F.sequence(_bucket_of(l_us + lo_us, bucket_us),
                                                           _bucket_of(l_us + hi_us, bucket_us))))

@@ -21,7 +21,7 @@ def _bucket_of(us: Column, bucket_us: int) -> Column:
 
 def adjacent_pairs(df: DataFrame, key: str, ts: str, tie_order: list[Column], max_gap: str | int,
                    inclusive: bool, carry: list[str], is_first: Column | None = None,
-                   is_second: Column | None = None, bucket: str | int = "1 hour") -> DataFrame:
+                   is_second: Column | None = None, bucket: str | int = "10 minutes") -> DataFrame:
     """Pairs of directly adjacent rows of one key, in ``(ts, *tie_order)`` order, close in time.
 
     A pair is a row and its immediate predecessor where the predecessor
