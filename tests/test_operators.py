@@ -10,6 +10,7 @@ import datetime as dt
 import random
 from collections import Counter, defaultdict
 
+import numpy as np
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -22,6 +23,7 @@ from eventlens.operators.sequences import adjacent_pairs, followed_by
 from eventlens.operators.sketches import frequent_items
 from eventlens.operators.topn import top_n
 from eventlens.operators.windows import sliding_counts, sliding_window_copies, tumbling_counts
+from eventlens.streaming.processors import window_ends
 
 from tests.oracle import rows
 
@@ -252,3 +254,14 @@ def test_first_per_group_breaks_ties(spark):
                                "g string, ts timestamp, tie long, v string")
     got = {r["g"]: (r["tie"], r["v"]) for r in rows(first_per_group(df, ["g"], "ts", "tie", ["v"]))}
     assert got == {"a": (1, "y"), None: (1, "n")}
+
+
+def test_window_ends_of_panes_brute_force():
+    slide, size = 5, 20
+    rnd = random.Random(6)
+    for _ in range(200):
+        panes = np.array(sorted({rnd.randrange(-40, 200) * slide for _ in range(rnd.randrange(0, 8))}), dtype=np.int64)
+        lo, hi = rnd.randrange(-60, 260) * slide, rnd.randrange(-60, 260) * slide
+        want = sorted({p + k * slide for p in panes.tolist() for k in range(1, size // slide + 1)
+                       if lo <= p + k * slide <= hi})
+        assert window_ends(panes, slide, size, lo, hi).tolist() == want
