@@ -24,6 +24,18 @@ def hot_urls(lines: DataFrame, size: str = "10 minutes", slide: str = "5 seconds
     return ranked.select("window_end", F.col("rank").cast("int"), "url", "clicks")
 
 
+def hot_urls_by_host(lines: DataFrame, size: str = "10 minutes", slide: str = "5 seconds", n: int = 3) -> DataFrame:
+    """Most requested URLs per serving host and sliding window: ``host, window_end, rank, url, clicks``.
+
+    Ranking within each host keeps one busy host from hiding the others.  The
+    counts share the change-point form of :func:`hot_urls`, so a host's quiet
+    stretches produce no rows, and the top-n cut runs per task before the shuffle.
+    """
+    counts = sliding_counts(requests(lines), ["host", "url"], "ts", size, slide, "clicks")
+    ranked = top_n(counts, ["host", "window_end"], [F.col("clicks").desc(), F.col("url").asc()], n)
+    return ranked.select("host", "window_end", F.col("rank").cast("int"), "url", "clicks")
+
+
 def url_traffic(lines: DataFrame) -> DataFrame:
     """Requests and distinct client addresses per UTC day and URL: ``day, url, hits, ips``."""
     return requests(lines).groupBy(utc_day("ts").alias("day"), "url").agg(
@@ -54,6 +66,11 @@ def hot_urls_topn(spark: SparkSession, folder: str) -> DataFrame:
     return hot_urls(read_table(spark, folder, "access_lines"))
 
 
+def hot_urls_topn_by_host(spark: SparkSession, folder: str) -> DataFrame:
+    """Top 3 requested URLs per serving host and 10 minute window sliding by 5 seconds."""
+    return hot_urls_by_host(read_table(spark, folder, "access_lines"))
+
+
 def url_views_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Requests and distinct addresses per URL and UTC day."""
     return url_traffic(read_table(spark, folder, "access_lines"))
@@ -94,6 +111,14 @@ r AS (SELECT *, row_number() OVER (PARTITION BY end_us ORDER BY clicks DESC, url
 SELECT make_timestamp(end_us) AS window_end, CAST(rnk AS INTEGER) AS rank, url, clicks FROM r WHERE rnk <= 3
 """
 
+HOT_URLS_TOPN_BY_HOST_SQL = f"""
+WITH v AS (SELECT host, url, epoch_us(ts) AS us FROM ({ACCESS_REQUESTS_SQL}) WHERE ok),
+e AS (SELECT host, url, (us // 5000000 + i) * 5000000 AS end_us FROM v, range(1, 121) r(i)),
+c AS (SELECT host, end_us, url, count(*) AS clicks FROM e GROUP BY host, end_us, url),
+r AS (SELECT *, row_number() OVER (PARTITION BY host, end_us ORDER BY clicks DESC, url) AS rnk FROM c)
+SELECT host, make_timestamp(end_us) AS window_end, CAST(rnk AS INTEGER) AS rank, url, clicks FROM r WHERE rnk <= 3
+"""
+
 URL_VIEWS_DAILY_SQL = f"""
 SELECT CAST(ts AS DATE) AS day, url, count(*) AS hits, count(DISTINCT ip) AS ips
 FROM ({ACCESS_REQUESTS_SQL}) WHERE ok GROUP BY ALL

@@ -31,6 +31,7 @@ BATCH = [
     (storefront.visitor_bitmap_error, storefront.VISITOR_BITMAP_ERROR_SQL),
     (weblogs.ingest_access_log, weblogs.INGEST_ACCESS_LOG_SQL),
     (weblogs.hot_urls_topn, weblogs.HOT_URLS_TOPN_SQL),
+    (weblogs.hot_urls_topn_by_host, weblogs.HOT_URLS_TOPN_BY_HOST_SQL),
     (weblogs.url_views_daily, weblogs.URL_VIEWS_DAILY_SQL),
     (marketing.channel_behavior_counts, marketing.CHANNEL_BEHAVIOR_COUNTS_SQL),
     (marketing.channel_unique_users_daily, marketing.CHANNEL_UNIQUE_USERS_DAILY_SQL),
