@@ -28,6 +28,16 @@ def clicks_by_province(clicks: DataFrame, size: str = "1 hour", slide: str = "5
     return counts.select("window_end", "province", "ad_id", "clicks")
 
 
+def clicks_by_city(clicks: DataFrame, size: str = "1 hour", slide: str = "5 seconds") -> DataFrame:
+    """Clicks per province, city and ad per sliding window: ``window_end, province, city, ad_id, clicks``.
+
+    The finer grain of :func:`clicks_by_province`; a missing or empty city is
+    a group of its own, so the cities of a province add up to its count.
+    """
+    counts = sliding_counts(clicks, ["province", "city", "ad_id"], "ts", size, slide, "clicks")
+    return counts.select("window_end", "province", "city", "ad_id", "clicks")
+
+
 def blacklist_alerts(clicks: DataFrame, threshold: int = 100, keys: list[str] | None = None,
                      per_day: bool = True) -> DataFrame:
     """One alert per key (and UTC day) at its ``threshold``-th click: ``[day,] *keys, alert_ts``."""
@@ -62,6 +72,11 @@ def ad_clicks_by_province(spark: SparkSession, folder: str) -> DataFrame:
     return clicks_by_province(read_table(spark, folder, "ad_clicks"))
 
 
+def ad_clicks_by_city_sliding(spark: SparkSession, folder: str) -> DataFrame:
+    """Clicks per province, city and ad per 1 hour window sliding by 5 seconds."""
+    return clicks_by_city(read_table(spark, folder, "ad_clicks"))
+
+
 def ad_blacklist_alerts(spark: SparkSession, folder: str) -> DataFrame:
     """Alert at the 100th click of a province and ad within a UTC day."""
     return blacklist_alerts(read_table(spark, folder, "ad_clicks"))
@@ -110,6 +125,12 @@ GROUP BY end_us, province, ad_id
 
 AD_CLICKS_BY_PROVINCE_SQL = _sliding_sql(_AC)
 
+AD_CLICKS_BY_CITY_SLIDING_SQL = f"""
+WITH e AS (SELECT province, city, ad_id, (us // 5000000 + i) * 5000000 AS end_us FROM {_AC}, range(1, 721) r(i))
+SELECT make_timestamp(end_us) AS window_end, province, city, ad_id, count(*) AS clicks FROM e
+GROUP BY end_us, province, city, ad_id
+"""
+
 AD_CLICKS_FILTERED_SQL = _sliding_sql(f"(SELECT * FROM {_NUMBERED} WHERE n < 100)")
 
 AD_BLACKLIST_ALERTS_SQL = f"""

@@ -36,6 +36,7 @@ BATCH = [
     (marketing.channel_behavior_counts, marketing.CHANNEL_BEHAVIOR_COUNTS_SQL),
     (marketing.channel_unique_users_daily, marketing.CHANNEL_UNIQUE_USERS_DAILY_SQL),
     (ads.ad_clicks_by_province, ads.AD_CLICKS_BY_PROVINCE_SQL),
+    (ads.ad_clicks_by_city_sliding, ads.AD_CLICKS_BY_CITY_SLIDING_SQL),
     (ads.ad_blacklist_alerts, ads.AD_BLACKLIST_ALERTS_SQL),
     (ads.ad_blacklist_alerts_replay, ads.AD_BLACKLIST_ALERTS_REPLAY_SQL),
     (ads.ad_user_blacklist_alerts, ads.AD_USER_BLACKLIST_ALERTS_SQL),
