@@ -25,31 +25,32 @@ SAMPLE_CHARS = 1500
 PART_BYTES = 2048
 #: A document is accepted when its second-best language needs so many bytes more for every byte that the best needs.
 LEAST_MARGIN = 0.004
-_LEVEL = 1
+#: Words are told apart by short matches, which zstandard's fast levels skip.
+_SETTINGS = {"strategy": zstandard.STRATEGY_GREEDY, "min_match": 4, "window_log": 19, "hash_log": 17, "chain_log": 17,
+             "search_log": 4, "write_content_size": False, "write_checksum": False, "write_dict_id": False}
 #: Digits, punctuation and control characters of ASCII say nothing about the language.
 _LETTERS = bytes(b if b >= 0x80 or chr(b).isalpha() else 0x20 for b in range(256))
 
 
 def language_dictionaries(docs: DataFrame, text_column: str = "text", language_column: str = "lang",
                           order_column: str = "doc_id") -> dict[str, bytes]:
-    """Sample text of every language in ``docs``, to compress with.
+    """Sample text of every language in ``docs``, to compress with; the most frequent language comes first.
 
     At most SAMPLE_DOCUMENTS a language, in the order of a hash of ``order_column``.
     Rows without a language or text are left out.
     """
+    learned = docs.where(F.col(language_column).isNotNull() & (F.length(text_column) > 0))
+    frequent = learned.groupBy(F.col(language_column).alias("lang")).count().orderBy(F.desc("count"), "lang").collect()
     middle = F.greatest(F.lit(1), (F.length(text_column) - SAMPLE_CHARS) / 2).cast("int")
     rank = F.row_number().over(Window.partitionBy("lang").orderBy("place", "text"))
-    sample = (docs.where(F.col(language_column).isNotNull() & (F.length(text_column) > 0))
-              .select(F.col(language_column).alias("lang"), F.xxhash64(order_column).alias("place"),
+    sample = (learned.select(F.col(language_column).alias("lang"), F.xxhash64(order_column).alias("place"),
                       F.substring(F.col(text_column), middle, F.lit(SAMPLE_CHARS)).alias("text"))
               .withColumn("rank", rank).where(F.col("rank") <= SAMPLE_DOCUMENTS))
-    texts: dict[str, list[bytes]] = {}
+    texts: dict[str, list[bytes]] = {row["lang"]: [] for row in frequent}
     for row in sample.orderBy("lang", "rank").collect():
-        texts.setdefault(row["lang"], []).append(_letters(row["text"]))
-    # Equal sizes, so that no language gains from a longer dictionary.
-    joined = {lang: b" ".join(parts) for lang, parts in texts.items()}
-    size = min(map(len, joined.values()), default=0)
-    return {lang: text[:max(size, 8)] for lang, text in joined.items()}
+        texts[row["lang"]].append(_letters(row["text"]))
+    # zstandard wants eight bytes at least.
+    return {lang: b" ".join(parts).ljust(8) for lang, parts in texts.items()}
 
 
 def _letters(text: str) -> bytes:
@@ -62,11 +63,11 @@ def with_language(docs: DataFrame, dictionaries: dict[str, bytes], text_column:
 
     Null texts and texts without a letter are ``und`` with score 0 and aren't
     accepted, and neither is anything when no language was learned. Other texts
-    always get the language that compresses them best, the first by name on a tie;
+    always get the language that compresses them best, the more frequent one on a tie;
     they are accepted unless the margin to the second best is narrow. Every row is
     judged by its whole text.
     """
-    languages = sorted(dictionaries)
+    languages = list(dictionaries)
     learned = docs.sparkSession.sparkContext.broadcast([dictionaries[x] for x in languages])
     return with_text_result(docs, text_column, output, "lang string, score double, accepted boolean",
                             _classifier(languages, learned), keep)
@@ -74,12 +75,12 @@ def with_language(docs: DataFrame, dictionaries: dict[str, bytes], text_column:
 
 def _classifier(languages: list[str], learned) -> Callable[[], TextFunction]:
     def prepare() -> TextFunction:
+        settings = zstandard.ZstdCompressionParameters(**_SETTINGS)
         compressors = []
         for sample in learned.value:
             words = zstandard.ZstdCompressionDict(sample, dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-            words.precompute_compress(level=_LEVEL)
-            compressors.append(zstandard.ZstdCompressor(
-                dict_data=words, level=_LEVEL, write_content_size=False, write_checksum=False, write_dict_id=False))
+            words.precompute_compress(compression_params=settings)
+            compressors.append(zstandard.ZstdCompressor(dict_data=words, compression_params=settings))
 
         def judge(text: str | None) -> tuple[str, float, bool]:
             if not compressors or not text or not any(map(str.isalpha, text)):
