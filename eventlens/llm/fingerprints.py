@@ -1,8 +1,8 @@
 """SimHash fingerprints of documents, and the search for fingerprints close to given ones.
 
 All of it is DataFrame operations. The words of a text, taken in pairs, are
-hashed to 128 bits; every pair votes for or against each bit, with a weight by
-its length, and the sign of each bit's sum is the fingerprint. Texts that share
+hashed to 128 bits; every pair votes for or against each bit, weighted by how
+often it occurs, and the sign of each bit's sum is the fingerprint. Texts that share
 most word pairs differ in few bits.
 """
 
@@ -16,10 +16,12 @@ from pyspark.sql import functions as F
 from eventlens.llm.storage import saved
 
 BITS = 128
-#: Two counters of 32 bits share a long, which halves the sums to keep.
-_LANES = 0x0000000100000001
+#: Counters share a long, so that fewer sums are kept: four of 16 bits for every 2**16 - 1 words of a text, then two of 32.
+_PART_WORDS = (1 << 16) - 1
+_FOUR_COUNTERS = 0x0001000100010001
+_TWO_COUNTERS = 0x0000FFFF0000FFFF
 #: Documents that find their neighbour by id in one task.
-NEIGHBOURS_PER_TASK = 20_000
+NEIGHBOURS_PER_TASK = 5_000
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -> DataFrame:
@@ -30,23 +32,25 @@ def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -
     zeros. Rows with the same keys are one text, so keys must tell the texts apart.
     """
     words = F.split(F.trim(F.lower(F.coalesce(F.col(text_column), F.lit("")))), r"\s+")
-    # A last, empty word gives a text of one word its pair.
-    pairs = F.arrays_zip(words.alias("a"), F.concat(F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0))), F.array(F.lit(""))).alias("b"))
-    terms = texts.select(*keys, F.explode(pairs).alias("pair")).select(*keys, F.col("pair.a").alias("a"), F.col("pair.b").alias("b"))
-    terms = terms.select(*keys, F.when(F.col("a") != "", F.lit(1)).otherwise(0).cast("long").alias("w"),
-                         F.xxhash64("a", "b").alias("h0"), F.xxhash64("b", "a", F.lit(1)).alias("h1"))
-    lanes = [(h, i) for h in ("h0", "h1") for i in range(32)]
-    votes = [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(_LANES)) * F.col("w")).alias(f"{h}_{i}") for h, i in lanes]
-    sums = terms.groupBy(*keys).agg(F.sum("w").alias("w"), *votes)
+    terms = (texts.select(*keys, words.alias("words")).select(*keys, "words", F.posexplode("words").alias("at", "a"))
+             .select(*keys, F.floor(F.col("at") / _PART_WORDS).alias("part"), F.col("a"), F.get("words", F.col("at") + 1).alias("b")))
+    terms = terms.select(*keys, "part", F.expr("if(a = '', 0L, xxhash64(a, b))").alias("h0"),
+                         F.expr("if(a = '', 0L, xxhash64(b, a, 1))").alias("h1"))
+    votes = [F.sum(F.shiftrightunsigned(h, i).bitwiseAND(F.lit(_FOUR_COUNTERS))).alias(f"{h}_{i}")
+             for h in ("h0", "h1") for i in range(16)]
+    parts = terms.groupBy(*keys, "part").agg(F.count("*").alias("terms"), *votes)
+    votes = [F.sum(F.shiftrightunsigned(f"{h}_{i}", 16 * odd).bitwiseAND(F.lit(_TWO_COUNTERS))).alias(f"{h}_{i + 16 * odd}")
+             for h in ("h0", "h1") for i in range(16) for odd in (0, 1)]
+    sums = parts.groupBy(*keys).agg(F.sum("terms").alias("terms"), *votes)
     return sums.select(*keys, F.lower(F.concat(*[F.lpad(F.hex(_signs(h)), 16, "0") for h in ("h0", "h1")])).alias("fingerprint"))
 
 
 def _signs(h: str) -> Column:
-    """The bits that more than half of the weight voted for."""
+    """The bits that more than half of the terms voted for."""
     bits = []
     for i in range(32):
         low, high = F.col(f"{h}_{i}").bitwiseAND(F.lit(0xFFFFFFFF)), F.shiftrightunsigned(f"{h}_{i}", 32)
-        bits += [F.when(2 * lane > F.col("w"), F.lit(1 << b if b < 63 else -(1 << 63))).otherwise(F.lit(0)).cast("long")
+        bits += [F.when(2 * lane > F.col("terms"), F.lit(1 << b if b < 63 else -(1 << 63))).otherwise(F.lit(0)).cast("long")
                  for lane, b in ((low, i), (high, i + 32))]
     return reduce(Column.bitwiseOR, bits)
 
