@@ -12,6 +12,7 @@ import os
 import re
 import zlib
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -125,19 +126,17 @@ def tokenized_pieces(docs: DataFrame, tokenizer: str, id_column: str = "doc_id",
             .mapInArrow(_tokenize(tokenizer, limit), _PIECES))
 
 
-#: By tokenizer file, in each Python worker.
-remembered: dict[str, WordIds] = {}
+@lru_cache(maxsize=2)
+def word_ids(tokenizer: str) -> WordIds:
+    """One memory for each tokenizer and Python worker, which outlives a task."""
+    return WordIds(tokenizer)
 
 
 def _tokenize(tokenizer: str, limit: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        from eventlens.llm import packing  # the worker's own module, so that its memory outlives this task
-
-        if tokenizer not in packing.remembered:
-            packing.remembered[tokenizer] = WordIds(tokenizer)
-        word_ids = packing.remembered[tokenizer]
+        words = word_ids(tokenizer)
         for batch in text_chunks(batches, "text"):
-            ids, first = word_ids.encode(batch.column("text"))
+            ids, first = words.encode(batch.column("text"))
             ids = np.insert(ids, first[1:], END_OF_DOCUMENT)
             first = first + np.arange(len(first))
             sizes = np.diff(first)
