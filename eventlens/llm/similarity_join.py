@@ -20,7 +20,8 @@ from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.llm.components import connected_components
@@ -33,6 +34,10 @@ _WORDS = byte_values(b" \t\n\v\f\r")
 _MOST_SUBSET_WORDS = 19
 #: Shingles that one task compares at once. Larger candidate groups are compared block by block.
 BLOCK_SHINGLES = 2_000_000
+#: Shingles of smaller groups that share a task.
+TASK_SHINGLES = 400_000
+#: Size of the bitmap that marks documents with possible partners: 8 MB for any corpus.
+FILTER_BITS = 1 << 26
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
@@ -114,12 +119,12 @@ def _heads(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     """Rows ``set_id, id, n_shingles, cluster``: linked sets are always in one cluster; sets without partners are left out."""
-    postings = sets.select("set_id", "n_shingles", "need", F.size("head").alias("length"), F.explode("head").alias("shingle"))
+    postings = sets.select("set_id", "n_shingles", "need", F.explode("head").alias("shingle"))
     shared = saved(postings.groupBy("shingle").agg(F.count("*").alias("lists")).where("lists > 1"), "shared-shingles")
     boundary = _subset_boundary(sets, shared, percent)
     # A set keeps its rarest shingles, all but need - 1 of its head; those in no other head find nothing.
     rare = (postings.where(F.col("n_shingles") > boundary * percent // 100).join(shared, "shingle")
-            .groupBy("set_id", "length", "need")
+            .groupBy("set_id", "need")
             .agg(F.sort_array(F.collect_list(F.struct("lists", "shingle"))).alias("found"))
             .withColumn("keep", F.expr("size(found) - need + 1")).where("keep > 0")
             .select("set_id", F.explode(F.slice("found", 1, F.col("keep"))).alias("x"))
@@ -172,14 +177,15 @@ def _subsets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 def _links_within_groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
     """Links ``a, b`` between set ids that connect exactly the sets which links of the required similarity connect."""
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
-    tasks = int(2 * total // BLOCK_SHINGLES + 1)
+    tasks = int(total // TASK_SHINGLES + 1)
     blocks = (members.groupBy("cluster").agg(F.sum("n_shingles").alias("size"))
               .withColumn("blocks", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int")))
     placed = (members.join(blocks, "cluster")
               .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
               .select("id", "set_id", "cluster", "blocks", "block"))
-    texts = docs.join(placed, "id").mapInArrow(
-        _full_sets(words), "set_id long, cluster long, blocks int, block int, shingles array<long>")
+    sets = (docs.where("id IS NOT NULL").select("id", "text", _bit(F.col("id")).alias("bit"))
+            .mapInArrow(_full_sets(words, _bitmap_of(members)), "id long, set_id long, shingles array<long>"))
+    texts = sets.join(placed, ["id", "set_id"])
     # Small clusters share a task; of a large one, every two blocks meet in a task of their own.
     small = texts.where("blocks = 1").select(
         F.pmod(F.xxhash64("cluster"), F.lit(tasks)).alias("task"), F.lit(0).alias("low"), F.lit(0).alias("high"),
@@ -191,14 +197,28 @@ def _links_within_groups(docs: DataFrame, members: DataFrame, words: int, percen
     return small.unionByName(large).groupBy("task", "low", "high").applyInArrow(_linked(percent), "a long, b long")
 
 
-def _full_sets(words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _bit(ids: Column) -> Column:
+    return F.pmod(F.xxhash64(ids), F.lit(FILTER_BITS))
+
+
+def _bitmap_of(members: DataFrame) -> Broadcast:
+    """A bitmap of fixed size with the hashed ids of ``members``, to leave out most other documents before the join."""
+    parts = (members.select(_bit(F.col("id")).alias("bit")).groupBy(F.shiftright("bit", 15).alias("part"))
+             .agg(F.bitmap_construct_agg(F.col("bit").bitwiseAND(F.lit(32767))).alias("bits")).toLocalIterator())
+    bitmap = np.zeros((FILTER_BITS >> 15, 4096), np.uint8)
+    for row in parts:
+        bitmap[row["part"]] = np.frombuffer(row["bits"], np.uint8)
+    return members.sparkSession.sparkContext.broadcast(bitmap.ravel())
+
+
+def _full_sets(words: int, bitmap: Broadcast) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_chunks(batches, "text"):
+            bit = batch.column("bit").to_numpy()
+            batch = batch.filter(pa.array((bitmap.value[bit >> 3] >> (bit & 7) & 1).astype(bool)))
             sets = list(_shingle_sets(batch, words))
-            own = pa.array([len(s) > 0 and _set_id(s) == i for s, i in zip(sets, batch.column("set_id").to_pylist(), strict=True)],
-                           pa.bool_())
-            names = ["set_id", "cluster", "blocks", "block"]
-            yield pa.RecordBatch.from_arrays([*(batch.column(x) for x in names), _lists(sets)], [*names, "shingles"]).filter(own)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("id"), pa.array([_set_id(s) for s in sets], pa.int64()), _lists(sets)], ["id", "set_id", "shingles"])
     return run
 
 
