@@ -25,8 +25,8 @@ from eventlens.llm.storage import saved
 from eventlens.llm.words import byte_values, text_chunks, word_hashes
 
 END_OF_DOCUMENT = 1
-#: Distinct words whose ids a Python worker remembers, about 300 bytes each.
-MEMORY_WORDS = 1_000_000
+#: Distinct words whose ids a Python worker remembers, about 35 bytes each.
+MEMORY_WORDS = 2_000_000
 _SPACES = byte_values(b" \t\n\v\f\r")
 _PLAIN = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]*)")
 _PIECES = "doc_id long, piece int, start long, length long, ids array<int>, ids_crc32 long"
@@ -37,60 +37,53 @@ class WordIds:
 
     The tokenizer drops white space and never joins characters across it, so a
     text's ids are those of its words in turn. Plain words skip the tokenizer's
-    normalisation, which leaves them as they are.
+    normalisation, which leaves them as they are. What is remembered lies in sorted
+    tables that double in size, so that a new batch seldom sorts the old words again.
     """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
-        self.forget()
-
-    def forget(self) -> None:
-        self.keys = np.zeros(0, np.uint64)
-        self.begins = np.zeros(1, np.int64)
-        self.ids = np.zeros(0, np.uint32)
-        self.parts: dict[bytes, list[int]] = {}
-
-    def _part(self, part: bytes) -> list[int]:
-        if part not in self.parts:
-            self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(part.decode())] if part else []
-        return self.parts[part]
-
-    def learn(self, keys: np.ndarray, words: list[bytes]) -> None:
-        if len(self.keys) > MEMORY_WORDS:
-            self.forget()
-        found: list[list[int] | None] = []
-        rest = []
-        for word in words:
-            plain = _PLAIN.fullmatch(word)
-            found.append(self._part(plain[1]) + self._part(plain[2]) if plain else None)
-            if not plain:
-                rest.append(word.decode())
-        others = iter(self.tokenizer.encode_batch_fast(rest, add_special_tokens=False))
-        found = [next(others).ids if ids is None else ids for ids in found]
-        new_ids = np.array([i for ids in found for i in ids], dtype=np.uint32)
-        keys = np.concatenate([self.keys, keys])
-        sizes = np.concatenate([np.diff(self.begins), np.array([len(x) for x in found], dtype=np.int64)])
-        starts = np.cumsum(sizes) - sizes
-        ids = np.concatenate([self.ids, new_ids])
-        order = np.argsort(keys)
-        self.keys, starts, sizes = keys[order], starts[order], sizes[order]
-        self.begins = np.concatenate([[0], np.cumsum(sizes)])
-        self.ids = ids[_ranges(starts, sizes)]
+        self.tables: list[tuple[np.ndarray, np.ndarray, np.ndarray]] = []  # word hashes, numbers of ids, ids
+
+    def _learn(self, keys: np.ndarray, words: list[bytes]) -> None:
+        parts: dict[bytes, list[int]] = {b"": []}
+        plain = [_PLAIN.fullmatch(word) for word in words]
+        for part in {part for match in plain if match for part in match.groups()} - {b""}:
+            parts[part] = [t.id for t in self.tokenizer.model.tokenize(part.decode())]
+        others = iter(self.tokenizer.encode_batch_fast([w.decode() for w, m in zip(words, plain, strict=True) if not m],
+                                                       add_special_tokens=False))
+        ids = [parts[m[1]] + parts[m[2]] if m else next(others).ids for m in plain]
+        table = keys, np.array([len(x) for x in ids]), np.array([i for x in ids for i in x], dtype=np.uint32)
+        if sum(len(t[0]) for t in self.tables) > MEMORY_WORDS:
+            self.tables = []
+        while self.tables and len(self.tables[-1][0]) < 2 * len(table[0]):
+            keys, sizes, ids = (np.concatenate(x) for x in zip(self.tables.pop(), table, strict=True))
+            order = np.argsort(keys)
+            table = keys[order], sizes[order], ids[_ranges((np.cumsum(sizes) - sizes)[order], sizes[order])]
+        self.tables.append(table)
+
+    def _recall(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """For each word hash the number of its ids, -1 if it is new, and their place in the returned ids."""
+        sizes, starts, ids, total = np.full(len(keys), -1), np.zeros(len(keys), np.int64), [], 0
+        for known, lengths, own in self.tables:
+            at = np.minimum(np.searchsorted(known, keys), len(known) - 1)
+            here = known[at] == keys
+            sizes[here] = lengths[at[here]]
+            starts[here] = (np.cumsum(lengths) - lengths)[at[here]] + total
+            ids.append(own)
+            total += len(own)
+        return sizes, starts, np.concatenate([np.zeros(0, np.uint32), *ids])
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in a row, and for each text the position of its first id."""
         hashes, first = word_hashes(texts, _SPACES)
-        keys, inverse = np.unique(hashes, return_inverse=True)
-        new = ~np.isin(keys, self.keys)
-        if new.any():
-            example = np.zeros(len(keys), np.int64)
-            example[inverse] = np.arange(len(hashes))
-            self.learn(keys[new], _words_at(texts, first, example[new]))
-        known = np.searchsorted(self.keys, keys)
-        if (self.keys[np.minimum(known, len(self.keys) - 1)] != keys).any():  # forgotten just now
-            return self.encode(texts)
-        starts, sizes = self.begins[known][inverse], np.diff(self.begins)[known][inverse]
-        return self.ids[_ranges(starts, sizes)], np.concatenate([[0], np.cumsum(sizes)])[first]
+        keys, example, inverse = np.unique(hashes, return_index=True, return_inverse=True)
+        sizes, starts, ids = self._recall(keys)
+        while (new := sizes < 0).any():  # again only if the memory was full and began anew
+            self._learn(keys[new], _words_at(texts, first, example[new]))
+            sizes, starts, ids = self._recall(keys)
+        sizes, starts = sizes[inverse], starts[inverse]
+        return ids[_ranges(starts, sizes)], np.concatenate([[0], np.cumsum(sizes)])[first]
 
 
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
