@@ -51,8 +51,8 @@ def escaped(text: Column, template: ChatTemplate) -> Column:
 
 
 def unescaped(text: Column, template: ChatTemplate) -> Column:
-    """The text that ``escaped`` was given."""
-    return reduce(lambda t, m: F.regexp_replace(t, *_shift(m, r"\\(\\*)", "")), [*template.marks(), _NAME_END], text)
+    """The text that ``escaped`` was given; marks that overlap are undone in reverse order."""
+    return reduce(lambda t, m: F.regexp_replace(t, *_shift(m, r"\\(\\*)", "")), [_NAME_END, *reversed(template.marks())], text)
 
 
 def _shift(mark: str, found: str, added: str) -> tuple[str, str]:

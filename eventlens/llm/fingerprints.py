@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 from eventlens.llm.storage import saved
 
 BITS = 128
-#: Counters share a long, so that fewer sums are kept: four of 16 bits for every 2**16 - 1 words of a text, then two of 32.
-_PART_WORDS = (1 << 16) - 1
+#: Counters share a long, so that fewer sums are kept: four of 16 bits for every 2**15 - 1 words of a text, then two of 32.
+_PART_WORDS = (1 << 15) - 1
 _FOUR_COUNTERS = 0x0001000100010001
 _TWO_COUNTERS = 0x0000FFFF0000FFFF
 #: Documents that find their neighbour by id in one task.
