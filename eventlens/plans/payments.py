@@ -7,10 +7,10 @@ shuffle, so the empty id never becomes one huge join key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import utc_day
+from eventlens.functions.time import duration_us, from_us, to_us, utc_day
 from eventlens.operators.joins import interval_join, match_once
 from eventlens.operators.quantiles import exact_quantiles
 from eventlens.sources.tables import read_table
@@ -33,18 +33,52 @@ def receipts_within(events: DataFrame, receipts: DataFrame, before: int = 300, a
     return joined.select("tx_id", "order_id", "event_type", "order_ts", "pay_channel", "receipt_ts")
 
 
+def both_sides(events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """Order rows and receipts with a transaction id, as ``tx_id, ts, side``."""
+    orders = order_side(events).select("tx_id", "ts", F.lit("order").alias("side"))
+    return orders.unionByName(order_side(receipts).select("tx_id", "ts", F.lit("receipt").alias("side")))
+
+
 def reconcile(events: DataFrame, receipts: DataFrame) -> DataFrame:
     """Match-once reconciliation per transaction at any distance in time: ``tx_id, matched_ts``.
 
     Both sides are merged in time order (order rows before receipts on a tie);
     an arrival consumes the other side's pending marker or sets its own.
     """
-    orders = order_side(events).select("tx_id", "ts", F.lit("order").alias("side"))
-    paid = (receipts.filter(F.col("tx_id").isNotNull() & (F.col("tx_id") != ""))
-            .select("tx_id", "ts", F.lit("receipt").alias("side")))
-    merged = orders.unionByName(paid)
     rank = F.when(F.col("side") == "order", F.lit(0)).otherwise(F.lit(1))
-    return match_once(merged, "tx_id", "ts", "side", rank)
+    return match_once(both_sides(events, receipts), "tx_id", "ts", "side", rank)
+
+
+def reconcile_within(events: DataFrame, receipts: DataFrame, retention: str = "1 hour") -> DataFrame:
+    """The same reconciliation with markers that expire: one row per marker, ``matched`` or ``expired``.
+
+    A marker set more than ``retention`` before a row is gone when that row is looked
+    at; rows of its own side leave it as it is. A longer pause ends every marker, so a
+    transaction's rows are cut there and the parts walked each on its own.
+    """
+    kept = duration_us(retention)
+    order = Window.partitionBy("tx_id").orderBy("us", "side")
+    rows = both_sides(events, receipts).select("tx_id", "side", to_us("ts").alias("us"))
+    pause = F.coalesce(F.col("us") - F.lag("us").over(order) > kept, F.lit(False)).cast("int")
+    parts = (rows.withColumn("pause", pause).withColumn("part", F.sum("pause").over(order))
+             .groupBy("tx_id", "part").agg(F.array_sort(F.collect_list(F.struct("us", "side"))).alias("rows")))
+    marker = "struct<side:string,pending_us:bigint,matched_us:bigint>"
+    start = F.struct(F.lit(None).cast(marker).alias("pending"), F.array().cast(f"array<{marker}>").alias("done"))
+
+    def walk(state: Column, row: Column) -> Column:
+        pending, done = state["pending"], state["done"]
+        own = F.struct(row["side"].alias("side"), row["us"].alias("pending_us"), F.lit(None).cast("bigint").alias("matched_us"))
+        matched = F.struct(pending["side"].alias("side"), pending["pending_us"].alias("pending_us"), row["us"].alias("matched_us"))
+        return (F.when(pending.isNull(), F.struct(own.alias("pending"), done.alias("done")))
+                .when(row["us"] - pending["pending_us"] > kept, F.struct(own.alias("pending"), F.array_append(done, pending).alias("done")))
+                .when(row["side"] == pending["side"], state)
+                .otherwise(F.struct(F.lit(None).cast(marker).alias("pending"), F.array_append(done, matched).alias("done"))))
+
+    end = F.aggregate("rows", start, walk, lambda s: F.when(s["pending"].isNull(), s["done"]).otherwise(F.array_append(s["done"], s["pending"])))
+    return parts.select("tx_id", F.inline(end)).select(
+        "tx_id", "side", from_us(F.col("pending_us")).alias("pending_ts"),
+        F.when(F.col("matched_us").isNull(), F.lit("expired")).otherwise(F.lit("matched")).alias("status"),
+        from_us(F.col("matched_us")).alias("matched_ts"))
 
 
 def unmatched(events: DataFrame, receipts: DataFrame) -> DataFrame:
@@ -54,8 +88,8 @@ def unmatched(events: DataFrame, receipts: DataFrame) -> DataFrame:
     """
     orders = order_side(events)
     with_id = receipts.filter(F.col("tx_id").isNotNull())
-    lone_orders = orders.join(with_id.select("tx_id"), "tx_id", "left_anti")
-    lone_receipts = with_id.join(orders.select("tx_id"), "tx_id", "left_anti")
+    lone_orders = orders.join(with_id.select("tx_id").distinct(), "tx_id", "left_anti")
+    lone_receipts = with_id.join(orders.select("tx_id").distinct(), "tx_id", "left_anti")
     return (lone_orders.select(F.lit("order").alias("side"), "tx_id", "ts", "order_id",
                                F.lit(None).cast("string").alias("pay_channel"))
             .unionByName(lone_receipts.select(F.lit("receipt").alias("side"), "tx_id", "ts",
@@ -100,6 +134,11 @@ def payment_receipt_reconcile(spark: SparkSession, folder: str) -> DataFrame:
     return reconcile(*_tables(spark, folder))
 
 
+def payment_receipt_reconcile_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Orders and receipts matched once, with pending markers that expire after an hour."""
+    return reconcile_within(read_table(spark, folder, "order_events"), read_table(spark, folder, "receipts"))
+
+
 def payment_receipt_unmatched(spark: SparkSession, folder: str) -> DataFrame:
     """Order-side transactions without a receipt and receipts without an order."""
     return unmatched(*_tables(spark, folder))

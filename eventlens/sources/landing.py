@@ -50,7 +50,7 @@ def _typed(parts: Column, index: int, kind: str) -> tuple[Column, Column | None]
         return value, value.isNotNull()
     if kind == "epoch":
         seconds = strict_int(raw, "bigint")
-        usable = seconds.isNotNull() & (F.abs(seconds) <= _MAX_EPOCH_SECONDS)
+        usable = seconds.isNotNull() & (seconds.between(-_MAX_EPOCH_SECONDS, _MAX_EPOCH_SECONDS))
         return F.when(usable, F.timestamp_seconds(seconds)), usable
     if kind == "text_or_null":
         return F.nullif(raw, F.lit("")), None

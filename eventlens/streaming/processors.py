@@ -337,7 +337,7 @@ def daily_cap(threshold: int, emit: str):
 
 # --- match-once reconciliation --------------------------------------------------------------
 
-MATCH_STATE = _schema(("buf_us", T.ArrayType(_L)), ("buf_side", T.ArrayType(_L)), ("pending", _L), ("last_us", _L))
+MATCH_STATE = _schema(("buf_us", T.ArrayType(_L)), ("buf_side", T.ArrayType(_L)), ("pending", _L), ("pending_us", _L))
 MATCH_OUTPUT = _schema(("tx_id", _S), ("matched_us", _L))
 
 
@@ -346,35 +346,38 @@ def match_once(retention_us: int | None):
 
     Rows carry ``side`` 0 (order) or 1 (receipt) and are released in
     ``(time, side)`` order; ``pending`` is the side whose marker is set, or
-    -1.  With ``retention_us`` a marker pending that long after the key's
-    last released row is dropped.
+    -1.  With ``retention_us`` a marker set more than that long before a row
+    is dropped before the row is looked at, however the input is cut into
+    micro-batches.
     """
     def process(key, batches, state: GroupState):
         wm = _watermark_us(state)
         buf = _fresh(batches, ["_us", "side"], wm)
-        pending, last = -1, None
+        pending, since = -1, None
         if state.exists:
             s = state.get
             buf += list(zip(s[0] or [], s[1] or []))
-            pending, last = s[2], s[3]
+            pending, since = s[2], s[3]
         buf = sorted((int(us), int(side)) for us, side in buf)
         ready, kept = _split(buf, wm)
         out = []
         for us, side in ready:
+            if pending != -1 and retention_us is not None and us - since > retention_us:
+                pending = -1
             if pending == 1 - side:
                 out.append((key[0], us))
                 pending = -1
-            else:
-                pending = side
-            last = us
-        expired = retention_us is not None and last is not None and last + retention_us < wm
+            elif pending == -1:
+                pending, since = side, us
+        if pending != -1 and retention_us is not None and since + retention_us < wm:
+            pending = -1
         if kept:
-            state.update(([r[0] for r in kept], [r[1] for r in kept], -1 if expired else pending, last))
+            state.update(([r[0] for r in kept], [r[1] for r in kept], pending, since))
             _timeout_after_us(state, kept[-1][0])
-        elif pending != -1 and not expired:
-            state.update(([], [], pending, last))
+        elif pending != -1:
+            state.update(([], [], pending, since))
             if retention_us is not None:
-                _timeout_after_us(state, last + retention_us)
+                _timeout_after_us(state, since + retention_us)
         else:
             state.remove()
         if out:

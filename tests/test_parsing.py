@@ -34,17 +34,17 @@ def test_log_time_accepts_two_and_four_digit_years(spark):
 def test_access_lines_split_on_single_spaces(spark):
     # Made-up access-log lines, including unreadable ones.
     lines = [
-        ("h1", "83.149.9.216 - - 17/05/2015:10:05:03 +0000 GET /presentations/logstash.png"),
-        ("h1", "83.149.9.216 - - 17/05/15:10:05:03 +0000 GET /a extra tokens"),
-        ("h2", "83.149.9.216 -  - 17/05/2015:10:05:03 +0000 GET /b"),
-        ("h2", "83.149.9.216  - 17/05/2015:10:05:03 +0000 GET /d"),
-        ("h2", "83.149.9.216 - - 17/05/2015:10:05:03 +0000 GET"),
-        ("h2", "83.149.9.216 - - 99/99/2015:10:05:03 +0000 GET /c"),
+        ("h1", "192.0.2.7 - - 17/05/2015:10:05:03 +0000 GET /img/logo.png"),
+        ("h1", "192.0.2.7 - - 17/05/15:10:05:03 +0000 GET /a extra tokens"),
+        ("h2", "192.0.2.7 -  - 17/05/2015:10:05:03 +0000 GET /b"),
+        ("h2", "192.0.2.7  - 17/05/2015:10:05:03 +0000 GET /d"),
+        ("h2", "192.0.2.7 - - 17/05/2015:10:05:03 +0000 GET"),
+        ("h2", "192.0.2.7 - - 99/99/2015:10:05:03 +0000 GET /c"),
         ("h3", ""),
     ]
     df = spark.createDataFrame(lines, "host string, line string")
     ok, bad = parse_access_lines(df)
-    assert sorted(r["url"] for r in rows(ok)) == ["/a", "/d", "/presentations/logstash.png"]
+    assert sorted(r["url"] for r in rows(ok)) == ["/a", "/d", "/img/logo.png"]
     reasons = sorted((r["host"], r["reason"]) for r in rows(bad))
     assert reasons == [("h2", "bad_time"), ("h2", "bad_time"), ("h2", "too_few_tokens"), ("h3", "too_few_tokens")]
     # A doubled space makes an empty token, so later fields shift.
