@@ -47,8 +47,11 @@ def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def training_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Every document's tokens, packed into sequences of at most 4096: a row per piece with its ids and place."""
-    pieces = saved(tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")), "token-pieces")
-    return packed(pieces)
+    pieces = tokenized_pieces(docs, os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    pieces = saved(pieces.withColumn("row", F.monotonically_increasing_id()), "token-pieces")
+    # Only lengths are needed to find the places; the ids join them by the stored row number.
+    places = packed(pieces.select("row", "doc_id", "piece", "length")).select("row", "sequence_id", "offset")
+    return pieces.join(places, "row").drop("row")
 
 
 STAGES = [
