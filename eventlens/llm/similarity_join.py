@@ -187,14 +187,13 @@ def _links_within_groups(docs: DataFrame, members: DataFrame, words: int, percen
             .mapInArrow(_full_sets(words, _bitmap_of(members)), "id long, set_id long, shingles array<long>"))
     texts = sets.join(placed, ["id", "set_id"])
     # Small clusters share a task; of a large one, every two blocks meet in a task of their own.
-    small = texts.where("blocks = 1").select(
-        F.pmod(F.xxhash64("cluster"), F.lit(tasks)).alias("task"), F.lit(0).alias("low"), F.lit(0).alias("high"),
-        "cluster", "set_id", "shingles")
-    others = F.explode(F.expr("filter(sequence(0, blocks - 1), x -> x != block)"))
-    large = (texts.where("blocks > 1").withColumn("other", others)
-             .select(F.col("cluster").alias("task"), F.least("block", "other").alias("low"),
-                     F.greatest("block", "other").alias("high"), "cluster", "set_id", "shingles"))
-    return small.unionByName(large).groupBy("task", "low", "high").applyInArrow(_linked(percent), "a long, b long")
+    # Both go through one plan, as a union would compute and shuffle the sets twice.
+    others = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x != block))"))
+    task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(tasks))).otherwise(F.col("cluster"))
+    dealt = (texts.withColumn("other", others)
+             .select(task.alias("task"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
+                     "cluster", "set_id", "shingles"))
+    return dealt.groupBy("task", "low", "high").applyInArrow(_linked(percent), "a long, b long")
 
 
 def _bit(ids: Column) -> Column:
