@@ -12,7 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from eventlens.llm import decontamination, language, packing, quality
+from eventlens.llm import decontamination, language, packing, quality, similarity_join
 from eventlens.llm.components import connected_components
 from eventlens.llm.similarity_join import near_duplicate_groups
 from eventlens.llm.token_counts import TokenTotals, with_token_count
@@ -48,8 +48,10 @@ def shingles(text: str | None, n: int) -> frozenset:
     return frozenset(tuple(words[i:i + n]) for i in range(max(1, len(words) - n + 1))) if words else frozenset()
 
 
-@pytest.mark.parametrize(("words", "percent"), [(4, 85), (5, 80)])
-def test_near_duplicate_groups_equal_all_pairs(docs, words, percent):
+@pytest.mark.parametrize(("words", "percent", "block_shingles"), [(4, 85, 2_000_000), (5, 80, 2_000_000), (5, 80, 3_000)])
+def test_near_duplicate_groups_equal_all_pairs(docs, monkeypatch, words, percent, block_shingles):
+    # With small blocks the near copies of one group are compared in several tasks.
+    monkeypatch.setattr(similarity_join, "BLOCK_SHINGLES", block_shingles)
     rows = [(r["doc_id"], shingles(r["text"], words)) for r in docs.collect()]
     group = {i: i for i, _ in rows if i is not None}
     changed = True
