@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import utc_day
+from eventlens.functions.time import to_us, utc_day
 from eventlens.operators.quantiles import exact_quantiles
 from eventlens.operators.sequences import followed_by
 from eventlens.sources.tables import read_table
@@ -58,7 +58,7 @@ def settle(firsts: DataFrame, paid_within_seconds: int = 900) -> DataFrame:
     elapsed = seconds_between(F.col("create_ts"), F.col("pay_ts"))
     status = (F.when(F.col("create_ts").isNull(), F.lit("pay_without_create"))
               .when(F.col("pay_ts").isNull(), F.lit("unpaid"))
-              .when(F.abs(elapsed) <= paid_within_seconds, F.lit("paid"))
+              .when(F.abs(to_us("pay_ts") - to_us("create_ts")) <= paid_within_seconds * 1_000_000, F.lit("paid"))
               .otherwise(F.lit("paid_late")))
     return firsts.select("order_id", "create_ts", "pay_ts", elapsed.alias("elapsed_seconds"), status.alias("status"))
 

@@ -23,6 +23,7 @@ from eventlens.operators.sequences import adjacent_pairs, followed_by
 from eventlens.operators.sketches import frequent_items
 from eventlens.operators.topn import top_n
 from eventlens.operators.windows import sliding_counts, sliding_window_copies, tumbling_counts
+from eventlens.plans.orders import settle
 from eventlens.streaming.processors import window_ends
 
 from tests.oracle import rows
@@ -265,3 +266,9 @@ def test_window_ends_of_panes_brute_force():
         want = sorted({p + k * slide for p in panes.tolist() for k in range(1, size // slide + 1)
                        if lo <= p + k * slide <= hi})
         assert window_ends(panes, slide, size, lo, hi).tolist() == want
+
+
+def test_payment_deadline_counts_parts_of_seconds(spark):
+    gaps = {1: 900 * SECOND, 2: 900 * SECOND + 400_000, 3: -900 * SECOND, 4: -900 * SECOND - 1}
+    firsts = spark.createDataFrame([(i, at(0), at(gap)) for i, gap in gaps.items()], "order_id long, create_ts timestamp, pay_ts timestamp")
+    assert {r["order_id"]: r["status"] for r in settle(firsts).collect()} == {1: "paid", 2: "paid_late", 3: "paid", 4: "paid_late"}
