@@ -7,10 +7,10 @@ inverted lists of their rarest shingles instead. The boundary between the two
 is the set size up to which listing subsets costs less than reading lists.
 
 Only sets that can have a partner go on. They are gathered into candidate
-groups, each set is sent to its group once, and there overlaps are counted by
-scanning inverted lists. A set is scanned only while it is outside its group's
-largest component, so a group of thousands of copies costs little more than
-its size.
+groups, and there the overlaps of all pairs of different sets are counted:
+frequent shingles by a matrix product, the others by scanning inverted lists.
+Equal sets are compared once for all their documents, so a group of thousands
+of exact copies costs no more than one text.
 """
 
 from __future__ import annotations
@@ -38,15 +38,20 @@ BLOCK_SHINGLES = 2_000_000
 TASK_SHINGLES = 400_000
 #: Size of the bitmap that marks documents with possible partners: 8 MB for any corpus.
 FILTER_BITS = 1 << 26
+#: Entries of the matrix of frequent shingles, and list entries and pairs counted at once: about 130 MB each.
+MATRIX_ENTRIES, STRIP_PAIRS = 1 << 25, 1 << 22
+#: A shingle is frequent in at least one of so many sets; below that its list is cheaper than a column.
+_FREQUENT = 32
 
 
 def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", *,
                           words: int = 5, percent: int = 80) -> DataFrame:
-    """One row per document: its id, ``n_shingles`` and ``component_id``.
+    """One row per document: its id, ``n_shingles``, ``component_id`` and ``n_links``.
 
     Two documents link when their sets of distinct ``words``-word shingles have
     ``100 * intersection >= percent * union``; ``component_id`` is the smallest id
-    reachable by links. A text of fewer words is one shingle. Documents without
+    reachable by links, and ``n_links`` the number of other documents that the document
+    itself links with. A text of fewer words is one shingle. Documents without
     words (null, empty or blank texts) have no shingles and link with nothing.
     Rows without an id are returned with a null component and take no part.
     Rows that repeat an id are compared each by its own text and share their
@@ -56,18 +61,22 @@ def near_duplicate_groups(docs: DataFrame, id_column: str = "doc_id", text_colum
     heads = saved(docs.mapInArrow(_heads(words, percent),
                                   "id long, n_shingles long, set_id long, need int, head array<long>"), "shingle-heads")
     sets = (heads.where("n_shingles > 0 AND id IS NOT NULL").groupBy("set_id", "n_shingles", "need")
-            .agg(F.min("id").alias("id"), F.first("head").alias("head")))
+            .agg(F.min("id").alias("id"), F.count("*").alias("copies"), F.first("head").alias("head")))
     members = _candidate_groups(sets, percent)
-    links = _links_within_groups(docs, members, words, percent)
-    merged = connected_components(links).withColumnRenamed("node", "set_id")
+    links = saved(_links_within_groups(docs, members, words, percent), "links")
+    merged = connected_components(links.select("a", "b")).withColumnRenamed("node", "set_id")
     representatives = sets.select("set_id", "id").join(merged, "set_id")
     smallest = representatives.groupBy("component").agg(F.min("id").alias("component_id"))
     grouped = merged.join(smallest, "component").select("set_id", "component_id")
-    alone = sets.select("set_id", F.col("id").alias("own"))
-    answer = alone.join(grouped, "set_id", "left").select("set_id", F.coalesce("component_id", "own").alias("component_id"))
+    partners = links.groupBy(F.col("a").alias("set_id")).agg(F.sum("partners").alias("partners"))
+    alone = sets.select("set_id", F.col("id").alias("own"), "copies")
+    answer = (alone.join(grouped, "set_id", "left").join(partners, "set_id", "left")
+              .select("set_id", F.coalesce("component_id", "own").alias("component_id"),
+                      (F.col("copies") - 1 + F.coalesce("partners", F.lit(0))).alias("n_links")))
     return (heads.select("id", "n_shingles", F.when(F.expr("n_shingles > 0 AND id IS NOT NULL"), F.col("set_id")).alias("set_id"))
             .join(answer, "set_id", "left")
-            .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id")))
+            .select(F.col("id").alias(id_column), "n_shingles", F.coalesce("component_id", "id").alias("component_id"),
+                    F.coalesce("n_links", F.lit(0)).alias("n_links")))
 
 
 def _missing(size, percent: int):
@@ -118,7 +127,7 @@ def _heads(words: int, percent: int) -> Callable[[Iterator[pa.RecordBatch]], Ite
 
 
 def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
-    """Rows ``set_id, id, n_shingles, cluster``: linked sets are always in one cluster; sets without partners are left out."""
+    """Rows ``set_id, id, copies, n_shingles, cluster``: linked sets are always in one cluster; sets without partners are left out."""
     postings = sets.select("set_id", "n_shingles", "need", F.explode("head").alias("shingle"))
     shared = saved(postings.groupBy("shingle").agg(F.count("*").alias("lists")).where("lists > 1"), "shared-shingles")
     boundary = _subset_boundary(sets, shared, percent)
@@ -135,7 +144,7 @@ def _candidate_groups(sets: DataFrame, percent: int) -> DataFrame:
     edges = keys.join(keys.groupBy("key").agg(F.min("set_id").alias("b"), F.max("set_id").alias("most")).where("b < most"), "key")
     clusters = connected_components(edges.select(F.col("set_id").alias("a"), "b").distinct())
     return saved(clusters.select(F.col("node").alias("set_id"), F.col("component").alias("cluster"))
-                 .join(sets.select("set_id", "id", "n_shingles"), "set_id"), "candidate-groups")
+                 .join(sets.select("set_id", "id", "copies", "n_shingles"), "set_id"), "candidate-groups")
 
 
 def _subset_boundary(sets: DataFrame, shared: DataFrame, percent: int) -> int:
@@ -175,25 +184,29 @@ def _subsets(percent: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.R
 
 
 def _links_within_groups(docs: DataFrame, members: DataFrame, words: int, percent: int) -> DataFrame:
-    """Links ``a, b`` between set ids that connect exactly the sets which links of the required similarity connect."""
+    """Rows ``a, b, partners``: links between set ids that connect exactly the linked sets, and how many documents ``a`` links with.
+
+    A set has a row for every task that compares it; its partners are their sum,
+    as every pair of sets meets in one task only.
+    """
     total = members.agg(F.sum("n_shingles")).first()[0] or 0
     tasks = int(total // TASK_SHINGLES + 1)
     blocks = (members.groupBy("cluster").agg(F.sum("n_shingles").alias("size"))
               .withColumn("blocks", F.ceil(F.col("size") / BLOCK_SHINGLES).cast("int")))
     placed = (members.join(blocks, "cluster")
               .withColumn("block", F.pmod(F.xxhash64("set_id"), F.col("blocks")).cast("int"))
-              .select("id", "set_id", "cluster", "blocks", "block"))
+              .select("id", "set_id", "copies", "cluster", "blocks", "block"))
     sets = (docs.where("id IS NOT NULL").select("id", "text", _bit(F.col("id")).alias("bit"))
             .mapInArrow(_full_sets(words, _bitmap_of(members)), "id long, set_id long, shingles array<long>"))
     texts = sets.join(placed, ["id", "set_id"])
-    # Small clusters share a task; of a large one, every two blocks meet in a task of their own.
+    # Small clusters share a task; of a large one, each block and every two blocks have a task of their own.
     # Both go through one plan, as a union would compute and shuffle the sets twice.
-    others = F.explode(F.expr("if(blocks = 1, array(0), filter(sequence(0, blocks - 1), x -> x != block))"))
+    others = F.explode(F.expr("sequence(0, blocks - 1)"))
     task = F.when(F.col("blocks") == 1, F.pmod(F.xxhash64("cluster"), F.lit(tasks))).otherwise(F.col("cluster"))
     dealt = (texts.withColumn("other", others)
              .select(task.alias("task"), F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high"),
-                     "cluster", "set_id", "shingles"))
-    return dealt.groupBy("task", "low", "high").applyInArrow(_linked(percent), "a long, b long")
+                     "cluster", "block", "set_id", "copies", "shingles"))
+    return dealt.groupBy("task", "low", "high").applyInArrow(_linked(percent), "a long, b long, partners long")
 
 
 def _bit(ids: Column) -> Column:
@@ -223,49 +236,75 @@ def _full_sets(words: int, bitmap: Broadcast) -> Callable[[Iterator[pa.RecordBat
 
 def _linked(percent: int) -> Callable[[pa.Table], pa.Table]:
     def run(group: pa.Table) -> pa.Table:
-        group = group.combine_chunks().sort_by("cluster")
-        clusters = group.column("cluster").to_numpy()
-        ids = group.column("set_id").to_numpy()
+        # Rows that repeat an id with its text bring their set again.
+        _, once = np.unique(group.column("set_id").to_numpy(), return_index=True)
+        group = group.take(once).combine_chunks().sort_by([("cluster", "ascending"), ("block", "ascending")])
+        clusters, blocks = group.column("cluster").to_numpy(), group.column("block").to_numpy()
+        ids, copies = group.column("set_id").to_numpy(), group.column("copies").to_numpy()
         lists = pa.concat_arrays(group.column("shingles").chunks)
         offsets, shingles = lists.offsets.to_numpy(), lists.values.to_numpy()
         cuts = np.concatenate([[0], np.flatnonzero(np.diff(clusters)) + 1, [len(ids)]])
-        a, b = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        across = group.column("low")[0] != group.column("high")[0]
+        b, partners = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for begin, end in zip(cuts[:-1], cuts[1:], strict=True):
-            label = _components_of(offsets[begin:end + 1] - offsets[begin], shingles[offsets[begin]:offsets[end]], percent)
-            a.append(ids[begin:end])
+            second = int(np.searchsorted(blocks[begin:end], blocks[end - 1])) if across else 0
+            if across and not second:  # the other block is empty
+                second = end - begin
+            label, found = _links_of(offsets[begin:end + 1] - offsets[begin], shingles[offsets[begin]:offsets[end]],
+                                     copies[begin:end], second, percent)
             b.append(ids[begin:end][label])
-        return pa.table({"a": np.concatenate(a), "b": np.concatenate(b)})
+            partners.append(found)
+        return pa.table({"a": ids, "b": np.concatenate(b), "partners": np.concatenate(partners)})
     return run
 
 
-def _components_of(offsets: np.ndarray, shingles: np.ndarray, percent: int) -> np.ndarray:
-    """For every set, the position of another set of its component, the same for all of them.
+def _links_of(offsets: np.ndarray, shingles: np.ndarray, copies: np.ndarray, second: int, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """For every set, the position of another set of its component, the same for all of them, and the copies of its partners.
 
-    A link between two components always has an end outside the largest one.
-    So only sets outside it need a scan, and each scan finds all links of its set.
+    Compares all pairs of sets; or, where ``second`` is not 0, each set before that position with each one from there on.
     """
     sizes = np.diff(offsets)
-    label = np.arange(len(sizes))
-    _, token = np.unique(shingles, return_inverse=True)
-    order = np.argsort(token, kind="stable")
-    owner = np.repeat(label, sizes)[order]
-    length = np.bincount(token)
-    start = np.cumsum(length) - length
-    weight = np.add.reduceat(length[token], offsets[:-1]) / sizes
-    waiting = np.ones(len(sizes), dtype=bool)
-    while True:
-        largest = np.bincount(label).argmax()
-        outside = np.flatnonzero(waiting & (label != largest)) if (label != np.arange(len(label))).any() else np.flatnonzero(waiting)
-        if not len(outside):
-            return label
-        x = outside[weight[outside].argmax()]
-        waiting[x] = False
-        mine = token[offsets[x]:offsets[x + 1]]
+    n = len(sizes)
+    label, partners = np.arange(n), np.zeros(n, np.int64)
+    _, token, length = np.unique(shingles, return_inverse=True, return_counts=True)
+    owner = np.repeat(label, sizes)
+    frequent = np.argsort(-length, kind="stable")[:max(1, MATRIX_ENTRIES // n)]
+    frequent = frequent[(length[frequent] > 1) & (length[frequent] * _FREQUENT >= n)]
+    column = np.full(len(length), -1)
+    column[frequent] = np.arange(len(frequent))
+    column = column[token]
+    matrix = np.zeros((n, len(frequent)), np.float32)
+    matrix[owner[column >= 0], column[column >= 0]] = 1
+    listed = (column < 0) & (length[token] > 1)
+    token, owner = token[listed], owner[listed]
+    first = np.searchsorted(owner, np.arange(n + 1))
+    by_token = np.argsort(token, kind="stable")
+    lists, start = owner[by_token], np.searchsorted(token[by_token], np.arange(len(length)))
+    # Strips of sets with about equally many list entries and pairs.
+    read = np.concatenate([[0], np.cumsum(length[token])])[first]
+    cost = (read + n * np.arange(n + 1)) // STRIP_PAIRS
+    rows = second or n
+    cuts = np.concatenate([[0], np.flatnonzero(np.diff(cost[:rows])) + 1, [rows]])
+    for x, y in zip(cuts[:-1], cuts[1:], strict=True):
+        left = second or x  # the first set that this strip is compared with
+        common = (matrix[x:y] @ matrix[left:].T).astype(np.int64)
+        mine = token[first[x]:first[y]]
         runs = length[mine]
         at = np.arange(runs.sum()) + np.repeat(start[mine] - (np.cumsum(runs) - runs), runs)
-        common = np.bincount(owner[at], minlength=len(sizes))
-        linked = np.flatnonzero(100 * common >= percent * (sizes[x] + sizes - common))
-        label[np.isin(label, label[linked])] = label[linked].min()
+        row, other = np.repeat(owner[first[x]:first[y]] - x, runs), lists[at] - left
+        pairs = (row * (n - left) + other)[other >= 0]
+        common += np.bincount(pairs, minlength=common.size).reshape(common.shape)
+        linked = (100 + percent) * common >= percent * (sizes[x:y, None] + sizes[left:])
+        if not second:
+            linked = np.triu(linked, 1)
+        partners[x:y] += linked @ copies[left:]
+        partners[left:] += copies[x:y] @ linked
+        for i in np.flatnonzero(linked.any(axis=1)):
+            near = label[left:][linked[i]]
+            if (near != label[x + i]).any():
+                near = np.append(near, label[x + i])
+                label[np.isin(label, near)] = near.min()
+    return label, partners
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:

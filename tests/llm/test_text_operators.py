@@ -62,8 +62,26 @@ def test_near_duplicate_groups_equal_all_pairs(docs, monkeypatch, words, percent
                 if None not in (i, j) and a and b and group[i] != group[j] and 100 * len(a & b) >= percent * len(a | b):
                     group[i] = group[j] = min(group[i], group[j])
                     changed = True
+    links = [sum(100 * len(a & b) >= percent * len(a | b) for y, (j, b) in enumerate(rows) if x != y and None not in (i, j) and a and b)
+             for x, (i, a) in enumerate(rows)]
+    assert max(links) > 5
     got = near_duplicate_groups(docs, words=words, percent=percent).collect()
-    assert sorted(map(str, map(tuple, got))) == sorted(str((i, len(s), group.get(i))) for i, s in rows)
+    assert sorted(map(str, map(tuple, got))) == sorted(str((i, len(s), group.get(i), n)) for (i, s), n in zip(rows, links, strict=True))
+
+
+def test_links_of_sets_in_strips_and_lists(monkeypatch):
+    rng = np.random.default_rng(4)
+    sets = [np.unique(np.concatenate([rng.choice(30, 24, replace=False), rng.choice(3000, 2) + 100])) for _ in range(90)]
+    offsets, copies = np.concatenate([[0], np.cumsum([len(s) for s in sets])]), rng.integers(1, 5, 90)
+    alike = np.array([[100 * len(np.intersect1d(a, b)) >= 70 * len(np.union1d(a, b)) for b in sets] for a in sets]) & ~np.eye(90, dtype=bool)
+    between = alike & (np.arange(90)[:, None] < 40) ^ alike & (np.arange(90) < 40)
+    for entries, pairs in ((1 << 25, 1 << 22), (90 * 7, 500), (1, 1)):
+        monkeypatch.setattr(similarity_join, "MATRIX_ENTRIES", entries)
+        monkeypatch.setattr(similarity_join, "STRIP_PAIRS", pairs)
+        for second, expected in ((0, alike), (40, between)):
+            label, partners = similarity_join._links_of(offsets, np.concatenate(sets), copies, second, 70)
+            assert (partners == expected @ copies).all() and expected.any()
+            assert all((label[expected[i]] == label[i]).all() for i in range(90))
 
 
 def test_components_follow_long_chains(spark):
