@@ -32,10 +32,15 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every group of near duplicates: five-word shingles, 80 percent alike."""
-    groups = near_duplicate_groups(docs, words=5, percent=80)
-    dropped = groups.where("doc_id <> component_id").select("doc_id").distinct()
-    return docs.join(dropped, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of every group of near duplicates, the first by id: five-word shingles, 80 percent alike.
+
+    Rows are told apart by a stored number, as ids can be missing or repeated.
+    """
+    rows = saved(docs.withColumn("__row", F.monotonically_increasing_id()), "numbered-documents")
+    groups = near_duplicate_groups(rows, "__row", words=5, percent=80).select("__row", "component_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "__row"))["__row"]
+    kept = rows.select("__row", "doc_id").join(groups, "__row").groupBy("component_id").agg(first.alias("__row"))
+    return rows.join(kept.select("__row"), "__row", "left_semi").select(*docs.columns)
 
 
 def free_of_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

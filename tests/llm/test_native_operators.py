@@ -104,6 +104,14 @@ def test_pipeline_keeps_clean_documents_once(spark, medium):
     assert packed.groupBy("sequence_id").agg(F.sum("length").alias("n")).where("n > 4096").count() == 0
 
 
+def test_one_row_stays_of_each_group(spark):
+    """Repeated rows, copies without an id, and two texts that share an id."""
+    first, second, third = (" ".join(f"{name}{i}" for i in range(40)) for name in "abc")
+    docs = spark.createDataFrame([(5, first), (5, first), (None, second), (None, second), (3, third), (5, third), (8, None)], "doc_id long, text string")
+    kept = corpus_pipeline.one_of_each_group(spark, docs.repartition(3), "").collect()
+    assert sorted(map(str, map(tuple, kept))) == sorted(map(str, [(5, first), (None, second), (3, third), (8, None)]))
+
+
 def test_pipeline_stages_on_odd_and_empty_rows(spark, medium):
     odd = spark.createDataFrame([(None, None, None, None, None), (1, "", "en", "a", 0), (2, None, "en", None, None), (2, "x", None, "a", 1), (2, "x", None, "a", 1)],
                                 spark.read.parquet(f"{medium}/documents.parquet").schema)
