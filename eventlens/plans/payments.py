@@ -7,7 +7,10 @@ shuffle, so the empty id never becomes one huge join key.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from collections.abc import Callable, Iterator
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us, from_us, to_us, utc_day
@@ -53,34 +56,46 @@ def reconcile_within(events: DataFrame, receipts: DataFrame, retention: str = "1
     """The same reconciliation with markers that expire: one row per marker, ``matched`` or ``expired``.
 
     A marker set more than ``retention`` before a row is gone when that row is looked
-    at; rows of its own side leave it as it is. A longer pause ends every marker, so a
-    transaction's rows are cut there and the parts walked each on its own.
+    at; rows of its own side leave it as it is. Each transaction's rows are read in
+    time order with only its pending marker kept, however many there are.
     """
-    kept = duration_us(retention)
-    order = Window.partitionBy("tx_id").orderBy("us", "side")
     rows = both_sides(events, receipts).select("tx_id", "side", to_us("ts").alias("us"))
-    pause = F.coalesce(F.col("us") - F.lag("us").over(order) > kept, F.lit(False)).cast("int")
-    parts = (rows.withColumn("pause", pause).withColumn("part", F.sum("pause").over(order))
-             .groupBy("tx_id", "part").agg(F.array_sort(F.collect_list(F.struct("us", "side"))).alias("rows")))
-    marker = "struct<side:string,pending_us:bigint,matched_us:bigint>"
-    start = F.struct(F.lit(None).cast(marker).alias("pending"), F.array().cast(f"array<{marker}>").alias("done"))
-
-    def walk(state: Column, row: Column) -> Column:
-        pending, done = state["pending"], state["done"]
-        own = F.struct(row["side"].alias("side"), row["us"].alias("pending_us"), F.lit(None).cast("bigint").alias("matched_us"))
-        matched = F.struct(pending["side"].alias("side"), pending["pending_us"].alias("pending_us"), row["us"].alias("matched_us"))
-        return (F.when(pending.isNull(), F.struct(own.alias("pending"), done.alias("done")))
-                .when(row["us"] - pending["pending_us"] > kept, F.struct(own.alias("pending"), F.array_append(done, pending).alias("done")))
-                .when(row["side"] == pending["side"], state)
-                .otherwise(F.struct(F.lit(None).cast(marker).alias("pending"), F.array_append(done, matched).alias("done"))))
-
-    end = F.aggregate("rows", start, walk, lambda s: F.when(s["pending"].isNull(), s["done"]).otherwise(F.array_append(s["done"], s["pending"])))
-    return parts.select("tx_id", F.inline(end)).select(
+    markers = (rows.repartition("tx_id").sortWithinPartitions("tx_id", "us", "side")
+               .mapInArrow(_markers(duration_us(retention)), "tx_id string, side string, pending_us long, matched_us long"))
+    return markers.select(
         "tx_id", "side", from_us(F.col("pending_us")).alias("pending_ts"),
         F.when(F.col("matched_us").isNull(), F.lit("expired")).otherwise(F.lit("matched")).alias("status"),
         from_us(F.col("matched_us")).alias("matched_ts"))
 
 
+def _markers(kept: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """From rows ``tx_id, side, us`` in this order of transaction and time to their markers."""
+    names = ["tx_id", "side", "pending_us", "matched_us"]
+    types = [pa.string(), pa.string(), pa.int64(), pa.int64()]
+
+    def table(markers: list[tuple]) -> pa.RecordBatch:
+        columns = zip(*markers, strict=True) if markers else [[]] * len(names)
+        return pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(columns, types, strict=True)], names)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pending = None
+        for batch in batches:
+            done = []
+            for tx_id, side, us in zip(*(column.to_pylist() for column in batch.columns), strict=True):
+                if pending and (tx_id != pending[0] or us - pending[2] > kept):
+                    done.append((*pending, None))
+                    pending = None
+                if pending is None:
+                    pending = (tx_id, side, us)
+                elif side != pending[1]:
+                    done.append((*pending, us))
+                    pending = None
+            yield table(done)
+        if pending:
+            yield table([(*pending, None)])
+    return run
+
+
 def unmatched(events: DataFrame, receipts: DataFrame) -> DataFrame:
     """Order rows whose transaction has no receipt, and receipts with no order row, at any distance in time.
 

@@ -55,6 +55,15 @@ def test_expiring_markers_equal_a_walk(spark, arrivals, hours):
         assert got.where("status = 'matched'").count() == reconcile(side(0), side(1)).count()
 
 
+def test_a_busy_transaction_is_never_held_whole(spark):
+    """A row every 10 ms for 100,000 rows, alternating sides, so each marker is matched by the next row."""
+    made = spark.range(100_000).select(F.lit("t").alias("tx_id"), F.timestamp_millis(F.col("id") * 10).alias("ts"), "id")
+    got = reconcile_within(made.where("id % 2 = 0"), made.where("id % 2 = 1"))
+    assert "collect_list" not in got._jdf.queryExecution().toString()
+    assert got.groupBy("side", "status").count().collect() == [("order", "matched", 50_000)]
+    assert got.where("matched_ts = pending_ts + INTERVAL 0.01 SECOND").count() == 50_000
+
+
 class State:
     """What the processor uses of a group's state."""
 
