@@ -79,11 +79,16 @@ def test_next_row_crosses_ranges(spark, monkeypatch):
 def test_licences_in_paragraphs(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text").where("NOT text ILIKE '%licen%' AND NOT text ILIKE '%rights%'")
     model = licences.train_licence_model(licences.paragraphs(docs, ["doc_id"]))
+    plain = " ".join(docs.orderBy("doc_id").limit(30).agg(F.array_join(F.collect_list("text"), " ")).first()[0].split()[:3000])
     told = {1: "Plain words.\nLicensed under the Apache License, Version 2.0.\nMore.", 2: "released under the MIT license", 3: None, 4: "", 5: "\n\n",
-            6: "All rights reserved.\r\nLicensed under CC BY-NC 4.0.", 7: "He has the right to a license plate."}
+            6: "All rights reserved.\r\nLicensed under CC BY-NC 4.0.", 7: "He has the right to a license plate.",
+            8: "/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License\n */",
+            9: "One.\r\n \r\nReleased under the MIT License. Licensed under the Apache License, Version 2.0.",
+            10: f"{plain} Licensed under CC BY-SA 4.0. {plain}"}
     found = licences.licence_notices(licences.paragraphs(spark.createDataFrame(list(told.items()), "id long, text string"), ["id"]), *model)
     named = {(r["id"], r["paragraph"], r["licence"]) for r in found.collect() if r["licence"] != licences.UNKNOWN}
-    assert named == {(1, 1, "apache"), (2, 0, "mit"), (6, 0, "all rights reserved"), (6, 1, "cc-by-nc")}
+    assert named == {(1, 0, "apache"), (2, 0, "mit"), (6, 0, "all rights reserved"), (6, 0, "cc-by-nc"),
+                     (8, 0, "gpl"), (9, 1, "mit"), (9, 1, "apache"), (10, 0, "cc-by-sa")}
     assert licences.licence_notices(licences.paragraphs(docs, ["doc_id"]), *model).where("licence <> 'unknown'").count() == 0
 
 
