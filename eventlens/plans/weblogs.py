@@ -6,6 +6,7 @@ that cannot be read, and the ingestion job quarantines them with a reason.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +14,9 @@ from eventlens.functions.time import utc_day
 from eventlens.operators.sketches import frequent_items
 from eventlens.operators.topn import top_n
 from eventlens.operators.windows import sliding_counts
-from eventlens.sources.access_log import parse_access_lines, requests
+from eventlens.session import run_dir
+from eventlens.sources.access_log import REQUEST_COLUMNS, judge_access_lines, requests
+from eventlens.sources.schemas import ACCESS_REQUESTS
 from eventlens.sources.tables import read_table
 
 
@@ -56,9 +59,29 @@ def approximate_top_urls(lines: DataFrame, n: int = 10, epsilon: float = 0.001)
     return ranked.select("day", F.col("rank").cast("int"), "url", "hits")
 
 
+def write_requests(lines: DataFrame, output: str, part: str = "") -> None:
+    """Write the requests of ``(host, line)`` rows to ``output/requests`` and unreadable lines to ``output/quarantine``.
+
+    Each line is parsed once. ``part`` works as in :func:`eventlens.plans.landing.ingest_landing`.
+    """
+    judged = judge_access_lines(lines).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        judged.filter(F.col("reason") == "ok").select(*REQUEST_COLUMNS).write.mode("overwrite").parquet(f"{output}/requests/{part}")
+        judged.filter(F.col("reason") != "ok").select("host", "line", "reason").write.mode("overwrite").parquet(f"{output}/quarantine/{part}")
+    finally:
+        judged.unpersist()
+
+
+def requests_table(spark: SparkSession, output: str) -> DataFrame:
+    """The requests that :func:`write_requests` wrote to ``output``, of all parts."""
+    return spark.read.schema(ACCESS_REQUESTS).parquet(f"{output}/requests").select(*REQUEST_COLUMNS)
+
+
 def ingest_access_log(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed request rows from every readable access-log line."""
-    return parse_access_lines(read_table(spark, folder, "access_lines"))[0]
+    """The typed table of requests written from the access-log lines."""
+    output = run_dir(spark, "ingest_access_log")
+    write_requests(read_table(spark, folder, "access_lines"), output)
+    return requests_table(spark, output)
 
 
 def hot_urls_topn(spark: SparkSession, folder: str) -> DataFrame:

@@ -28,6 +28,12 @@ class Feed:
     name: str
     fields: tuple[tuple[str, str], ...]
 
+    @property
+    def schema(self) -> str:
+        """The typed table's columns as DDL."""
+        types = {"bigint": "bigint", "int": "int", "epoch": "timestamp"}
+        return ", ".join(f"{name} {types.get(kind, 'string')}" for name, kind in self.fields)
+
 
 #: The five landing feeds and their field order.
 FEEDS: dict[str, Feed] = {
