@@ -5,7 +5,9 @@ and works on any source (Kafka, files, a table).  Each ``stream_*(spark,
 folder)`` job replays the tables in ``folder`` through it with
 :class:`eventlens.streaming.replay.Replay` until the input is drained and every
 window and deadline has fired, then returns what the sink holds.  Read as one
-micro-batch, a replay gives exactly the batch result of the same analysis.
+micro-batch, or in files that follow each other in time, a replay gives exactly the
+batch result of the same analysis.  Jobs pass further arguments on to the
+replay: ``run_folder`` to stop and resume a job, ``files_per_batch`` to bound its micro-batches.
 """
 
 from __future__ import annotations
@@ -26,7 +28,7 @@ from eventlens.sources.access_log import judge_access_lines, REQUEST_COLUMNS
 from eventlens.sources.schemas import TABLES
 from eventlens.sources.tables import read_table
 from eventlens.streaming import processors as P
-from eventlens.streaming.replay import END_OF_INPUT_US, Replay, batch_writer, read_batches, run
+from eventlens.streaming.replay import END_OF_INPUT_US, Replay, batch_writer, read_batches
 
 EVENT_TIME = GroupStateTimeout.EventTimeTimeout
 ORDER_RETENTION = "1 day"
@@ -226,93 +228,95 @@ def capped_clicks_stream(clicks: DataFrame, delay: str = "1 millisecond", thresh
 
 # --- replay jobs ----------------------------------------------------------------------------
 
-def _single(spark: SparkSession, folder: str, job: str, table: str, build, columns: list[str]) -> DataFrame:
-    replay = Replay(spark, job)
+def _single(spark: SparkSession, folder: str, job: str, table: str, build, columns: list[str],
+            replay_options: dict) -> DataFrame:
+    replay = Replay(spark, job, **replay_options)
     result = build(replay.source(folder, table))
-    run(replay.to_files(result, "result"))
+    replay.to_files(result, "result")
     return _read(replay, "result", result.schema, columns)
 
 
 def _ranked(spark: SparkSession, folder: str, job: str, table: str, rows_of, key: str, size: str, slide: str,
-            delay: str) -> DataFrame:
-    replay = Replay(spark, job)
+            delay: str, replay_options: dict) -> DataFrame:
+    replay = Replay(spark, job, **replay_options)
     counts = window_counts_stream(rows_of(replay.source(folder, table)), key, size, slide, delay)
     out = replay.path("result")
-    run(replay.to_batches(counts, "result", batch_writer(out, top_per_window(key))))
+    replay.to_batches(counts, "result", batch_writer(out, top_per_window(key)))
     return read_batches(spark, out, ["window_end", "rank", key, "clicks"])
 
 
-def stream_page_views(spark: SparkSession, folder: str) -> DataFrame:
+def stream_page_views(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Hourly page views, one row per hour as it closes."""
     return _single(spark, folder, "stream_page_views", "user_behavior", page_views_stream,
-                   ["window_start", "window_end", "page_views"])
+                   ["window_start", "window_end", "page_views"], replay_options)
 
 
-def stream_unique_visitors(spark: SparkSession, folder: str) -> DataFrame:
+def stream_unique_visitors(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Exact distinct visitors per hour."""
     return _single(spark, folder, "stream_unique_visitors", "user_behavior", unique_visitors_stream,
-                   ["window_start", "window_end", "visitors"])
+                   ["window_start", "window_end", "visitors"], replay_options)
 
 
-def stream_new_visitors(spark: SparkSession, folder: str) -> DataFrame:
+def stream_new_visitors(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Feed of new visitors: a row when a user first sets a bitmap offset within an hour."""
     return _single(spark, folder, "stream_new_visitors", "user_behavior", new_visitors_stream,
-                   ["window_end", "offset", "user_id", "first_ts"])
+                   ["window_end", "offset", "user_id", "first_ts"], replay_options)
 
 
-def stream_channel_counts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_channel_counts(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Marketing events per channel and behaviour per 1 minute window sliding by 5 seconds."""
     return _single(spark, folder, "stream_channel_counts", "market_events", channel_counts_stream,
-                   ["window_start", "window_end", "channel", "behavior", "events"])
+                   ["window_start", "window_end", "channel", "behavior", "events"], replay_options)
 
 
-def stream_ad_clicks_by_province(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ad_clicks_by_province(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Ad clicks per province and ad per 1 hour window sliding by 5 seconds."""
     return _single(spark, folder, "stream_ad_clicks_by_province", "ad_clicks", clicks_by_province_stream,
-                   ["window_end", "province", "ad_id", "clicks"])
+                   ["window_end", "province", "ad_id", "clicks"], replay_options)
 
 
-def stream_hot_items(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hot_items(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Top 3 viewed items per 1 hour window sliding by 5 minutes, as each window closes."""
     return _ranked(spark, folder, "stream_hot_items", "user_behavior",
-                   lambda b: b.filter(F.col("behavior") == "pv"), "item_id", "1 hour", "5 minutes", "1 millisecond")
+                   lambda b: b.filter(F.col("behavior") == "pv"), "item_id", "1 hour", "5 minutes", "1 millisecond",
+                   replay_options)
 
 
-def stream_hot_urls(spark: SparkSession, folder: str) -> DataFrame:
+def stream_hot_urls(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Top 3 URLs per 10 minute window sliding by 5 seconds from raw log lines, 1 minute of disorder tolerated."""
     def requests_of(lines: DataFrame) -> DataFrame:
         return judge_access_lines(lines).filter(F.col("reason") == "ok").select("url", "ts")
     return _ranked(spark, folder, "stream_hot_urls", "access_lines", requests_of, "url", "10 minutes", "5 seconds",
-                   "1 minute")
+                   "1 minute", replay_options)
 
 
-def stream_login_failures(spark: SparkSession, folder: str) -> DataFrame:
+def stream_login_failures(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Adjacent failed sign-ins less than 5 seconds apart, 10 seconds of disorder tolerated."""
     return _single(spark, folder, "stream_login_failures", "logins", login_failures_stream,
-                   ["user_id", "first_ts", "first_ip", "second_ts", "second_ip"])
+                   ["user_id", "first_ts", "first_ip", "second_ts", "second_ip"], replay_options)
 
 
-def stream_login_fail_repeated(spark: SparkSession, folder: str) -> DataFrame:
+def stream_login_fail_repeated(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """A failed sign-in at most 2 seconds after the user's previous failure."""
     return _single(spark, folder, "stream_login_fail_repeated", "logins", login_fail_repeated_stream,
-                   ["user_id", "first_ts", "first_ip", "second_ts", "second_ip"])
+                   ["user_id", "first_ts", "first_ip", "second_ts", "second_ip"], replay_options)
 
 
-def stream_order_paid_in_time(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_paid_in_time(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Creates matched with a pay within 15 minutes, timeouts emitted as the 15 minutes pass."""
     return _single(spark, folder, "stream_order_paid_in_time", "order_events", paid_in_time_stream,
-                   ["order_id", "create_ts", "pay_ts", "elapsed_seconds", "status"])
+                   ["order_id", "create_ts", "pay_ts", "elapsed_seconds", "status"], replay_options)
 
 
-def stream_order_deadlines(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_deadlines(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Unpaid creates after 15 minutes and pays without a create after 5 minutes, fired in event time."""
     return _single(spark, folder, "stream_order_deadlines", "order_events", order_deadlines_stream,
-                   ["order_id", "status", "event_ts", "deadline_ts"])
+                   ["order_id", "status", "event_ts", "deadline_ts"], replay_options)
 
 
-def stream_order_status(spark: SparkSession, folder: str) -> DataFrame:
+def stream_order_status(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Per-order payment status kept in a table keyed by order id, updated as events arrive."""
-    replay = Replay(spark, "stream_order_status")
+    replay = Replay(spark, "stream_order_status", **replay_options)
     table = replay.path("orders")
 
     def merge(batch: DataFrame, batch_id: int) -> None:
@@ -322,53 +326,53 @@ def stream_order_status(spark: SparkSession, folder: str) -> DataFrame:
                                                                F.min("pay_ts").alias("pay_ts")), ORDER_TABLE)
 
     updates = order_status_stream(replay.source(folder, "order_events"))
-    run(replay.to_batches(updates, "orders", merge, mode="update"))
+    replay.to_batches(updates, "orders", merge, mode="update")
     return order_statuses(spark, table)
 
 
-def stream_payment_receipt_join(spark: SparkSession, folder: str) -> DataFrame:
+def stream_payment_receipt_join(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Order events and receipts of the same transaction within plus or minus 5 minutes."""
-    replay = Replay(spark, "stream_payment_receipt_join")
+    replay = Replay(spark, "stream_payment_receipt_join", **replay_options)
     result = receipt_join_stream(replay.source(folder, "order_events"), replay.source(folder, "receipts"))
-    run(replay.to_files(result, "result"))
+    replay.to_files(result, "result")
     return _read(replay, "result", result.schema,
                  ["tx_id", "order_id", "event_type", "order_ts", "pay_channel", "receipt_ts"])
 
 
-def stream_payment_reconcile(spark: SparkSession, folder: str) -> DataFrame:
+def stream_payment_reconcile(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Match-once reconciliation of order-side and receipt-side transactions."""
-    replay = Replay(spark, "stream_payment_reconcile")
+    replay = Replay(spark, "stream_payment_reconcile", **replay_options)
     result = reconcile_stream(replay.source(folder, "order_events"), replay.source(folder, "receipts"))
-    run(replay.to_files(result, "result"))
+    replay.to_files(result, "result")
     return _read(replay, "result", result.schema, ["tx_id", "matched_ts"])
 
 
-def stream_ad_blacklist(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ad_blacklist(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Alert when a province and ad reaches 100 clicks in a UTC day; counters cleared after the day."""
     return _single(spark, folder, "stream_ad_blacklist", "ad_clicks", blacklist_stream,
-                   ["day", "province", "ad_id", "alert_ts"])
+                   ["day", "province", "ad_id", "alert_ts"], replay_options)
 
 
-def stream_ad_clicks_filtered(spark: SparkSession, folder: str) -> DataFrame:
+def stream_ad_clicks_filtered(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Daily-capped clicks counted per 1 hour window sliding by 5 seconds.
 
     Two queries: the first tags every click under the cap and writes it to a
     folder partitioned by status (alert and drop are the side outputs); the
     second reads the passed clicks from that folder as a stream and counts them.
     """
-    replay = Replay(spark, "stream_ad_clicks_filtered")
+    replay = Replay(spark, "stream_ad_clicks_filtered", **replay_options)
     tagged = capped_clicks_stream(replay.source(folder, "ad_clicks"))
-    run(replay.to_files(tagged, "tagged", partition_by=["status"]))
+    replay.to_files(tagged, "tagged", partition_by=["status"])
     schema = T.StructType([*TABLES["ad_clicks"].fields, T.StructField("status", T.StringType())])
     passed = spark.readStream.schema(schema).parquet(replay.path("tagged")).filter(F.col("status") == "pass")
     result = clicks_by_province_stream(passed.drop("status"))
-    run(replay.to_files(result, "result"))
+    replay.to_files(result, "result")
     return _read(replay, "result", result.schema, ["window_end", "province", "ad_id", "clicks"])
 
 
-def stream_access_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_access_log_ingest(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Parse arriving access-log lines into a typed table and a quarantine, batch by batch."""
-    replay = Replay(spark, "stream_access_log_ingest")
+    replay = Replay(spark, "stream_access_log_ingest", **replay_options)
     typed, quarantine = replay.path("requests"), replay.path("quarantine")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
@@ -378,5 +382,5 @@ def stream_access_log_ingest(spark: SparkSession, folder: str) -> DataFrame:
         judged.filter(F.col("reason") != "ok").select("host", "line", "reason") \
             .write.mode("overwrite").parquet(f"{quarantine}/batch_id={batch_id}")
 
-    run(replay.to_batches(replay.source(folder, "access_lines", end_of_input=False), "ingest", handle))
+    replay.to_batches(replay.source(folder, "access_lines", end_of_input=False), "ingest", handle)
     return read_batches(spark, typed, REQUEST_COLUMNS)

@@ -1,7 +1,8 @@
-"""Running a streaming query over table files to completion.
+"""Running a streaming query over table files to completion, in one run or several.
 
 A file stream has no natural end, so windows and deadlines that are still
-open when the files run out would never fire.  A replay therefore adds one
+open when the files run out would never fire.  A replay therefore first drains
+its input, in as many micro-batches as it takes, and then adds one
 *end-of-input* row per source, far in the future (year 2200, inside the range pandas can hold): it moves the
 watermark past every real row, so the next micro-batch closes every window
 and fires every timer.  The end row passes the query's filters so that it
@@ -12,7 +13,8 @@ Results go to Parquet: the file sink for append-only outputs (exactly once
 through its commit log) or a ``foreachBatch`` writer that writes each
 micro-batch to its own ``batch_id=<n>`` folder, so a batch re-run after a
 failure overwrites its own output instead of duplicating it.  Checkpoints
-live under the run folder in the session's shared ``spark.checkpoint.dir``.
+and results live in the run's folder: a replay that names the folder of an
+earlier one goes on where that one stopped.
 """
 
 from __future__ import annotations
@@ -21,12 +23,11 @@ import datetime as dt
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from eventlens.session import run_dir
 from eventlens.sources.schemas import TABLES
-from eventlens.sources.tables import stream_table
+from eventlens.sources.tables import is_directory, stream_table
 
 #: Event time of the end-of-input rows.
 END_OF_INPUT = dt.datetime(2200, 1, 1, tzinfo=dt.timezone.utc)
@@ -53,7 +54,13 @@ def end_row(table: str) -> dict:
 
 
 class Replay:
-    """One run of a streaming job: its folder, its sources and its queries.
+    """One streaming job: its folder, its sources and its queries.
+
+    ``run_folder`` names the job's folder (default: a new one under the session's
+    shared ``spark.checkpoint.dir``).  ``files_per_batch`` bounds a micro-batch; by
+    default it takes all files there are.  With ``finish=False`` the
+    replay stops once the files are drained and leaves windows and deadlines open,
+    so that a later replay in the same folder can go on with files that arrived since.
 
     A streaming query fixes its number of state partitions when it first
     starts (and keeps it across restarts, through the checkpoint).  Queries
@@ -62,53 +69,69 @@ class Replay:
     setting.
     """
 
-    def __init__(self, spark: SparkSession, job: str, folder: str | None = None,
-                 state_partitions: int | None = None):
+    def __init__(self, spark: SparkSession, job: str, run_folder: str | None = None, files_per_batch: int | None = None,
+                 finish: bool = True, state_partitions: int | None = None):
         self.spark = spark
-        self.job = job
-        self.dir = folder or run_dir(spark, job)
+        self.dir = run_folder or run_dir(spark, job)
+        self.files_per_batch = files_per_batch
+        self.finish = finish
         self.state_partitions = state_partitions or spark.sparkContext.defaultParallelism
+        self.ending: list[str] = []  # tables whose end-of-input row is still to come
 
-    def start(self, writer) -> StreamingQuery:
-        """Start ``writer`` with :attr:`state_partitions`, leaving the session's own setting as it was."""
+    def run(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Run ``writer`` until its input is drained, leaving the session's own settings as they were."""
         key = "spark.sql.shuffle.partitions"
         before = self.spark.conf.get(key)
         self.spark.conf.set(key, str(self.state_partitions))
         try:
-            return writer.start()
+            query = writer.trigger(availableNow=True).start()
         finally:
             self.spark.conf.set(key, before)
+        query.awaitTermination()
+        if query.exception():
+            raise query.exception()
+        return query
+
+    def drain(self, writer: DataStreamWriter) -> None:
+        """Run ``writer`` over all input and then, unless the replay is to go on later, over the end-of-input rows."""
+        self.run(writer)
+        if self.finish and self.ending:
+            for table in self.ending:
+                self._write_end(table, [end_row(table)])
+            self.ending = []
+            self.run(writer)
+
+    def _write_end(self, table: str, rows: list[dict]) -> None:
+        schema = TABLES[table]
+        self.spark.createDataFrame([tuple(row.get(f) for f in schema.fieldNames()) for row in rows], schema) \
+            .coalesce(1).write.mode("append").parquet(self.path(f"end_of_input/{table}"))
 
     def path(self, name: str) -> str:
         return f"{self.dir}/{name}"
 
     def source(self, folder: str, table: str, end_of_input: bool = True) -> DataFrame:
-        """Stream of ``table`` from ``folder``, followed by its end-of-input row."""
-        data = stream_table(self.spark, folder, table)
+        """Stream of ``table`` from ``folder``, followed by its end-of-input row once everything is drained."""
+        data = stream_table(self.spark, folder, table, self.files_per_batch)
         if not end_of_input:
             return data
-        schema = TABLES[table]
-        marker_dir = self.path(f"end_of_input/{table}")
-        row = end_row(table)
-        self.spark.createDataFrame([tuple(row.get(f) for f in schema.fieldNames())], schema) \
-            .write.mode("overwrite").parquet(marker_dir)
-        return data.unionByName(self.spark.readStream.schema(schema).parquet(marker_dir))
-
-    def to_files(self, df: DataFrame, name: str, partition_by: list[str] | None = None,
-                 mode: str = "append") -> StreamingQuery:
-        """Start ``df`` into a Parquet file sink ``name`` (append only)."""
+        ends = self.path(f"end_of_input/{table}")
+        if not is_directory(self.spark, ends):
+            self._write_end(table, [])
+        if table not in self.ending:
+            self.ending.append(table)
+        return data.unionByName(self.spark.readStream.schema(TABLES[table]).parquet(ends))
+
+    def to_files(self, df: DataFrame, name: str, partition_by: list[str] | None = None) -> None:
+        """Drain ``df`` into the Parquet file sink ``name`` (append only)."""
         writer = (df.writeStream.format("parquet").option("path", self.path(name))
-                  .option("checkpointLocation", self.path(f"checkpoints/{name}")).outputMode(mode))
-        if partition_by:
-            writer = writer.partitionBy(*partition_by)
-        return self.start(writer.trigger(availableNow=True))
+                  .option("checkpointLocation", self.path(f"checkpoints/{name}")).outputMode("append"))
+        self.drain(writer.partitionBy(*partition_by) if partition_by else writer)
 
     def to_batches(self, df: DataFrame, name: str, handle: Callable[[DataFrame, int], None],
-                   mode: str = "append") -> StreamingQuery:
-        """Start ``df`` into ``handle(batch, batch_id)``, which must be idempotent per batch id."""
-        return self.start(df.writeStream.foreachBatch(handle)
-                          .option("checkpointLocation", self.path(f"checkpoints/{name}"))
-                          .outputMode(mode).trigger(availableNow=True))
+                   mode: str = "append") -> None:
+        """Drain ``df`` into ``handle(batch, batch_id)``, which must be idempotent per batch id."""
+        self.drain(df.writeStream.foreachBatch(handle).option("checkpointLocation", self.path(f"checkpoints/{name}"))
+                   .outputMode(mode))
 
     def read(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
@@ -126,16 +149,3 @@ def batch_writer(path: str, transform: Callable[[DataFrame], DataFrame] | None =
 def read_batches(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
     """All micro-batch outputs written by :func:`batch_writer`, without the batch id."""
     return spark.read.option("basePath", path).parquet(f"{path}/batch_id=*").select(*columns)
-
-
-def run(*queries: StreamingQuery) -> None:
-    """Wait for replayed queries to drain their input (and surface their errors)."""
-    for query in queries:
-        query.awaitTermination()
-        if query.exception():
-            raise query.exception()
-
-
-def before_end(ts_col: str = "ts") -> F.Column:
-    """True for real rows, false for end-of-input rows."""
-    return F.col(ts_col) < F.lit(END_OF_INPUT)

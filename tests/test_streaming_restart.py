@@ -19,7 +19,7 @@ from eventlens.plans.logins import consecutive_failures
 from eventlens.plans.orders import payment_matches
 from eventlens.sources.schemas import TABLES
 from eventlens.streaming import analyses as streams
-from eventlens.streaming.replay import Replay, end_row, run
+from eventlens.streaming.replay import Replay
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 5, 4, tzinfo=UTC)
@@ -32,17 +32,13 @@ def _same(got: DataFrame, want: DataFrame) -> None:
 
 
 def _two_part_replay(spark, tmp_path, table, first, second, build):
-    """Runs ``build`` over ``first``, stops, then resumes over ``second`` plus the end-of-input row."""
-    schema = TABLES[table]
-    src = str(tmp_path / "input")
-    end = end_row(table)
-    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(src)
-    replay = Replay(spark, "restart", folder=str(tmp_path / "run"))
-    for part in (None, second + [tuple(end.get(f) for f in schema.fieldNames())]):
-        if part is not None:
-            spark.createDataFrame(part, schema).coalesce(1).write.mode("append").parquet(src)
-        result = build(spark.readStream.schema(schema).parquet(src))
-        run(replay.to_files(result, "result"))
+    """Runs ``build`` over ``first``, stops, then resumes over ``second`` up to the end of input."""
+    folder = str(tmp_path / "input")
+    for rows, finish in ((first, False), (second, True)):
+        spark.createDataFrame(rows, TABLES[table]).coalesce(1).write.mode("append").parquet(f"{folder}/{table}.parquet")
+        replay = Replay(spark, "restart", str(tmp_path / "run"), finish=finish)
+        result = build(replay.source(folder, table))
+        replay.to_files(result, "result")
     return replay.read("result").select(*result.columns)
 
 
