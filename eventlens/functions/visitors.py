@@ -10,7 +10,7 @@ a digit ``d`` contributes ``d + 48``, hence for the ``L`` digits of ``|id|``
 
     h = |id| + 48 * (10**L - 1) / 9 + (45 * 10**L if id < 0) (mod 2**29)
 
-evaluated exactly in ``decimal(38, 0)``.
+whose last two terms depend on ``L`` and the sign alone.
 """
 
 from __future__ import annotations
@@ -25,19 +25,9 @@ BITMAP_BITS = 29
 def visitor_offset(user_id: Column | str) -> Column:
     """Bit offset of a user id in the visitor bitmap, as ``bigint``."""
     uid = F.col(user_id) if isinstance(user_id, str) else user_id
-    text = uid.cast("string")
-    negative = text.startswith("-")
-    digits = F.when(negative, F.substring(text, 2, 64)).otherwise(text)
-    n = F.length(digits)
-    dec = "decimal(38,0)"
-    repunit = F.repeat(F.lit("1"), n).cast(dec)
-    power = F.concat(F.lit("1"), F.repeat(F.lit("0"), n)).cast(dec)
-    folded = digits.cast(dec) + F.lit(48).cast(dec) * repunit + F.when(negative, F.lit(45).cast(dec) * power).otherwise(F.lit(0).cast(dec))
-    return F.pmod(folded, F.lit(1 << BITMAP_BITS).cast(dec)).cast("bigint")
-
-
-def visitor_offset_by_fold(user_id: Column | str) -> Column:
-    """The same hash written as the character fold; slower, kept as the definition the tests check against."""
-    uid = F.col(user_id) if isinstance(user_id, str) else user_id
-    return F.aggregate(F.split(uid.cast("string"), ""), F.lit(0).cast("bigint"),
-                       lambda h, c: F.pmod(h * 10 + F.ascii(c), F.lit(1 << BITMAP_BITS)))
+    mask = (1 << BITMAP_BITS) - 1
+    by_length = F.get(F.array(*[F.lit(48 * (10 ** n - 1) // 9 & mask) for n in range(20)]), F.length(uid.cast("string")))
+    signed = F.get(F.array(*[F.lit(48 * (10 ** n - 1) // 9 + 45 * 10 ** n & mask) for n in range(20)]), F.length(uid.cast("string")) - 1)
+    # The low bits of -id, without negating the smallest bigint.
+    negated = F.bitwise_not(uid).bitwiseAND(F.lit(mask)) + 1
+    return F.when(uid < 0, negated + signed).otherwise(uid.bitwiseAND(F.lit(mask)) + by_length).bitwiseAND(F.lit(mask)).cast("bigint")

@@ -9,14 +9,21 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from eventlens.functions.time import duration_us, epoch_floor, from_us, to_us, utc_day
 from eventlens.functions.visitors import visitor_offset
 from eventlens.operators.distinct import bitmap_chunks, bitmap_counts, first_per_group
 from eventlens.operators.topn import top_n
 from eventlens.operators.windows import sliding_counts, tumbling_counts
+from eventlens.session import run_dir
+from eventlens.sources.keyed import KeyedTable
 from eventlens.sources.tables import read_table
 
+VISITOR_TABLE = T.StructType([
+    T.StructField("day", T.DateType()), T.StructField("window_start", T.TimestampType()),
+    T.StructField("window_end", T.TimestampType()), T.StructField("visitors", T.LongType())])
+
 HOUR = "1 hour"
 
 
@@ -162,6 +169,17 @@ def bitmap_visitors(behavior: DataFrame, size: str = HOUR) -> DataFrame:
                          .alias("window_end"), "visitors")
 
 
+def visitor_table(spark: SparkSession, path: str) -> KeyedTable:
+    """The result table of visitors per window at ``path``."""
+    return KeyedTable(spark, path, VISITOR_TABLE, "day")
+
+
+def keep_visitors(counts: DataFrame, table: KeyedTable) -> None:
+    """Keep the latest count of each window in ``table``. Visitors are only ever added, so the highest is the latest."""
+    table.merge(counts.withColumn("day", utc_day("window_start")),
+                lambda rows: rows.groupBy("day", "window_start", "window_end").agg(F.max("visitors").alias("visitors")))
+
+
 def bitmap_error(behavior: DataFrame, size: str = HOUR) -> DataFrame:
     """Exact visitors, bitmap visitors and the undercount from hash collisions per window."""
     size_us = duration_us(size)
@@ -195,8 +213,10 @@ def new_visitor_feed(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def unique_visitors_bitmap(spark: SparkSession, folder: str) -> DataFrame:
-    """Bitmap visitor count per UTC hour."""
-    return bitmap_visitors(read_table(spark, folder, "user_behavior"))
+    """Visitors per hour counted with the visitor bitmap, kept in a result table."""
+    table = visitor_table(spark, run_dir(spark, "unique_visitors_bitmap"))
+    keep_visitors(bitmap_visitors(read_table(spark, folder, "user_behavior")), table)
+    return table.read().drop("day")
 
 
 def visitor_bitmap_error(spark: SparkSession, folder: str) -> DataFrame:

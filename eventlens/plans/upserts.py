@@ -8,23 +8,23 @@
   earliest pay; a batch lowers them where it has earlier events and the status
   is recomputed.  Merging the same batch again changes no minimum.
 
-Both tables are Parquet folders partitioned coarsely (UTC day, order-id hash
-bucket) and merged with :func:`eventlens.sources.sinks.merge_into`.
+Both tables are :class:`eventlens.sources.keyed.KeyedTable`, partitioned by UTC day
+and by ranges of order ids.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from eventlens.functions.time import duration_us, utc_day
 from eventlens.plans.orders import earliest_create_and_pay, settle
-from eventlens.plans.storefront import hourly_bitmaps
+from eventlens.plans.storefront import hourly_bitmaps, keep_visitors, visitor_table
 from eventlens.session import run_dir
-from eventlens.sources.sinks import merge_into
+from eventlens.sources.keyed import KeyedTable
 from eventlens.sources.tables import read_table
 
 BITMAP_TABLE = T.StructType([
@@ -36,39 +36,61 @@ ORDER_TABLE = T.StructType([
     T.StructField("create_ts", T.TimestampType()), T.StructField("pay_ts", T.TimestampType())])
 
 
-def merge_visitor_batch(spark: SparkSession, behavior_batch: DataFrame, table: str) -> None:
-    """OR the batch's visitor bitmaps into the hourly bitmap table at ``table``."""
+#: Order ids in one partition of the order table. Ids ascend with time, so new events touch few partitions.
+ORDERS_PER_PART = 1_000_000
+
+
+def bitmap_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, BITMAP_TABLE, "day")
+
+
+def order_table(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, ORDER_TABLE, "part")
+
+
+def merge_visitor_batch(behavior_batch: DataFrame, table: KeyedTable) -> list:
+    """OR the batch's visitor bitmaps into the hourly bitmaps; returns the days it touched."""
     chunks = hourly_bitmaps(behavior_batch).withColumn("day", utc_day("window_start"))
-    merge_into(spark, chunks, table, "day",
-               lambda rows: rows.groupBy("day", "window_start", "bucket").agg(F.bitmap_or_agg("bitmap").alias("bitmap")),
-               BITMAP_TABLE)
+    return table.merge(chunks, lambda rows: rows.groupBy("day", "window_start", "bucket").agg(F.bitmap_or_agg("bitmap").alias("bitmap")))
 
 
-def visitor_counts(spark: SparkSession, table: str, size: str = "1 hour") -> DataFrame:
-    """Current visitors per hour from the bitmap table: ``window_start, window_end, visitors``."""
-    bitmaps = spark.read.schema(BITMAP_TABLE).parquet(table)
+def visitor_counts(bitmaps: DataFrame, size: str = "1 hour") -> DataFrame:
+    """Visitors per hour of a bitmap table: ``window_start, window_end, visitors``."""
     counts = bitmaps.groupBy("window_start").agg(F.sum(F.bitmap_count("bitmap")).alias("visitors"))
     return counts.select("window_start", (F.col("window_start") + F.expr(
         f"INTERVAL {duration_us(size)} MICROSECONDS")).alias("window_end"), "visitors")
 
 
-def order_part(order_id: F.Column, parts: int = 64) -> F.Column:
-    """Partition of an order in the status table (hash bucket of the id)."""
-    return F.pmod(F.xxhash64(order_id), F.lit(parts)).cast("int")
+class RunningVisitors:
+    """Visitors per hour, right after every batch: a result table beside the bitmaps that it is counted from."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.bitmaps = bitmap_table(spark, f"{path}/bitmaps")
+        self.counts = visitor_table(spark, f"{path}/visitors")
+
+    def add(self, behavior_batch: DataFrame) -> None:
+        """Count the batch in. A batch that is added again changes nothing."""
+        days = merge_visitor_batch(behavior_batch, self.bitmaps)
+        keep_visitors(visitor_counts(self.bitmaps.read(days)), self.counts)
+
+    def read(self) -> DataFrame:
+        return self.counts.read().select("window_start", "window_end", "visitors")
+
+
+def order_part(order_id: Column) -> Column:
+    """Partition of an order in the order table."""
+    return F.floor(order_id / F.lit(ORDERS_PER_PART)).cast("int")
 
 
-def merge_order_batch(spark: SparkSession, events_batch: DataFrame, table: str, parts: int = 64) -> None:
-    """Lower each touched order's earliest create and pay in the order table at ``table``."""
-    firsts = earliest_create_and_pay(events_batch).withColumn("part", order_part(F.col("order_id"), parts))
-    merge_into(spark, firsts, table, "part",
-               lambda rows: rows.groupBy("part", "order_id").agg(F.min("create_ts").alias("create_ts"),
-                                                                 F.min("pay_ts").alias("pay_ts")),
-               ORDER_TABLE)
+def merge_firsts(firsts: DataFrame, table: KeyedTable) -> list:
+    """Lower the earliest create and pay of the orders in ``firsts (order_id, create_ts, pay_ts)``; returns the touched partitions."""
+    return table.merge(firsts.withColumn("part", order_part(F.col("order_id"))),
+                       lambda rows: rows.groupBy("part", "order_id").agg(F.min("create_ts").alias("create_ts"), F.min("pay_ts").alias("pay_ts")))
 
 
-def order_statuses(spark: SparkSession, table: str) -> DataFrame:
+def order_statuses(table: KeyedTable) -> DataFrame:
     """Current settled status per order from the order table."""
-    return settle(spark.read.schema(ORDER_TABLE).parquet(table).select("order_id", "create_ts", "pay_ts"))
+    return settle(table.read().select("order_id", "create_ts", "pay_ts"))
 
 
 def daily_batches(df: DataFrame) -> list[DataFrame]:
@@ -89,20 +111,20 @@ def daily_batches(df: DataFrame) -> list[DataFrame]:
 
 def visitor_count_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Bitmap visitors per hour merged day by day into one table (the first day merged twice)."""
-    table = f"{run_dir(spark, 'visitor_count_upsert')}/bitmaps"
+    table = bitmap_table(spark, run_dir(spark, "visitor_count_upsert"))
     batches = daily_batches(read_table(spark, folder, "user_behavior"))
     for batch in batches + batches[:1]:
-        merge_visitor_batch(spark, batch, table)
-    return visitor_counts(spark, table)
+        merge_visitor_batch(batch, table)
+    return visitor_counts(table.read())
 
 
 def order_status_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Order status merged day by day into one table keyed by order id (the first day merged twice)."""
-    table = f"{run_dir(spark, 'order_status_upsert')}/orders"
+    table = order_table(spark, run_dir(spark, "order_status_upsert"))
     batches = daily_batches(read_table(spark, folder, "order_events"))
     for batch in batches + batches[:1]:
-        merge_order_batch(spark, batch, table)
-    return order_statuses(spark, table)
+        merge_firsts(earliest_create_and_pay(batch), table)
+    return order_statuses(table)
 
 
 #: The merged visitor table equals the bitmap visitor count of all rows.

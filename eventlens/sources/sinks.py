@@ -1,24 +1,10 @@
-"""Writing results: partitioned Parquet folders and keyed tables merged batch by batch.
-
-Without a transactional table format on the classpath, a keyed table is a
-Parquet folder partitioned by a coarse column (a day, a hash bucket).  Merging
-a batch rewrites only the partitions the batch touches: their current rows are
-read, combined with the batch, checkpointed to cut the lineage back to the
-folder, and written with dynamic partition overwrite.  Spark's commit protocol
-swaps a partition in only when the job commits, so a lost executor or a rerun
-leaves either the old or the new partition, never half of one.
-"""
+"""Writing results to partitioned Parquet folders and reading them back."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from eventlens.sources.tables import is_directory
-
 
 def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> None:
     """Write ``df`` to ``path``, replacing only the partitions present in ``df``."""
@@ -32,27 +18,3 @@ def read_folder(spark: SparkSession, path: str, schema: T.StructType | None = No
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(path)
-
-
-def merge_into(spark: SparkSession, batch: DataFrame, path: str, partition_col: str,
-               combine: Callable[[DataFrame], DataFrame], schema: T.StructType) -> None:
-    """Merge ``batch`` into the keyed table at ``path``.
-
-    ``batch`` and the table share ``schema``, which includes ``partition_col``.
-    ``combine`` receives the union of the touched partitions' current rows and
-    the batch and must return one row per key, in ``schema``; it has to be
-    idempotent (merging the same batch twice gives the same rows), which the
-    callers get from min/max/bit-or style combinations.
-    """
-    batch = batch.select(*schema.fieldNames())
-    # The touched partition values are few (days or hash buckets), so they can
-    # be listed on the driver and used as a static partition filter.
-    touched = [row[0] for row in batch.select(partition_col).distinct().collect()]
-    if not touched:
-        return
-    rows = batch
-    if is_directory(spark, path):
-        current = spark.read.schema(schema).parquet(path).filter(F.col(partition_col).isin(touched))
-        rows = current.unionByName(batch)
-    merged = combine(rows).select(*schema.fieldNames()).checkpoint(eager=True)
-    overwrite_partitions(merged, path, [partition_col])

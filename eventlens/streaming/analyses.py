@@ -22,8 +22,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from eventlens.functions.time import DAY_US, duration_us, epoch_floor, from_us, to_us
 from eventlens.functions.visitors import visitor_offset
 from eventlens.operators.topn import top_n
-from eventlens.plans.upserts import ORDER_TABLE, order_part, order_statuses
-from eventlens.sources.sinks import merge_into
+from eventlens.plans.upserts import RunningVisitors, merge_firsts, order_statuses, order_table
 from eventlens.sources.access_log import judge_access_lines, REQUEST_COLUMNS
 from eventlens.sources.schemas import TABLES
 from eventlens.sources.tables import read_table
@@ -257,6 +256,17 @@ def stream_unique_visitors(spark: SparkSession, folder: str, **replay_options) -
                    ["window_start", "window_end", "visitors"], replay_options)
 
 
+def stream_visitors_running(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
+    """Bitmap visitors per hour in a result table that is right after every micro-batch, while the hour is still open.
+
+    Rows count however late they come, as the table keeps each hour's bitmap.
+    """
+    replay = Replay(spark, "stream_visitors_running", **replay_options)
+    table = RunningVisitors(spark, replay.path("table"))
+    replay.to_batches(replay.source(folder, "user_behavior", end_of_input=False), "visitors", lambda batch, _: table.add(batch))
+    return table.read()
+
+
 def stream_new_visitors(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Feed of new visitors: a row when a user first sets a bitmap offset within an hour."""
     return _single(spark, folder, "stream_new_visitors", "user_behavior", new_visitors_stream,
@@ -317,17 +327,10 @@ def stream_order_deadlines(spark: SparkSession, folder: str, **replay_options) -
 def stream_order_status(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Per-order payment status kept in a table keyed by order id, updated as events arrive."""
     replay = Replay(spark, "stream_order_status", **replay_options)
-    table = replay.path("orders")
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.withColumn("part", order_part(F.col("order_id")))
-        merge_into(spark, rows, table, "part",
-                   lambda r: r.groupBy("part", "order_id").agg(F.min("create_ts").alias("create_ts"),
-                                                               F.min("pay_ts").alias("pay_ts")), ORDER_TABLE)
-
+    table = order_table(spark, replay.path("orders"))
     updates = order_status_stream(replay.source(folder, "order_events"))
-    replay.to_batches(updates, "orders", merge, mode="update")
-    return order_statuses(spark, table)
+    replay.to_batches(updates, "orders", lambda batch, _: merge_firsts(batch, table), mode="update")
+    return order_statuses(table)
 
 
 def stream_payment_receipt_join(spark: SparkSession, folder: str, **replay_options) -> DataFrame:

@@ -12,7 +12,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from eventlens.functions.visitors import visitor_offset, visitor_offset_by_fold
+from eventlens.functions.visitors import BITMAP_BITS, visitor_offset
 from eventlens.functions.time import to_us
 from eventlens.plans import marketing, orders, payments, storefront, weblogs
 from eventlens.sources.tables import read_table
@@ -156,14 +156,14 @@ def test_stream_late_data_accounts_for_every_row(spark, small):
 
 
 def test_visitor_offset_closed_form_equals_fold(spark):
-    ids = [0, 1, 9, 10, 42, 999_999_999, 2**31, 2**62, -1, -5, -(2**62), None]
+    ids = [0, 1, 9, 10, 42, 999_999_999, 2**31, 2**62, 2**63 - 1, -1, -5, -10, -(2**62), -(2**63), None]
     df = spark.createDataFrame([(i,) for i in ids], "user_id long")
-    got = rows(df.select(visitor_offset("user_id").alias("a"), visitor_offset_by_fold("user_id").alias("b")))
+    got = rows(df.select(visitor_offset("user_id").alias("a")))
     for r, uid in zip(got, ids):
         if uid is None:
             assert r["a"] is None
             continue
         h = 0
         for ch in str(uid):
-            h = (h * 10 + ord(ch)) % (1 << 29)
-        assert r["a"] == r["b"] == h, uid
+            h = (h * 10 + ord(ch)) % (1 << BITMAP_BITS)
+        assert r["a"] == h, uid

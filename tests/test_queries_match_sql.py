@@ -76,6 +76,7 @@ BATCH = [
 STREAMS = [
     (streams.stream_page_views, storefront.PAGE_VIEWS_HOURLY_SQL),
     (streams.stream_unique_visitors, storefront.UNIQUE_VISITORS_HOURLY_SQL),
+    (streams.stream_visitors_running, storefront.UNIQUE_VISITORS_BITMAP_SQL),
     (streams.stream_channel_counts, marketing.CHANNEL_BEHAVIOR_COUNTS_SQL),
     (streams.stream_ad_clicks_by_province, ads.AD_CLICKS_BY_PROVINCE_SQL),
     (streams.stream_hot_items, storefront.HOT_ITEMS_TOPN_SQL),
@@ -97,22 +98,22 @@ def _ids(cases):
 
 @pytest.mark.parametrize("query,sql", BATCH, ids=_ids(BATCH))
 def test_batch_query_small(spark, small, query, sql):
-    assert_same_rows(query(spark, small), sql, small) >= 0
+    assert_same_rows(query(spark, small), sql, small)
 
 
 @pytest.mark.parametrize("query,sql", BATCH, ids=_ids(BATCH))
 def test_batch_query_odd(spark, odd, query, sql):
-    assert_same_rows(query(spark, odd), sql, odd) >= 0
+    assert_same_rows(query(spark, odd), sql, odd)
 
 
 @pytest.mark.parametrize("query,sql", STREAMS, ids=_ids(STREAMS))
 def test_stream_replay_small(spark, small, query, sql):
-    assert_same_rows(query(spark, small), sql, small) >= 0
+    assert_same_rows(query(spark, small), sql, small)
 
 
 @pytest.mark.parametrize("query,sql", STREAMS, ids=_ids(STREAMS))
 def test_stream_replay_odd(spark, odd, query, sql):
-    assert_same_rows(query(spark, odd), sql, odd) >= 0
+    assert_same_rows(query(spark, odd), sql, odd)
 
 
 def test_results_are_not_empty(spark, small):
