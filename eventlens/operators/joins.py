@@ -1,4 +1,4 @@
-"""Two-sided joins on a key: the interval join and match-once reconciliation."""
+"""Two-sided joins on a key: the interval join, the backward as-of join and match-once reconciliation."""
 
 from __future__ import annotations
 
@@ -98,3 +98,31 @@ def match_once(events: DataFrame, key: str, ts: str, side: str, side_rank: Colum
     parity = F.when(F.col("_last_reset").isNotNull(), F.col("_i") - F.col("_last_reset")).otherwise(
         F.col("_first_parity") + F.col("_i") - 1)
     return tagged.filter(F.pmod(parity, F.lit(2)) == 1).select(key, F.col("_ts").alias("matched_ts"))
+
+
+def latest_before(rows: DataFrame, earlier: DataFrame, key: str, ts: str, value: str, within: str, bucket: str) -> DataFrame:
+    """Backward as-of join: ``rows`` plus ``value`` of the latest ``earlier`` row of the same key.
+
+    That row is at or before the row's ``ts`` and at most ``within`` older; of several at
+    the same time the smallest ``value`` counts, and without one it is null. Every
+    row comes back once. Both sides are sorted per key and time bucket, so that a
+    key with many rows is spread over its buckets; each bucket also gets the last
+    ``earlier`` row before it, as long as that can still count.
+    """
+    step, reach = duration_us(bucket), duration_us(within)
+    at, place = to_us(ts).alias("_us"), _bucket_of(F.col("_us"), step).alias("_bucket")
+    points = earlier.select(key, at, value).groupBy(key, "_us").agg(F.min(value).alias(value)).select("*", place)
+    lasts = points.groupBy(key, "_bucket").agg(F.max(F.struct("_us", value)).alias("_last"))
+    # A bucket's last row serves the next ones up to the bucket of the row that follows it.
+    following = F.lead("_bucket").over(Window.partitionBy(key).orderBy("_bucket"))
+    still = F.col("_bucket") + F.lit(-(-reach // step))
+    carried = (lasts.withColumn("_until", F.least(F.coalesce(following, still), still))
+               .select(key, "_last", F.explode(F.sequence(F.col("_bucket") + 1, "_until")).alias("_bucket"))
+               .select(key, "_last._us", f"_last.{value}", "_bucket"))
+    point = F.struct("_us", F.col(value).alias("value")).alias("_point")
+    asked = rows.select(F.struct("*").alias("_row"), key, at).select("*", place)
+    both = (points.unionByName(carried).select(key, "_us", "_bucket", point)
+            .unionByName(asked, allowMissingColumns=True))
+    order = Window.partitionBy(key, "_bucket").orderBy("_us", F.col("_row").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+    found = both.withColumn("_point", F.last("_point", ignorenulls=True).over(order)).where("_row IS NOT NULL")
+    return found.select("_row.*", F.when(F.col("_us") - F.col("_point._us") <= reach, F.col("_point.value")).alias(value))

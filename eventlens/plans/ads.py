@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_day
 from eventlens.operators.caps import tag_by_threshold, threshold_alerts
+from eventlens.operators.joins import latest_before
 from eventlens.operators.windows import sliding_counts
 from eventlens.session import run_dir
 from eventlens.sources.sinks import overwrite_partitions, read_folder
@@ -67,6 +68,21 @@ def route_clicks(clicks: DataFrame, path: str, threshold: int = 100) -> None:
     overwrite_partitions(capped_clicks(clicks, threshold).drop("day"), path, ["status"])
 
 
+def attribution(clicks: DataFrame, behavior: DataFrame, within: str = "24 hours") -> DataFrame:
+    """What each ad sells: ``ad_id, clicks, purchases, buyers, conversion``.
+
+    A purchase is credited to its user's last click, at most ``within`` before it; of several
+    clicks at that time, to the smallest ``ad_id``. Purchases without such a click count nowhere.
+    """
+    purchases = behavior.filter(F.col("behavior") == "buy").select("user_id", "ts")
+    credited = latest_before(purchases, clicks, "user_id", "ts", "ad_id", within, bucket="6 hours").filter("ad_id IS NOT NULL")
+    sold = credited.groupBy("ad_id").agg(F.count(F.lit(1)).alias("purchases"), F.count_distinct("user_id").alias("buyers"))
+    shown = clicks.groupBy("ad_id").agg(F.count(F.lit(1)).alias("clicks"))
+    purchases, buyers = F.coalesce("purchases", F.lit(0)), F.coalesce("buyers", F.lit(0))
+    return shown.join(sold, "ad_id", "left").select("ad_id", "clicks", purchases.alias("purchases"), buyers.alias("buyers"),
+                                                    (purchases / F.col("clicks")).alias("conversion"))
+
+
 def ad_clicks_by_province(spark: SparkSession, folder: str) -> DataFrame:
     """Clicks per province and ad per 1 hour window sliding by 5 seconds."""
     return clicks_by_province(read_table(spark, folder, "ad_clicks"))
@@ -110,6 +126,11 @@ def route_by_status(spark: SparkSession, folder: str) -> DataFrame:
 
 
 _AC = "(SELECT user_id, ad_id, province, city, epoch_us(ts) AS us FROM ad_clicks)"
+def ad_purchase_attribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchases credited to the buyer's last ad click of the preceding 24 hours."""
+    return attribution(read_table(spark, folder, "ad_clicks"), read_table(spark, folder, "user_behavior"))
+
+
 _NUMBERED = f"""(SELECT *, CAST(make_timestamp(us) AS DATE) AS day,
        row_number() OVER (PARTITION BY province, ad_id, CAST(make_timestamp(us) AS DATE) ORDER BY us) AS n
 FROM {_AC})"""
@@ -158,3 +179,15 @@ ROUTE_BY_STATUS_SQL = f"""
 SELECT CASE WHEN n < 100 THEN 'pass' WHEN n = 100 THEN 'alert' ELSE 'drop' END AS status, count(*) AS clicks
 FROM {_NUMBERED} GROUP BY ALL
 """
+
+AD_PURCHASE_ATTRIBUTION_SQL = """
+WITH c AS (SELECT user_id, ts, min(ad_id) AS ad_id FROM ad_clicks GROUP BY user_id, ts),
+     b AS (SELECT user_id, ts FROM user_behavior WHERE behavior = 'buy'),
+     p AS (SELECT b.user_id, c.ad_id FROM b ASOF JOIN c ON b.user_id = c.user_id AND b.ts >= c.ts
+           WHERE epoch_us(b.ts) - epoch_us(c.ts) <= 86400000000),
+     n AS (SELECT ad_id, count(*) AS clicks FROM ad_clicks GROUP BY ad_id),
+     s AS (SELECT ad_id, count(*) AS purchases, count(DISTINCT user_id) AS buyers FROM p GROUP BY ad_id)
+SELECT ad_id, clicks, coalesce(purchases, 0) AS purchases, coalesce(buyers, 0) AS buyers,
+       coalesce(purchases, 0) / CAST(clicks AS DOUBLE) AS conversion
+FROM n LEFT JOIN s USING (ad_id)
+"""

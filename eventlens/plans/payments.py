@@ -139,6 +139,26 @@ def _tables(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
     return read_table(spark, folder, "order_events"), read_table(spark, folder, "receipts")
 
 
+def settlement_ledger(events: DataFrame, receipts: DataFrame) -> DataFrame:
+    """One row per order: ``order_id, create_ts, pay_ts, receipt_ts, pay_channel, cancel_ts, refund_ts``.
+
+    Each time is the earliest of its kind. A receipt belongs to every order that paid with its
+    transaction id, so receipts are first cut to the earliest one per transaction, and orders are
+    kept one row per transaction until the join is done. Of several receipts at that time, the
+    first channel in order counts, null last.
+    """
+    kinds = {"create_ts": "create", "pay_ts": "pay", "cancel_ts": "cancel", "refund_ts": "refund"}
+    paid_with = F.when((F.col("event_type") == "pay") & (F.col("tx_id") != ""), F.col("tx_id"))
+    orders = events.groupBy("order_id", paid_with.alias("tx_id")).agg(
+        *[F.min(F.when(F.col("event_type") == kind, F.col("ts"))).alias(name) for name, kind in kinds.items()])
+    settled = receipts.groupBy("tx_id").agg(F.min(F.struct("ts", F.col("pay_channel").isNull(), "pay_channel")).alias("receipt"))
+    # Rows without a transaction match nothing; a second key keeps them from meeting in one task.
+    apart = F.when(F.col("tx_id").isNull(), F.col("order_id")).otherwise(F.lit(-1))
+    joined = orders.withColumn("apart", apart).join(settled.withColumn("apart", F.lit(-1).cast("bigint")), ["tx_id", "apart"], "left")
+    ledger = joined.groupBy("order_id").agg(*[F.min(name).alias(name) for name in kinds], F.min("receipt").alias("receipt"))
+    return ledger.select("order_id", "create_ts", "pay_ts", F.col("receipt.ts").alias("receipt_ts"), "receipt.pay_channel", "cancel_ts", "refund_ts")
+
+
 def payment_receipt_interval_join(spark: SparkSession, folder: str) -> DataFrame:
     """Order events and receipts of the same transaction within plus or minus 5 minutes."""
     return receipts_within(*_tables(spark, folder))
@@ -172,6 +192,11 @@ def payment_channel_daily(spark: SparkSession, folder: str) -> DataFrame:
 _O = "(SELECT order_id, event_type, tx_id, epoch_us(ts) AS us FROM order_events WHERE tx_id IS NOT NULL AND tx_id <> '')"
 _R = "(SELECT tx_id, pay_channel, epoch_us(ts) AS us FROM receipts WHERE tx_id IS NOT NULL)"
 
+def order_settlement_ledger(spark: SparkSession, folder: str) -> DataFrame:
+    """Every order from creation to money received, with its cancellation and refund."""
+    return settlement_ledger(read_table(spark, folder, "order_events"), read_table(spark, folder, "receipts"))
+
+
 PAYMENT_RECEIPT_INTERVAL_JOIN_SQL = f"""
 SELECT o.tx_id, o.order_id, o.event_type, make_timestamp(o.us) AS order_ts, r.pay_channel, make_timestamp(r.us) AS receipt_ts
 FROM {_O} o JOIN {_R} r ON o.tx_id = r.tx_id AND r.us BETWEEN o.us - 300000000 AND o.us + 300000000
@@ -203,3 +228,13 @@ SELECT CAST(make_timestamp(epoch_us(ts)) AS DATE) AS day, pay_channel, count(*)
        count(DISTINCT tx_id) AS transactions
 FROM receipts GROUP BY ALL
 """
+
+ORDER_SETTLEMENT_LEDGER_SQL = """
+WITH o AS (SELECT order_id, min(ts) FILTER (WHERE event_type = 'create') AS create_ts, min(ts) FILTER (WHERE event_type = 'pay') AS pay_ts,
+                  min(ts) FILTER (WHERE event_type = 'cancel') AS cancel_ts, min(ts) FILTER (WHERE event_type = 'refund') AS refund_ts
+           FROM order_events GROUP BY order_id),
+     t AS (SELECT DISTINCT order_id, tx_id FROM order_events WHERE event_type = 'pay' AND tx_id <> ''),
+     r AS (SELECT order_id, ts AS receipt_ts, pay_channel FROM t JOIN receipts USING (tx_id)
+           QUALIFY row_number() OVER (PARTITION BY order_id ORDER BY ts, pay_channel NULLS LAST) = 1)
+SELECT order_id, create_ts, pay_ts, receipt_ts, pay_channel, cancel_ts, refund_ts FROM o LEFT JOIN r USING (order_id)
+"""

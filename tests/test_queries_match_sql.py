@@ -12,7 +12,7 @@ import os
 
 import pytest
 
-from eventlens.plans import ads, landing, logins, marketing, orders, payments, reports, storefront, upserts, weblogs
+from eventlens.plans import ads, landing, logins, marketing, orders, payments, reports, shoppers, storefront, upserts, weblogs
 from eventlens.streaming import analyses as streams
 
 from tests.oracle import assert_same_rows
@@ -67,6 +67,10 @@ BATCH = [
     (landing.ingest_receipts, landing.INGEST_RECEIPTS_SQL),
     (landing.landing_quarantine, landing.LANDING_QUARANTINE_SQL),
     (landing.landing_quality_report, landing.LANDING_QUALITY_REPORT_SQL),
+    (shoppers.shopper_sessions, shoppers.SHOPPER_SESSIONS_SQL),
+    (shoppers.visitor_retention_daily, shoppers.VISITOR_RETENTION_DAILY_SQL),
+    (ads.ad_purchase_attribution, ads.AD_PURCHASE_ATTRIBUTION_SQL),
+    (payments.order_settlement_ledger, payments.ORDER_SETTLEMENT_LEDGER_SQL),
     (reports.topn_report, reports.TOPN_REPORT_SQL),
     (reports.sink_roundtrip, reports.SINK_ROUNDTRIP_SQL),
     (upserts.visitor_count_upsert, upserts.VISITOR_COUNT_UPSERT_SQL),
