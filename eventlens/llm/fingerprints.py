@@ -22,6 +22,10 @@ _FOUR_COUNTERS = 0x0001000100010001
 _TWO_COUNTERS = 0x0000FFFF0000FFFF
 #: Documents that find their neighbour by id in one task.
 NEIGHBOURS_PER_TASK = 5_000
+#: Quantiles of the ids between which ranges have equal width.
+_SEGMENTS = 64
+#: Fingerprints that differ in so few bits count as near. Four blocks of 32 bits find them, which are rarely equal by chance.
+NEAR_BITS = 3
 
 
 def fingerprints(texts: DataFrame, keys: list[str], text_column: str = "text") -> DataFrame:
@@ -92,24 +96,45 @@ def within_radius(prints: DataFrame, queries: DataFrame, radius: int = 7) -> Dat
             .select("query", "fingerprint", "distance").distinct())
 
 
-def with_next(docs: DataFrame, id_column: str, columns: list[str], output: str = "next") -> DataFrame:
-    """``docs`` with a struct of ``columns`` of the row with the next smaller id; the largest follows the smallest.
+def _range_of(docs: DataFrame, id_column: str) -> Column:
+    """The number of an id's range, rising with the ids. About NEIGHBOURS_PER_TASK rows share a range.
+
+    Borders are quantiles of the ids; ranges between them are of equal width. Null ids have the range -1.
+    """
+    ids, value = docs.where(F.col(id_column).isNotNull()), F.col(id_column)
+    borders = sorted(set(ids.approxQuantile(id_column, [i / _SEGMENTS for i in range(_SEGMENTS + 1)], 0.25 / _SEGMENTS)))
+    parts = ids.count() // (_SEGMENTS * NEIGHBOURS_PER_TASK) + 1
+
+    def search(low: int, high: int) -> Column:
+        if high - low > 1:
+            middle = (low + high) // 2
+            return F.when(value < borders[middle], search(low, middle)).otherwise(search(middle, high))
+        within = F.floor((value - borders[low]) / F.lit((borders[high] - borders[low]) / parts))
+        return low * parts + F.greatest(F.least(within, F.lit(parts - 1)), F.lit(0))
+
+    return F.when(value.isNull(), -1).otherwise(search(0, len(borders) - 1) if len(borders) > 1 else 0).cast("long")
+
+
+def with_next(docs: DataFrame, id_column: str, columns: list[str], output: str = "next", row: str = "row") -> DataFrame:
+    """The id and ``columns`` of every row with a struct of those of the row with the next smaller id; the largest follows the smallest.
 
     Ids are cut into ranges, so that no task sorts them all. Only each range's last
-    row looks beyond it, to the first rows of the ranges. Rows with equal ids follow
+    row looks beyond it, to the first row of the next range. Rows with equal ids follow
     each other in descending order of ``columns``, and rows without an id come last.
-    A single row is followed by itself.
+    A single row is followed by itself. ``row`` is a struct that tells all rows apart, equal ones too.
     """
-    found = docs.agg(F.count("*"), F.min(id_column), F.max(id_column)).first()
-    ranges, low, high = found[0] // NEIGHBOURS_PER_TASK + 1, found[1] or 0, found[2] or 0
-    place = F.coalesce(F.floor((F.col(id_column) - low) / F.lit((high - low + 1) / ranges)), F.lit(-1)).cast("long")
-    rows = docs.select("*", place.alias("__range"), F.struct(F.col(id_column).alias("__id"), *columns).alias("__own"))
-    tops = (rows.groupBy("__range").agg(F.max("__own").alias("top"))
-            .select(F.col("__range"), F.coalesce(F.lead("top").over(Window.orderBy(F.desc("__range"))),
-                                                 F.first("top").over(Window.orderBy(F.desc("__range")))).alias("__beyond")))
-    within = F.lead("__own").over(Window.partitionBy("__range").orderBy(F.desc("__own")))
-    return (rows.withColumn("__within", within).join(tops, "__range")
-            .withColumn(output, F.coalesce("__within", "__beyond")).drop("__range", "__own", "__within", "__beyond"))
+    own = F.struct(F.col(id_column).alias("__id"), *columns)
+    rows = docs.select(_range_of(docs, id_column).alias("__range"), own.alias("__own"))
+    tops = rows.groupBy("__range").agg(F.max("__own").alias("__beyond"))
+    downwards = Window.orderBy(F.desc("__range"))  # one number per range
+    after = F.coalesce(F.lead("__range").over(downwards), F.first("__range").over(downwards))
+    beyond = (tops.select("__range").withColumn("__after", after)
+              .join(tops.withColumnRenamed("__range", "__after"), "__after").select("__range", "__beyond"))
+    in_range = Window.partitionBy("__range").orderBy(F.desc("__own"))
+    return (rows.withColumn("__number", F.row_number().over(in_range)).withColumn("__within", F.lead("__own").over(in_range))
+            .join(beyond, "__range")
+            .select(F.col("__own.__id").alias(id_column), *[F.col(f"__own.{c}").alias(c) for c in columns],
+                    F.coalesce("__within", "__beyond").alias(output), F.struct("__range", "__number").alias(row)))
 
 
 def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
@@ -117,24 +142,28 @@ def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
 
     The replacement is the beginning of the next text by descending id. Beside the
     two fingerprints stand their likeness, and the likeness to the next text's.
+    For every hundredth id, ``n_near`` counts the other rows whose fingerprints differ in at most NEAR_BITS bits.
     """
     docs = (spark.read.parquet(f"{folder}/documents.parquet")
             .select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn("key", F.xxhash64("text")))
     third = F.floor(F.length("text") / 3).cast("int")
     edited = F.concat(F.expr("left(text, length(text) - cast(floor(length(text) / 3) as int))"), F.left(F.col("next.text"), third))
+    about = ["doc_id", "row", "key", "next_id", "next_key", "n_chars", "edited_sha256"]
     both = (with_next(docs, "doc_id", ["key", "text"])
-            .select("doc_id", "key", F.col("next.__id").alias("next_id"), F.col("next.key").alias("next_key"),
+            .select("doc_id", "row", "key", F.col("next.__id").alias("next_id"), F.col("next.key").alias("next_key"),
                     F.length("text").cast("long").alias("n_chars"), "text", edited.alias("edited"))
             .withColumn("edited_sha256", F.sha2("edited", 256))
-            .select("doc_id", "key", "next_id", "next_key", "n_chars", "edited_sha256",
-                    F.posexplode(F.array("text", "edited")).alias("version", "text")))
-    about = ["doc_id", "key", "next_id", "next_key", "n_chars", "edited_sha256"]
+            .select(*about, F.posexplode(F.array("text", "edited")).alias("version", "text")))
     prints = (fingerprints(both, [*about, "version"]).groupBy(*about)
               .agg(F.max(F.expr("if(version = 0, fingerprint, null)")).alias("fingerprint"),
                    F.max(F.expr("if(version = 1, fingerprint, null)")).alias("edited_fingerprint")))
     prints = saved(prints, "fingerprints")
     following = prints.select(F.col("doc_id").alias("i"), F.col("key").alias("k"), F.col("fingerprint").alias("next_fingerprint")).distinct()
-    return (prints.join(following, F.col("next_id").eqNullSafe(F.col("i")) & (F.col("next_key") == F.col("k")))
+    asked = F.col("doc_id") % 100 == 0
+    copies = prints.groupBy("fingerprint").agg(F.count("*").alias("copies"))
+    near = (within_radius(prints, prints.where(asked), NEAR_BITS).join(copies, "fingerprint")
+            .groupBy(F.col("query").alias("fingerprint")).agg((F.sum("copies") - 1).alias("n_near")))
+    return (prints.join(following, F.col("next_id").eqNullSafe(F.col("i")) & (F.col("next_key") == F.col("k"))).join(near, "fingerprint", "left")
             .select("doc_id", "n_chars", "edited_sha256", "fingerprint", "edited_fingerprint",
                     likeness(F.col("fingerprint"), F.col("edited_fingerprint")).alias("near_edited"),
-                    likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next")))
+                    likeness(F.col("fingerprint"), F.col("next_fingerprint")).alias("near_next"), F.when(asked, F.col("n_near")).alias("n_near")))

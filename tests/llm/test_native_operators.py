@@ -78,7 +78,7 @@ def test_next_row_crosses_ranges(spark, monkeypatch):
 
 def test_licences_in_paragraphs(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text").where("NOT text ILIKE '%licen%' AND NOT text ILIKE '%rights%'")
-    model = licences.train_licence_model(licences.paragraphs(docs, ["doc_id"]))
+    model = licences.train_licence_model(docs)
     plain = " ".join(docs.orderBy("doc_id").limit(30).agg(F.array_join(F.collect_list("text"), " ")).first()[0].split()[:3000])
     told = {1: "Plain words.\nLicensed under the Apache License, Version 2.0.\nMore.", 2: "released under the MIT license", 3: None, 4: "", 5: "\n\n",
             6: "All rights reserved.\r\nLicensed under CC BY-NC 4.0.", 7: "He has the right to a license plate.",
@@ -123,3 +123,23 @@ def test_pipeline_stages_on_odd_and_empty_rows(spark, medium):
     for docs in (odd, odd.where("false")):
         for _, stage in corpus_pipeline.STAGES:
             assert stage(spark, docs, medium).count() <= docs.count()
+
+
+def test_repeated_rows_keep_their_fingerprints_and_near_rows_are_counted(spark, tmp_path):
+    words = [f"w{i}" for i in range(300)]
+    texts = [(i * 50, " ".join(words[:280 + i] if i % 3 else words[::-1][i:])) for i in range(12)]
+    texts += [(7, "same text of a row")] * 4 + [(10 ** 12, None), (None, "no id")]
+    spark.createDataFrame(texts, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    got = fingerprints.document_fingerprints(spark, str(tmp_path)).collect()
+    assert sorted(str(r["doc_id"]) for r in got) == sorted(str(i) for i, _ in texts)
+    ordered = sorted(((i, t or "") for i, t in texts if i is not None), reverse=True) + [(None, "no id")]
+    edited = []
+    for (_, text), (_, after) in zip(ordered, [*ordered[1:], ordered[0]], strict=True):
+        third = len(text) // 3
+        edited.append(hashlib.sha256((text[:len(text) - third] + after[:third]).encode()).hexdigest())
+    # Which of several equal ids comes first is not defined by the id alone, but their texts are equal here.
+    assert sorted(r["edited_sha256"] for r in got) == sorted(edited)
+    prints = [int(r["fingerprint"], 16) for r in got]
+    for r in got:
+        near = sum((int(r["fingerprint"], 16) ^ p).bit_count() <= fingerprints.NEAR_BITS for p in prints) - 1
+        assert r["n_near"] == (near if r["doc_id"] is not None and r["doc_id"] % 100 == 0 else None)
