@@ -10,6 +10,7 @@ nearest ones vote with weights by their cosine.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -112,19 +113,41 @@ def fit_quality(docs: DataFrame, labels: DataFrame, id_column: str = "doc_id", t
     counts = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
     picked = [labelled.where(F.col("label") == x).orderBy(F.xxhash64("id"), "id").limit(SAMPLE_PER_LABEL) for x in (0, 1)]
     texts = docs.where(F.col(text_column).isNotNull()).select(F.col(id_column).alias("id"), F.col(text_column).alias("text"))
-    sample = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "id").select("text", "label").toArrow().combine_chunks()
-    labels_found = np.array(sample.column("label").to_pylist(), dtype=np.int64)
-    if not len(labels_found):
-        return QualityModel(*(np.zeros((0, 0)) for _ in range(3)), labels_found, np.zeros(0))
-    chunks = sample.column("text").chunks
-    weights = np.concatenate([term_weights(c.slice(i, 200)) for c in chunks for i in range(0, len(c), 200)])
+    sample = texts.join(F.broadcast(picked[0].unionByName(picked[1])), "id")
+    terms = with_text_result(sample, "text", "terms", "weights array<float>", lambda: _listed_weights, keep=["id", "label"])
+    # One task fits the whole sample, whose size is bounded; the driver receives the finished model only.
+    fitted = terms.select("id", "label", "terms.weights").repartition(1).mapInArrow(_fitted, "labels binary, rarity binary, axes binary, vectors binary").first()
+    if fitted is None:
+        return QualityModel(*(np.zeros((0, 0)) for _ in range(3)), np.zeros(0, np.int64), np.zeros(0))
+    found = np.frombuffer(fitted["labels"], np.int64)
+    rarity, axes, vectors = (np.frombuffer(fitted[c], np.float32) for c in ("rarity", "axes", "vectors"))
+    size = np.bincount(found, minlength=2)
+    share = np.array([counts.get(x, 0) / max(size[x], 1) for x in (0, 1)])
+    return QualityModel(rarity, axes.reshape(len(rarity), -1), vectors.reshape(len(found), -1), found, share[found])
+
+
+def _listed_weights(texts: pa.Array) -> pa.StructArray:
+    blocks = [term_weights(texts.slice(i, 200)) for i in range(0, len(texts), 200)]
+    weights = np.concatenate([np.zeros((0, TRIGRAMS + FORMS), np.float32), *blocks])
+    ends = np.arange(len(weights) + 1, dtype=np.int32) * weights.shape[1]
+    return pa.StructArray.from_arrays([pa.ListArray.from_arrays(pa.array(ends), pa.array(weights.ravel()))], ["weights"])
+
+
+def _fitted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The arrays of the model, fitted on ``id, label, weights`` of all batches together; nothing without rows."""
+    batches = [batch for batch in batches if batch.num_rows]
+    if not batches:
+        return
+    order = np.argsort(np.concatenate([batch.column("id").to_numpy() for batch in batches]), kind="stable")
+    labels = np.concatenate([batch.column("label").to_numpy() for batch in batches])[order].astype(np.int64)
+    weights = np.concatenate([batch.column("weights").flatten().to_numpy() for batch in batches]).reshape(len(labels), -1)[order]
     rarity = np.log((1 + len(weights)) / (1 + np.count_nonzero(weights, axis=0))).astype(np.float32) + 1
     spread = (weights * rarity).astype(np.float64)
     values, axes = np.linalg.eigh(spread.T @ spread)  # the right singular vectors, without the large left ones
     axes = axes[:, np.argsort(-values)[:DIMENSIONS]].astype(np.float32)
-    size = np.bincount(labels_found, minlength=2)
-    share = np.array([counts.get(x, 0) / max(size[x], 1) for x in (0, 1)])
-    return QualityModel(rarity, axes, _unit(weights * rarity @ axes), labels_found, share[labels_found])
+    vectors = _unit(weights * rarity @ axes).astype(np.float32)
+    yield pa.RecordBatch.from_arrays([pa.array([x.tobytes()], pa.binary()) for x in (labels, rarity, axes, vectors)],
+                                     ["labels", "rarity", "axes", "vectors"])
 
 
 def with_quality(docs: DataFrame, model: QualityModel, text_column: str = "text", *, output: str = "quality",
