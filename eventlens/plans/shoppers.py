@@ -1,11 +1,14 @@
-"""Shoppers over time: their visits to the storefront, and how many of them come back."""
+"""Shoppers over time: their visits to the storefront, how many come back, and what they may want next."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from eventlens.functions.time import duration_us, epoch_floor, to_us, utc_day
+from eventlens.operators.topn import top_n
 from eventlens.sources.tables import read_table
 
 
@@ -51,6 +54,60 @@ def retention(behavior: DataFrame) -> DataFrame:
                        (F.col("visitors") / cohort).alias("retained"))
 
 
+def followers(behavior: DataFrame, keep: int = 20, bucket: str = "6 hours") -> DataFrame:
+    """Per item, the ``keep`` items that shoppers most often turn to next: ``item_id, follower, likely``.
+
+    ``likely`` is the share of the item's next actions, held down for items with few of them.
+    Actions count as neighbours within a time bucket, which spreads busy users over many tasks.
+    """
+    step = duration_us(bucket)
+    in_time = Window.partitionBy("user_id", epoch_floor(to_us("ts"), step)).orderBy("ts", "item_id")
+    turns = (behavior.select("item_id", F.lead("item_id").over(in_time).alias("follower")).filter("follower <> item_id")
+             .groupBy("item_id", "follower").agg(F.count(F.lit(1)).alias("turns")))
+    totals = turns.groupBy("item_id").agg(F.sum("turns").alias("total"))
+    best = top_n(turns, ["item_id"], [F.desc("turns"), F.asc("follower")], keep)
+    return best.join(totals, "item_id").select("item_id", "follower", (F.col("turns") / (F.col("total") + 10)).alias("likely"))
+
+
+def recommendations(behavior: DataFrame, n: int = 10, recent: int = 20) -> DataFrame:
+    """``n`` items for every user that they have no row with yet: ``user_id, rank, item_id, score``.
+
+    The score of an item is the share of users who know it, plus how likely it follows the
+    user's ``recent`` latest items. Candidates are those followers and the most widely known items.
+    A user who knows ``k`` items gets the first ``n + k`` of the latter, of which at
+    least ``n`` are new, so users and items are never compared all with all.
+    """
+    known = behavior.groupBy("user_id", "item_id").agg(F.max("ts").alias("last"))
+    users = known.groupBy("user_id").agg(F.count(F.lit(1)).alias("knows"))
+    reach = known.groupBy("item_id").agg(F.count(F.lit(1)).alias("users"))
+    most, everyone = users.agg(F.max("knows"), F.count(F.lit(1))).first()
+    ranked = _numbered(reach, (most or 0) + n)
+    widely = (users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("knows") + n)).alias("place"))
+              .join(ranked, "place").select("user_id", "item_id", "users", F.lit(0.0).alias("likely")))
+    latest = top_n(known, ["user_id"], [F.desc("last"), F.asc("item_id")], recent).select("user_id", "item_id")
+    following = followers(behavior).join(reach.withColumnRenamed("item_id", "follower"), "follower")
+    next_ones = latest.join(following, "item_id").select("user_id", F.col("follower").alias("item_id"), "users", "likely")
+    candidates = (widely.unionByName(next_ones).groupBy("user_id", "item_id")
+                  .agg(F.max("users").alias("users"), F.sum("likely").alias("likely"))
+                  .join(known, ["user_id", "item_id"], "left_anti"))
+    scored = candidates.select("user_id", "item_id", (F.col("users") / F.lit(max(everyone, 1)) + F.col("likely")).alias("score"))
+    return top_n(scored, ["user_id"], [F.desc("score"), F.asc("item_id")], n).select("user_id", F.col("rank").cast("int"), "item_id", "score")
+
+
+def _numbered(reach: DataFrame, most: int) -> DataFrame:
+    """The ``most`` items with the most users, numbered by ``place`` from 1. One task numbers them, with a row per item."""
+    first = reach.orderBy(F.desc("users"), "item_id").limit(most)
+    return first.withColumn("place", F.row_number().over(Window.orderBy(F.desc("users"), "item_id")))
+
+
+def before_last_day(behavior: DataFrame) -> DataFrame:
+    """The rows before the last UTC day of the table."""
+    last = behavior.agg(F.max(utc_day("ts"))).first()[0]
+    if last is None:
+        return behavior
+    return behavior.filter(F.col("ts") < F.lit(dt.datetime(last.year, last.month, last.day, tzinfo=dt.timezone.utc)))
+
+
 def shopper_sessions(spark: SparkSession, folder: str) -> DataFrame:
     """Storefront visits, split at pauses of more than 30 minutes."""
     return sessions(read_table(spark, folder, "user_behavior"))
@@ -61,6 +118,11 @@ def visitor_retention_daily(spark: SparkSession, folder: str) -> DataFrame:
     return retention(read_table(spark, folder, "user_behavior"))
 
 
+def item_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten new items for every shopper, learned from all days but the last, against which they can be measured."""
+    return recommendations(before_last_day(read_table(spark, folder, "user_behavior")))
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------------
 
 SHOPPER_SESSIONS_SQL = """

@@ -7,6 +7,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from eventlens.functions.time import utc_day
 from eventlens.operators.joins import latest_before
 from eventlens.plans import ads, payments, shoppers, storefront
 from eventlens.sources.schemas import TABLES
@@ -62,3 +63,38 @@ def test_latest_before_equals_looking_at_every_pair(spark):
     for bucket in ("1 hour", "7 hours", "2 days"):
         got = latest_before(rows, earlier, "user_id", "ts", "ad_id", "10 hours", bucket)
         assert sorted(map(str, map(tuple, got.select("user_id", "n", "ad_id").collect()))) == sorted(map(str, want))
+
+
+def test_recommendations_are_new_and_hit_about_as_often_as_popular_items(spark, medium):
+    rows = read_table(spark, medium, "user_behavior").select("user_id", "item_id", utc_day("ts").alias("day")).toPandas()
+    train, last = rows[rows.day < rows.day.max()], rows[rows.day == rows.day.max()]
+    known = train.groupby("user_id")["item_id"].agg(set)
+    got = shoppers.item_recommendations(spark, medium).toPandas().sort_values(["user_id", "rank"])
+    given = got.groupby("user_id")
+    assert set(given.groups) == set(known.index)
+    everything = train.item_id.nunique()
+    for user, items in given["item_id"]:
+        assert len(set(items)) == len(items) == min(10, everything - len(known[user]))
+        assert not known[user] & set(items)
+    assert given["rank"].agg(list).map(lambda ranks: ranks == list(range(1, len(ranks) + 1))).all()
+    assert given["score"].agg(lambda scores: scores.is_monotonic_decreasing).all()
+    reach = train.drop_duplicates(["user_id", "item_id"]).item_id.value_counts()
+    popular = sorted(reach.index, key=lambda item: (-reach[item], item))
+    wanted = last.groupby("user_id")["item_id"].agg(set)
+    hits = popular_hits = 0
+    for user in set(wanted.index) & set(known.index):
+        hits += len(wanted[user] & set(given["item_id"].get_group(user)))
+        new = (item for item in popular if item not in known[user])
+        popular_hits += len(wanted[user] & {item for item, _ in zip(new, range(10))})
+    assert popular_hits > 0
+    assert 2 * hits >= popular_hits
+
+
+def test_recommendations_of_few_items_and_days(spark):
+    day = dt.timedelta(days=1)
+    rows = [(1, 10, None, "pv", T0), (1, 11, None, "pv", T0), (2, 10, None, "pv", T0), (2, 12, None, None, T0 + day), (9, 99, None, "pv", T0 + 2 * day)]
+    table = spark.createDataFrame(rows, TABLES["user_behavior"])
+    got = shoppers.recommendations(shoppers.before_last_day(table)).select("user_id", "rank", "item_id").collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 12), (2, 1, 11)]
+    assert shoppers.recommendations(shoppers.before_last_day(table.where("user_id = 9"))).count() == 0
+    assert shoppers.recommendations(shoppers.before_last_day(table.limit(0))).count() == 0
