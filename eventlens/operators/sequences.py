@@ -35,15 +35,12 @@ def adjacent_pairs(df: DataFrame, key: str, ts: str, tie_order: list[Column], ma
         raise ValueError("bucket must be at least the largest gap")
     first_ok = F.lit(True) if is_first is None else is_first
     second_ok = F.lit(True) if is_second is None else is_second
-    rows = df.select(key, ts, *carry, *[c.alias(f"_tie{i}") for i, c in enumerate(tie_order)],
-                     first_ok.alias("_first_ok"), second_ok.alias("_second_ok"),
-                     to_us(ts).alias("_us"))
-    rows = rows.withColumn("_bucket", _bucket_of(F.col("_us"), bucket_us))
+    us = to_us(ts)
+    own = _bucket_of(us, bucket_us)
     # Rows within the gap of the next bucket's start may be the predecessor of that bucket's first row.
-    next_start = (F.col("_bucket") + 1) * bucket_us
-    context = (rows.filter(F.col("_us") >= next_start - gap_us)
-               .withColumn("_bucket", F.col("_bucket") + 1).withColumn("_context", F.lit(True)))
-    rows = rows.withColumn("_context", F.lit(False)).unionByName(context)
+    places = F.when(us >= (own + 1) * bucket_us - gap_us, F.array(own, own + 1)).otherwise(F.array(own))
+    rows = df.select(key, ts, *carry, *[c.alias(f"_tie{i}") for i, c in enumerate(tie_order)],
+                     first_ok.alias("_first_ok"), second_ok.alias("_second_ok"), us.alias("_us"), F.explode(places).alias("_bucket"))
 
     ties = [F.col(f"_tie{i}").asc_nulls_first() for i in range(len(tie_order))]
     w = Window.partitionBy(key, "_bucket").orderBy(F.col("_us"), *ties)
@@ -51,17 +48,18 @@ def adjacent_pairs(df: DataFrame, key: str, ts: str, tie_order: list[Column], ma
     rows = rows.withColumn("_prev", prev)
     gap = F.col("_us") - F.col("_prev._us")
     close = gap <= gap_us if inclusive else gap < gap_us
-    pairs = rows.filter(~F.col("_context") & F.col("_second_ok") & F.col("_prev._first_ok") & close)
+    in_own_bucket = F.col("_us") >= F.col("_bucket") * bucket_us
+    pairs = rows.filter(in_own_bucket & F.col("_second_ok") & F.col("_prev._first_ok") & close)
     return pairs.select(
         key, F.col(f"_prev.{ts}").alias("first_ts"), *[F.col(f"_prev.{c}").alias(f"first_{c}") for c in carry],
         F.col(ts).alias("second_ts"), *[F.col(c).alias(f"second_{c}") for c in carry])
 
 
-def followed_by(starts: DataFrame, ends: DataFrame, key: str, ts: str, within: str | int,
-                bucket: str | int = "1 day") -> DataFrame:
+def followed_by(df: DataFrame, is_start: Column, is_end: Column, key: str, ts: str, within: str | int,
+                bucket: str | int = "2 hours") -> DataFrame:
     """Each start row with the earliest end row of its key at or after it and less than ``within`` later.
 
-    ``starts`` and ``ends`` both have ``key`` and ``ts``.  Every start row
+    Rows that are neither are ignored; none is both.  Every start row
     gives one output row (repeated starts repeat, several starts may share an
     end): ``key, start_ts, end_ts`` with ``end_ts`` null when none qualifies.
     The nearest later end is found with a running ``last(..., ignorenulls)``
@@ -70,14 +68,11 @@ def followed_by(starts: DataFrame, ends: DataFrame, key: str, ts: str, within: s
     within_us, bucket_us = duration_us(within), duration_us(bucket)
     if within_us > bucket_us:
         raise ValueError("bucket must be at least the match limit")
-    s = starts.select(key, to_us(ts).alias("_us"), F.lit(0).alias("_is_end"))
-    e = ends.select(key, to_us(ts).alias("_us"), F.lit(1).alias("_is_end"))
-    s = s.withColumn("_bucket", _bucket_of(F.col("_us"), bucket_us))
-    e = e.withColumn("_bucket", _bucket_of(F.col("_us"), bucket_us))
+    us = to_us(ts)
+    own = _bucket_of(us, bucket_us)
     # Ends early in a bucket may complete starts late in the previous one.
-    e_prev = e.filter(F.col("_us") < F.col("_bucket") * bucket_us + within_us).withColumn(
-        "_bucket", F.col("_bucket") - 1)
-    rows = s.unionByName(e).unionByName(e_prev)
+    places = F.when(is_end & (us < own * bucket_us + within_us), F.array(own, own - 1)).otherwise(F.array(own))
+    rows = df.filter(is_start | is_end).select(key, us.alias("_us"), is_end.cast("int").alias("_is_end"), F.explode(places).alias("_bucket"))
     # Descending time, ends before starts at equal time: the rows before a start
     # are exactly the ends at or after it.
     w = (Window.partitionBy(key, "_bucket").orderBy(F.col("_us").desc(), F.col("_is_end").desc())

@@ -17,7 +17,7 @@ from eventlens.operators.caps import tag_by_threshold, threshold_alerts
 from eventlens.operators.joins import latest_before
 from eventlens.operators.windows import sliding_counts
 from eventlens.session import run_dir
-from eventlens.sources.sinks import overwrite_partitions, read_folder
+from eventlens.sources.sinks import routed
 from eventlens.sources.tables import read_table
 
 PAIR = ["province", "ad_id"]
@@ -50,24 +50,12 @@ def capped_clicks(clicks: DataFrame, threshold: int = 100) -> DataFrame:
     return tag_by_threshold(clicks, PAIR, "ts", threshold, per_day=True)
 
 
-def filtered_clicks_by_province(clicks: DataFrame, threshold: int = 100, size: str = "1 hour",
-                                slide: str = "5 seconds") -> DataFrame:
-    """:func:`clicks_by_province` over the clicks that pass the daily cap."""
-    passed = capped_clicks(clicks, threshold).filter(F.col("status") == "pass").drop("status", "day")
-    return clicks_by_province(passed, size, slide)
-
-
 def click_reach(clicks: DataFrame) -> DataFrame:
     """Clicks and distinct users per UTC day, province and ad: ``day, province, ad_id, clicks, users``."""
     return clicks.groupBy(utc_day("ts").alias("day"), *PAIR).agg(
         F.count(F.lit(1)).alias("clicks"), F.count_distinct("user_id").alias("users"))
 
 
-def route_clicks(clicks: DataFrame, path: str, threshold: int = 100) -> None:
-    """Write every click, all columns kept, under ``path/status=<pass|alert|drop>``."""
-    overwrite_partitions(capped_clicks(clicks, threshold).drop("day"), path, ["status"])
-
-
 def attribution(clicks: DataFrame, behavior: DataFrame, within: str = "24 hours") -> DataFrame:
     """What each ad sells: ``ad_id, clicks, purchases, buyers, conversion``.
 
@@ -109,8 +97,9 @@ def ad_user_blacklist_alerts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def ad_clicks_filtered(spark: SparkSession, folder: str) -> DataFrame:
-    """Sliding-window clicks per province and ad after the daily cap."""
-    return filtered_clicks_by_province(read_table(spark, folder, "ad_clicks"))
+    """Sliding-window clicks per province and ad after the daily cap; alert and dropped clicks are written to outputs of their own."""
+    tagged = routed(capped_clicks(read_table(spark, folder, "ad_clicks")), run_dir(spark, "ad_clicks_filtered"), "status")
+    return clicks_by_province(tagged.filter(F.col("status") == "pass"))
 
 
 def ad_click_unique_users_daily(spark: SparkSession, folder: str) -> DataFrame:
@@ -120,9 +109,8 @@ def ad_click_unique_users_daily(spark: SparkSession, folder: str) -> DataFrame:
 
 def route_by_status(spark: SparkSession, folder: str) -> DataFrame:
     """Route each click to the output of its cap status and count what each output received."""
-    path = f"{run_dir(spark, 'route_by_status')}/clicks"
-    route_clicks(read_table(spark, folder, "ad_clicks"), path)
-    return read_folder(spark, path).groupBy("status").agg(F.count(F.lit(1)).alias("clicks"))
+    clicks = capped_clicks(read_table(spark, folder, "ad_clicks"))
+    return routed(clicks, run_dir(spark, "route_by_status"), "status").groupBy("status").agg(F.count(F.lit(1)).alias("clicks"))
 
 
 _AC = "(SELECT user_id, ad_id, province, city, epoch_us(ts) AS us FROM ad_clicks)"

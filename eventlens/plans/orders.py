@@ -15,6 +15,8 @@ from pyspark.sql import functions as F
 from eventlens.functions.time import to_us, utc_day
 from eventlens.operators.quantiles import exact_quantiles
 from eventlens.operators.sequences import followed_by
+from eventlens.session import run_dir
+from eventlens.sources.sinks import routed
 from eventlens.sources.tables import read_table
 
 PAY_WITHIN = "15 minutes"
@@ -25,11 +27,6 @@ def seconds_between(start: Column, end: Column) -> Column:
     return F.unix_seconds(end) - F.unix_seconds(start)
 
 
-def creates_and_pays(events: DataFrame) -> tuple[DataFrame, DataFrame]:
-    kinds = events.select("order_id", "event_type", "ts")
-    return (kinds.filter(F.col("event_type") == "create"), kinds.filter(F.col("event_type") == "pay"))
-
-
 def payment_matches(events: DataFrame, within: str = PAY_WITHIN) -> DataFrame:
     """Every create row with the earliest pay of its order at or after it and less than ``within`` later.
 
@@ -37,8 +34,7 @@ def payment_matches(events: DataFrame, within: str = PAY_WITHIN) -> DataFrame:
     ``paid`` or, without such a pay, ``timed_out`` (pay and seconds null).
     Several creates may share a pay; lone pays give nothing.
     """
-    creates, pays = creates_and_pays(events)
-    matched = followed_by(creates, pays, "order_id", "ts", within)
+    matched = followed_by(events, F.col("event_type") == "create", F.col("event_type") == "pay", "order_id", "ts", within)
     return matched.select(
         "order_id", F.col("start_ts").alias("create_ts"), F.col("end_ts").alias("pay_ts"),
         seconds_between(F.col("start_ts"), F.col("end_ts")).alias("elapsed_seconds"),
@@ -148,13 +144,13 @@ def order_payment_timeouts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def order_pattern_timeouts(spark: SparkSession, folder: str) -> DataFrame:
-    """Every create, paid within 15 minutes or timed out."""
-    return payment_matches(read_table(spark, folder, "order_events"))
+    """Every create, paid within 15 minutes or timed out; the timed-out ones are written to an output of their own."""
+    return routed(payment_matches(read_table(spark, folder, "order_events")), run_dir(spark, "order_pattern_timeouts"), "status")
 
 
 def order_payment_status(spark: SparkSession, folder: str) -> DataFrame:
-    """Settled payment status of every order."""
-    return payment_status(read_table(spark, folder, "order_events"))
+    """Settled payment status of every order; each status, such as ``unpaid``, is written to an output of its own for alerts."""
+    return routed(payment_status(read_table(spark, folder, "order_events")), run_dir(spark, "order_payment_status"), "status")
 
 
 def order_deadline_alerts(spark: SparkSession, folder: str) -> DataFrame:

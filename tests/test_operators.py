@@ -160,10 +160,10 @@ def test_followed_by_brute_force(spark):
     starts += [("a", 3599 * SECOND), ("a", 3599 * SECOND)]
     ends += [("a", 3600 * SECOND), ("c", 5)]
     schema = "k string, ts timestamp"
-    sdf = spark.createDataFrame([(k, at(u)) for k, u in starts], schema)
-    edf = spark.createDataFrame([(k, at(u)) for k, u in ends], schema)
+    events = [(k, at(u), kind) for kind, made in (("start", starts), ("end", ends), ("other", ends)) for k, u in made]
+    df, kind = spark.createDataFrame(events, f"{schema}, kind string"), F.col("kind")
     got = Counter((r["k"], us_of(r["start_ts"]), r["end_ts"] and us_of(r["end_ts"]))
-                  for r in rows(followed_by(sdf, edf, "k", "ts", "15 minutes", bucket="1 hour")))
+                  for r in rows(followed_by(df, kind == "start", kind == "end", "k", "ts", "15 minutes", bucket="1 hour")))
     want = Counter()
     for k, u in starts:
         cands = [e for kk, e in ends if kk == k and u <= e < u + 15 * 60 * SECOND]
