@@ -2,6 +2,6 @@
 
 ``tables`` reads the typed input tables with their fixed schemas; ``landing``
 and ``access_log`` turn raw text lines into typed rows plus a quarantine of
-rejected lines; ``sinks`` writes partitioned Parquet outputs and keyed tables
-that are merged batch by batch.
+rejected lines; ``text_files`` reads folders of text files; ``sinks`` writes
+partitioned Parquet outputs, and ``keyed`` has tables that are merged batch by batch.
 """
