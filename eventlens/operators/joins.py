@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from eventlens.functions.time import duration_us, to_us, from_us
+from eventlens.functions.time import duration_us, to_us
 
 
 def _bucket_of(us: Column, bucket_us: int) -> Column:

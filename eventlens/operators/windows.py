@@ -30,11 +30,6 @@ def _cols(keys: list[str | Column]) -> list[Column]:
     return [F.col(k) if isinstance(k, str) else k for k in keys]
 
 
-def tumbling_start(ts: str | Column, size: str | int) -> Column:
-    """Start of the epoch-aligned tumbling window of length ``size`` holding ``ts``."""
-    return from_us(epoch_floor(to_us(ts), duration_us(size)))
-
-
 def tumbling_counts(df: DataFrame, keys: list[str], ts: str = "ts", size: str = "1 hour",
                     count_col: str = "count") -> DataFrame:
     """Rows per key and tumbling window: ``window_start, window_end, *keys, count_col``."""

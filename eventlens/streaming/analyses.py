@@ -12,20 +12,17 @@ replay: ``run_folder`` to stop and resume a job, ``files_per_batch`` to bound it
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventlens.functions.time import DAY_US, duration_us, epoch_floor, from_us, to_us
+from eventlens.functions.time import DAY_US, duration_us, from_us, to_us
 from eventlens.functions.visitors import visitor_offset
 from eventlens.operators.topn import top_n
 from eventlens.plans.upserts import RunningVisitors, merge_firsts, order_statuses, order_table
 from eventlens.sources.access_log import judge_access_lines, REQUEST_COLUMNS
 from eventlens.sources.schemas import TABLES
-from eventlens.sources.tables import read_table
 from eventlens.streaming import processors as P
 from eventlens.streaming.replay import END_OF_INPUT_US, Replay, batch_writer, read_batches
 
