@@ -84,12 +84,32 @@ def test_licences_in_paragraphs(spark, medium):
             6: "All rights reserved.\r\nLicensed under CC BY-NC 4.0.", 7: "He has the right to a license plate.",
             8: "/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License\n */",
             9: "One.\r\n \r\nReleased under the MIT License. Licensed under the Apache License, Version 2.0.",
-            10: f"{plain} Licensed under CC BY-SA 4.0. {plain}"}
-    found = licences.licence_notices(licences.paragraphs(spark.createDataFrame(list(told.items()), "id long, text string"), ["id"]), *model)
-    named = {(r["id"], r["paragraph"], r["licence"]) for r in found.collect() if r["licence"] != licences.UNKNOWN}
+            10: f"{plain} Licensed under CC BY-SA 4.0. {plain}", 11: "SPDX-License-Identifier: MIT", 12: "Dual licensed under MIT and Apache-2.0.",
+            13: "This is under the Eclipse Public License - v 2.0", 14: "Licensed under the Frobnicate License."}
+    found = licences.licence_notices(licences.paragraphs(spark.createDataFrame(list(told.items()), "id long, text string"), ["id"]), model)
+    named = {(r["id"], r["paragraph"], r["licence"]) for r in found.collect()}
     assert named == {(1, 0, "apache"), (2, 0, "mit"), (6, 0, "all rights reserved"), (6, 0, "cc-by-nc"),
-                     (8, 0, "gpl"), (9, 1, "mit"), (9, 1, "apache"), (10, 0, "cc-by-sa")}
-    assert licences.licence_notices(licences.paragraphs(docs, ["doc_id"]), *model).where("licence <> 'unknown'").count() == 0
+                     (8, 0, "gpl"), (9, 1, "mit"), (9, 1, "apache"), (10, 0, "cc-by-sa"), (11, 0, "mit"), (12, 0, "mit"), (12, 0, "apache"),
+                     (13, 0, "epl"), (14, 0, licences.UNKNOWN)}
+    assert licences.licence_notices(licences.paragraphs(docs, ["doc_id"]), model).count() <= 2
+
+    # Wordings that the model has not seen.
+    wordings = ["Published by the team under the {}, see the license file.", "You can share this under the terms of the {} as well."]
+    unseen = [(family, wording.format(name)) for family, names in licences.NAMES.items() for name in names for wording in wordings]
+    got = licences.licence_notices(licences.paragraphs(spark.createDataFrame(unseen, "family string, text string"), ["family", "text"]), model)
+    pairs = [(r["family"], r["licence"]) for r in got.collect() if r["licence"] != licences.UNKNOWN]
+    right = sum(told == named for told, named in pairs)
+    assert right >= 0.9 * len(unseen) and right >= 0.9 * len(pairs)
+
+
+def test_licences_of_repeated_rows_and_rows_without_an_id(spark, tmp_path):
+    notice = "Released under the MIT License."
+    rows = spark.createDataFrame([(1, notice), (1, notice), (None, notice), (None, "plain"), (2, None), (3, "")], "doc_id long, text string")
+    for name, docs in (("some", rows), ("none", rows.where("false"))):
+        docs.write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        got = licences.document_licences(spark, f"{tmp_path}/{name}").collect()
+        expected = [(1, ["mit"]), (1, ["mit"]), (None, ["mit"]), (None, []), (2, []), (3, [])] if name == "some" else []
+        assert sorted(map(str, ((r["doc_id"], r["licences"]) for r in got))) == sorted(map(str, expected))
 
 
 def test_pipeline_keeps_clean_documents_once(spark, medium):
