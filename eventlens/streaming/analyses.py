@@ -78,7 +78,7 @@ def sliding_counts_stream(rows: DataFrame, keys: list[str], size: str, slide: st
     ``native_windows_per_row`` it is used as it is.  Beyond that, a key's
     state is its count per slide-sized pane over the last ``size``, and
     window counts are computed from those panes when the windows close; this
-    costs a Python call per active key and micro-batch instead of state that
+    costs some work in Python per active key and micro-batch instead of state that
     grows with the overlap.  Output: ``*keys, window_end, count``.
     """
     marked = rows.withWatermark("ts", delay)
@@ -86,10 +86,10 @@ def sliding_counts_stream(rows: DataFrame, keys: list[str], size: str, slide: st
         counts = marked.groupBy(F.window("ts", size, slide), *keys).agg(F.count(F.lit(1)).alias("count"))
         return counts.select(*keys, F.col("window.end").alias("window_end"), "count")
     fields = [marked.schema[k] for k in keys]
-    counted = _with_us(marked, *keys).groupBy(*keys).applyInPandasWithState(
-        P.sliding_counts(duration_us(size), duration_us(slide), keys), P.sliding_output(fields), P.SLIDING_STATE,
-        "append", EVENT_TIME)
-    return counted.select(*keys, from_us(F.col("window_end_us")).alias("window_end"), "count")
+    counted = _per_key(_with_us(marked, *keys), keys, P.sliding_counts(duration_us(size), duration_us(slide), keys),
+                       P.sliding_output(fields))
+    ends = F.explode(F.sequence("first_end_us", "last_end_us", F.lit(duration_us(slide))))
+    return counted.select(*keys, ends.alias("_end"), "count").select(*keys, from_us(F.col("_end")).alias("window_end"), "count")
 
 
 def channel_counts_stream(events: DataFrame, delay: str = "1 millisecond") -> DataFrame:
@@ -125,18 +125,23 @@ def _with_us(df: DataFrame, *columns: str) -> DataFrame:
     return df.select(*columns, "ts", to_us("ts").alias("_us"))
 
 
+def _per_key(rows: DataFrame, keys: list[str], process, output: T.StructType, mode: str = "append") -> DataFrame:
+    """The output of the keyed state processor ``process``, which sees the columns of ``rows`` other than ``ts``."""
+    columns = [c for c in rows.columns if c not in (*keys, "ts")]
+    grouped = rows.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(P.KEY_GROUPS))).groupBy("_group")
+    return grouped.applyInPandasWithState(P.by_hash(process, keys, columns, output), output, P.GROUP_STATE, mode, EVENT_TIME)
+
+
 def login_failures_stream(logins: DataFrame, delay: str = "10 seconds", max_gap: str = "5 seconds") -> DataFrame:
     rows = _with_us(logins.withWatermark("ts", delay), "user_id", "event_type", "ip")
-    pairs = rows.groupBy("user_id").applyInPandasWithState(
-        P.adjacent_failures(duration_us(max_gap), False, True), P.PAIR_OUTPUT, P.PAIR_STATE, "append", EVENT_TIME)
+    pairs = _per_key(rows, ["user_id"], P.adjacent_failures(duration_us(max_gap), False, True), P.PAIR_OUTPUT)
     return _pairs_out(pairs)
 
 
 def login_fail_repeated_stream(logins: DataFrame, delay: str = "10 seconds", max_gap: str = "2 seconds") -> DataFrame:
     failures = logins.withWatermark("ts", delay).filter(F.col("event_type") == "fail")
     rows = _with_us(failures, "user_id", "event_type", "ip")
-    pairs = rows.groupBy("user_id").applyInPandasWithState(
-        P.adjacent_failures(duration_us(max_gap), True, False), P.PAIR_OUTPUT, P.PAIR_STATE, "append", EVENT_TIME)
+    pairs = _per_key(rows, ["user_id"], P.adjacent_failures(duration_us(max_gap), True, False), P.PAIR_OUTPUT)
     return _pairs_out(pairs)
 
 
@@ -151,8 +156,7 @@ def _create_or_pay(events: DataFrame, delay: str) -> DataFrame:
 
 
 def paid_in_time_stream(events: DataFrame, delay: str = "1 millisecond", within: str = "15 minutes") -> DataFrame:
-    matched = _create_or_pay(events, delay).groupBy("order_id").applyInPandasWithState(
-        P.paid_in_time(duration_us(within)), P.FOLLOW_OUTPUT, P.FOLLOW_STATE, "append", EVENT_TIME)
+    matched = _per_key(_create_or_pay(events, delay), ["order_id"], P.paid_in_time(duration_us(within)), P.FOLLOW_OUTPUT)
     paid = F.col("pay_us").isNotNull()
     return matched.select(
         "order_id", from_us(F.col("create_us")).alias("create_ts"), from_us(F.col("pay_us")).alias("pay_ts"),
@@ -162,17 +166,16 @@ def paid_in_time_stream(events: DataFrame, delay: str = "1 millisecond", within:
 
 def order_deadlines_stream(events: DataFrame, delay: str = "1 millisecond", pay_wait: str = "15 minutes",
                            create_wait: str = "5 minutes", retention: str = ORDER_RETENTION) -> DataFrame:
-    alerts = _create_or_pay(events, delay).groupBy("order_id").applyInPandasWithState(
-        P.payment_deadlines(duration_us(pay_wait), duration_us(create_wait), duration_us(retention)),
-        P.DEADLINE_OUTPUT, P.DEADLINE_STATE, "append", EVENT_TIME)
+    fire = P.payment_deadlines(duration_us(pay_wait), duration_us(create_wait), duration_us(retention))
+    alerts = _per_key(_create_or_pay(events, delay), ["order_id"], fire, P.DEADLINE_OUTPUT)
     return alerts.select("order_id", "status", from_us(F.col("event_us")).alias("event_ts"),
                          from_us(F.col("deadline_us")).alias("deadline_ts"))
 
 
 def order_status_stream(events: DataFrame, delay: str = "1 millisecond", retention: str = ORDER_RETENTION) -> DataFrame:
     """Updates of each order's earliest create and pay (update mode)."""
-    firsts = _create_or_pay(events, delay).groupBy("order_id").applyInPandasWithState(
-        P.earliest_events(duration_us(retention)), P.STATUS_OUTPUT, P.STATUS_STATE, "update", EVENT_TIME)
+    firsts = _per_key(_create_or_pay(events, delay), ["order_id"], P.earliest_events(duration_us(retention)),
+                      P.STATUS_OUTPUT, "update")
     return firsts.select("order_id", from_us(F.col("create_us")).alias("create_ts"),
                          from_us(F.col("pay_us")).alias("pay_ts"))
 
@@ -195,9 +198,7 @@ def reconcile_stream(events: DataFrame, receipts: DataFrame, delay: str = "1 mil
     o = events.filter(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select("tx_id", "ts", F.lit(0).alias("side"))
     r = receipts.filter(F.col("tx_id").isNotNull() & (F.col("tx_id") != "")).select("tx_id", "ts", F.lit(1).alias("side"))
     rows = _with_us(o.unionByName(r).withWatermark("ts", delay), "tx_id", "side")
-    matches = rows.groupBy("tx_id").applyInPandasWithState(
-        P.match_once(duration_us(retention) if retention else None), P.MATCH_OUTPUT, P.MATCH_STATE, "append",
-        EVENT_TIME)
+    matches = _per_key(rows, ["tx_id"], P.match_once(duration_us(retention) if retention else None), P.MATCH_OUTPUT)
     return matches.select("tx_id", from_us(F.col("matched_us")).alias("matched_ts"))
 
 
@@ -209,16 +210,16 @@ def _cap_keys(clicks: DataFrame, delay: str) -> DataFrame:
 
 
 def blacklist_stream(clicks: DataFrame, delay: str = "1 millisecond", threshold: int = 100) -> DataFrame:
-    alerts = _cap_keys(clicks, delay).groupBy("province", "ad_id", "day_index").applyInPandasWithState(
-        P.daily_cap(threshold, "alerts"), P.ALERT_OUTPUT, P.CAP_STATE, "append", EVENT_TIME)
+    alerts = _per_key(_cap_keys(clicks, delay), ["province", "ad_id", "day_index"], P.daily_cap(threshold, "alerts"),
+                       P.ALERT_OUTPUT)
     return alerts.select(F.date_from_unix_date(F.col("day_index").cast("int")).alias("day"), "province", "ad_id",
                          from_us(F.col("alert_us")).alias("alert_ts"))
 
 
 def capped_clicks_stream(clicks: DataFrame, delay: str = "1 millisecond", threshold: int = 100) -> DataFrame:
     """Every click tagged ``pass``, ``alert`` or ``drop``, released in event-time order per province, ad and day."""
-    tagged = _cap_keys(clicks, delay).groupBy("province", "ad_id", "day_index").applyInPandasWithState(
-        P.daily_cap(threshold, "clicks"), P.TAGGED_OUTPUT, P.CAP_STATE, "append", EVENT_TIME)
+    tagged = _per_key(_cap_keys(clicks, delay), ["province", "ad_id", "day_index"], P.daily_cap(threshold, "clicks"),
+                       P.TAGGED_OUTPUT)
     return tagged.select("user_id", "ad_id", "province", "city", from_us(F.col("_us")).alias("ts"), "status")
 
 

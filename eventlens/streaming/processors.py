@@ -8,6 +8,9 @@ as the batch analysis however the input is cut into micro-batches.  A timeout
 at the latest buffered time wakes an idle key when the watermark moves on, and
 state is removed once nothing can change the key's result any more.
 
+A call into Python costs milliseconds and a key's own work microseconds, so
+:func:`by_hash` hands many keys to one call and keeps their states in one row.
+
 Times cross into Python as ``bigint`` microseconds (``_us``) so that no
 session time zone is involved; rows at or after the end-of-input time are
 ignored.  Spark watermarks and timeouts are in milliseconds.
@@ -16,7 +19,8 @@ ignored.  Spark watermarks and timeouts are in milliseconds.
 from __future__ import annotations
 
 import bisect
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pandas as pd
@@ -25,7 +29,7 @@ from pyspark.sql.streaming.state import GroupState
 
 from eventlens.streaming.replay import END_OF_INPUT_US
 
-_L, _S, _B = T.LongType(), T.StringType(), T.BooleanType()
+_L, _S = T.LongType(), T.StringType()
 
 
 def _schema(*fields) -> T.StructType:
@@ -41,7 +45,7 @@ def _timeout_after_us(state: GroupState, us: int) -> None:
     state.setTimeoutTimestamp(max(int(us // 1000), int(state.getCurrentWatermarkMs()) + 1))
 
 
-def _fresh(batches: Iterator[pd.DataFrame], columns: list[str], watermark_us: int) -> list[tuple]:
+def _fresh(batches: Iterator[Mapping], columns: list[str], watermark_us: int) -> list[tuple]:
     """This call's rows as tuples of ``columns`` (``_us`` first), without late and end-of-input rows.
 
     Most keys bring a handful of rows per call, so plain lists cost far less
@@ -49,11 +53,16 @@ def _fresh(batches: Iterator[pd.DataFrame], columns: list[str], watermark_us: in
     """
     out: list[tuple] = []
     for batch in batches:
-        out.extend(zip(*[_list(batch[c].tolist()) for c in columns]))
+        out.extend(zip(*[_list(batch[c]) for c in columns]))
     return [r for r in out if watermark_us <= r[0] < END_OF_INPUT_US]
 
 
-def _list(values: list) -> list:
+def _columns(rows: list[tuple], schema: T.StructType) -> dict[str, tuple]:
+    """A processor's output: its rows by column."""
+    return dict(zip(schema.fieldNames(), zip(*rows)))
+
+
+def _list(values) -> list:
     return [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in values]
 
 
@@ -70,10 +79,75 @@ def _split(rows: list[tuple], watermark_us: int) -> tuple[list[tuple], list[tupl
     return rows[:i], rows[i:]
 
 
+# --- many keys to a call --------------------------------------------------------------------
+
+#: Groups that keys are dealt to by their hash. A checkpoint's state depends on it.
+KEY_GROUPS = 1024
+
+#: The pickled states and timeouts of a group's keys.
+GROUP_STATE = _schema(("keys", T.BinaryType()))
+
+
+class KeyState:
+    """One key's share of its group's state, with the part of ``GroupState`` that processors use."""
+
+    def __init__(self, watermark_ms: int, value: tuple | None = None):
+        self.watermark_ms, self.get, self.timeout_ms = watermark_ms, value, None
+
+    @property
+    def exists(self) -> bool:
+        return self.get is not None
+
+    def update(self, value: tuple) -> None:
+        self.get = value
+
+    def remove(self) -> None:
+        self.get = None
+
+    def getCurrentWatermarkMs(self) -> int:
+        return self.watermark_ms
+
+    def setTimeoutTimestamp(self, at: int) -> None:
+        self.timeout_ms = at
+
+
+def by_hash(process: Callable, keys: list[str], columns: list[str], output: T.StructType) -> Callable:
+    """``process`` for each key of a group that has new rows or whose timeout the watermark has passed."""
+    def process_group(_, batches, state: GroupState):
+        wm = int(state.getCurrentWatermarkMs())
+        saved = pickle.loads(state.get[0]) if state.exists else {}
+        arrived: dict[tuple, list[tuple]] = {}
+        for batch in batches:
+            rows = zip(*[_list(batch[c].tolist()) for c in columns])
+            for key, row in zip(zip(*[_list(batch[k].tolist()) for k in keys]), rows):
+                arrived.setdefault(key, []).append(row)
+        for key, (_value, timeout) in saved.items():
+            if timeout is not None and timeout < wm:
+                arrived.setdefault(key, [])
+        out: dict[str, list] = {name: [] for name in output.fieldNames()}
+        for key, rows in arrived.items():
+            own = KeyState(wm, saved.pop(key, (None, None))[0])
+            for part in process(key, iter([dict(zip(columns, zip(*rows)))] if rows else []), own):
+                for name, values in part.items():
+                    out[name].extend(values)
+            if own.exists:
+                saved[key] = own.get, own.timeout_ms
+        if saved:
+            state.update((pickle.dumps(saved, protocol=5),))
+            timeouts = [timeout for _value, timeout in saved.values() if timeout is not None]
+            if timeouts:
+                state.setTimeoutTimestamp(max(min(timeouts), wm + 1))
+        elif state.exists:
+            state.remove()
+        if out[output.fieldNames()[0]]:
+            # As objects, so that whole numbers beside nulls stay exact.
+            yield pd.DataFrame(out, dtype=object)
+
+    return process_group
+
+
 # --- adjacent pairs (sign-in failures) ------------------------------------------------------
 
-PAIR_STATE = _schema(("buf_us", T.ArrayType(_L)), ("buf_type", T.ArrayType(_S)), ("buf_ip", T.ArrayType(_S)),
-                     ("prev_us", _L), ("prev_type", _S), ("prev_ip", _S))
 PAIR_OUTPUT = _schema(("user_id", _L), ("first_us", _L), ("first_ip", _S), ("second_us", _L), ("second_ip", _S))
 
 
@@ -119,14 +193,13 @@ def adjacent_failures(max_gap_us: int, inclusive: bool, tie_on_type: bool):
         else:
             state.remove()
         if out:
-            yield pd.DataFrame(out, columns=PAIR_OUTPUT.fieldNames())
+            yield _columns(out, PAIR_OUTPUT)
 
     return process
 
 
 # --- followed-by with timeouts (orders paid in time) ----------------------------------------
 
-FOLLOW_STATE = _schema(("creates", T.ArrayType(_L)), ("pays", T.ArrayType(_L)))
 FOLLOW_OUTPUT = _schema(("order_id", _L), ("create_us", _L), ("pay_us", _L))
 
 
@@ -167,7 +240,7 @@ def paid_in_time(within_us: int):
         else:
             state.remove()
         if out:
-            yield pd.DataFrame(out, columns=FOLLOW_OUTPUT.fieldNames())
+            yield _columns(out, FOLLOW_OUTPUT)
 
     return process
 
@@ -187,8 +260,6 @@ def _earliest(rows: list[tuple], c, p, last) -> tuple:
     return c, p, last
 
 
-DEADLINE_STATE = _schema(("create_us", _L), ("pay_us", _L), ("create_done", _B), ("pay_done", _B),
-                         ("last_us", _L))
 DEADLINE_OUTPUT = _schema(("order_id", _L), ("status", _S), ("event_us", _L), ("deadline_us", _L))
 
 
@@ -232,12 +303,11 @@ def payment_deadlines(pay_wait_us: int, create_wait_us: int, retention_us: int):
             state.update((c, p, c_done, p_done, last))
             _timeout_after_us(state, min(pending) if pending else last + retention_us)
         if out:
-            yield pd.DataFrame(out, columns=DEADLINE_OUTPUT.fieldNames())
+            yield _columns(out, DEADLINE_OUTPUT)
 
     return process
 
 
-STATUS_STATE = _schema(("create_us", _L), ("pay_us", _L), ("last_us", _L))
 STATUS_OUTPUT = _schema(("order_id", _L), ("create_us", _L), ("pay_us", _L))
 
 
@@ -260,15 +330,13 @@ def earliest_events(retention_us: int):
             state.update((c, p, last))
             _timeout_after_us(state, last + retention_us)
         if (c, p) != before and (c is not None or p is not None):
-            yield pd.DataFrame([(key[0], c, p)], columns=STATUS_OUTPUT.fieldNames())
+            yield _columns([(key[0], c, p)], STATUS_OUTPUT)
 
     return process
 
 
 # --- daily click cap ------------------------------------------------------------------------
 
-CAP_STATE = _schema(("count", _L), ("buf_us", T.ArrayType(_L)), ("buf_user", T.ArrayType(_L)),
-                    ("buf_city", T.ArrayType(_S)), ("day_end_us", _L), ("end_seen", _B))
 ALERT_OUTPUT = _schema(("province", _S), ("ad_id", _L), ("day_index", _L), ("alert_us", _L))
 TAGGED_OUTPUT = _schema(("user_id", _L), ("ad_id", _L), ("province", _S), ("city", _S), ("_us", _L), ("status", _S))
 
@@ -292,7 +360,7 @@ def daily_cap(threshold: int, emit: str):
         wm = _watermark_us(state)
         raw: list[tuple] = []
         for batch in batches:
-            raw.extend(zip(*[_list(batch[c].tolist()) for c in ("_us", "user_id", "city")]))
+            raw.extend(zip(*[_list(batch[c]) for c in ("_us", "user_id", "city")]))
         has_end = any(r[0] >= END_OF_INPUT_US for r in raw)
         rows = [r for r in raw if wm <= r[0] < END_OF_INPUT_US]
         count, buf, end_seen = 0, [], False
@@ -330,14 +398,13 @@ def daily_cap(threshold: int, emit: str):
             state.update((count, [], [], [], day_end, False))
             _timeout_after_us(state, day_end - 1)
         if out:
-            yield pd.DataFrame(out, columns=(TAGGED_OUTPUT if tag_all else ALERT_OUTPUT).fieldNames())
+            yield _columns(out, TAGGED_OUTPUT if tag_all else ALERT_OUTPUT)
 
     return process
 
 
 # --- match-once reconciliation --------------------------------------------------------------
 
-MATCH_STATE = _schema(("buf_us", T.ArrayType(_L)), ("buf_side", T.ArrayType(_L)), ("pending", _L), ("pending_us", _L))
 MATCH_OUTPUT = _schema(("tx_id", _S), ("matched_us", _L))
 
 
@@ -381,19 +448,16 @@ def match_once(retention_us: int | None):
         else:
             state.remove()
         if out:
-            yield pd.DataFrame(out, columns=MATCH_OUTPUT.fieldNames())
+            yield _columns(out, MATCH_OUTPUT)
 
     return process
 
 
 # --- sliding-window counts ------------------------------------------------------------------
 
-SLIDING_STATE = _schema(("pane", T.ArrayType(_L)), ("count", T.ArrayType(_L)), ("done_us", _L))
-
-
 def sliding_output(key_fields: list[T.StructField]) -> T.StructType:
     return T.StructType([*[T.StructField(f.name, f.dataType, True) for f in key_fields],
-                         T.StructField("window_end_us", _L), T.StructField("count", _L)])
+                         T.StructField("first_end_us", _L), T.StructField("last_end_us", _L), T.StructField("count", _L)])
 
 
 def window_ends(panes: np.ndarray, slide_us: int, size_us: int, lo: int, hi: int) -> np.ndarray:
@@ -423,7 +487,8 @@ def sliding_counts(size_us: int, slide_us: int, key_names: list[str]):
     once the watermark has caught up), plus the last window end emitted.
     Every key emits a window in the first micro-batch whose watermark is past
     its end, so all rows of one window leave in the same micro-batch.
-    Input: keys and ``_us``; output: keys, ``window_end_us``, ``count``.
+    Successive windows of equal count make one row of output.
+    Input: keys and ``_us``; output: keys, ``first_end_us``, ``last_end_us``, ``count``.
     """
     def process(key, batches, state: GroupState):
         wm = _watermark_us(state)
@@ -431,7 +496,7 @@ def sliding_counts(size_us: int, slide_us: int, key_names: list[str]):
         panes, counts, done = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), None
         if state.exists:
             s = state.get
-            panes, counts, done = np.array(s[0], dtype=np.int64), np.array(s[1], dtype=np.int64), s[2]
+            panes, counts, done = s
         if len(times):
             all_panes = np.concatenate([panes, times - np.mod(times, slide_us)])
             all_counts = np.concatenate([counts, np.ones(len(times), dtype=np.int64)])
@@ -445,15 +510,15 @@ def sliding_counts(size_us: int, slide_us: int, key_names: list[str]):
             cumulative = np.concatenate([[0], np.cumsum(counts)])
             inside = (cumulative[np.searchsorted(panes, ends - slide_us, side="right")]
                       - cumulative[np.searchsorted(panes, ends - size_us, side="left")])
-            out = pd.DataFrame({"window_end_us": ends, "count": inside})
-            for i, name in enumerate(key_names):
-                out.insert(i, name, key[i])
-            yield out
+            changes = np.flatnonzero((np.diff(ends) != slide_us) | (np.diff(inside) != 0))
+            first, last = np.concatenate([[0], changes + 1]), np.concatenate([changes, [len(ends) - 1]])
+            yield ({name: [value] * len(first) for name, value in zip(key_names, key)}
+                   | {"first_end_us": ends[first].tolist(), "last_end_us": ends[last].tolist(), "count": inside[first].tolist()})
         done = last_end if done is None else max(done, last_end)
         live = panes + size_us > done
         panes, counts = panes[live], counts[live]
         if len(panes):
-            state.update(([int(v) for v in panes], [int(v) for v in counts], int(done)))
+            state.update((panes, counts, int(done)))
             _timeout_after_us(state, max(done + slide_us, int(panes[0]) + slide_us))
         else:
             state.remove()
