@@ -102,6 +102,15 @@ def test_licences_in_paragraphs(spark, medium):
     assert right >= 0.9 * len(unseen) and right >= 0.9 * len(pairs)
 
 
+def test_notices_are_found_whichever_word_they_lack(spark, medium):
+    model = licences.train_licence_model(spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text"))
+    rows = [(f"{family} without {words[i]}", family, " ".join(words[:i] + words[i + 1:])) for family in ("mit", "bsd")
+            for words in [licences.NOTICES[family][0].split()] for i in range(len(words))]
+    found = licences.paragraphs(spark.createDataFrame(rows, "name string, family string, text string"), ["name", "family"])
+    got = licences.licence_notices(found, model).where("licence = family").select("name").collect()
+    assert {r["name"] for r in got} == {name for name, _family, _text in rows}
+
+
 def test_licences_of_repeated_rows_and_rows_without_an_id(spark, tmp_path):
     notice = "Released under the MIT License."
     rows = spark.createDataFrame([(1, notice), (1, notice), (None, notice), (None, "plain"), (2, None), (3, "")], "doc_id long, text string")
