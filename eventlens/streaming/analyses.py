@@ -28,6 +28,8 @@ from eventlens.streaming.replay import END_OF_INPUT_US, Replay, batch_writer, re
 
 EVENT_TIME = GroupStateTimeout.EventTimeTimeout
 ORDER_RETENTION = "1 day"
+#: Columns of the tables that hold click counts as runs of windows.
+CLICK_RUNS = ["province", "ad_id", "first_end_us", "last_end_us", "count"]
 
 
 def _window_bounds(size: str) -> list:
@@ -81,15 +83,23 @@ def sliding_counts_stream(rows: DataFrame, keys: list[str], size: str, slide: st
     costs some work in Python per active key and micro-batch instead of state that
     grows with the overlap.  Output: ``*keys, window_end, count``.
     """
-    marked = rows.withWatermark("ts", delay)
     if duration_us(size) // duration_us(slide) <= native_windows_per_row:
-        counts = marked.groupBy(F.window("ts", size, slide), *keys).agg(F.count(F.lit(1)).alias("count"))
+        counts = rows.withWatermark("ts", delay).groupBy(F.window("ts", size, slide), *keys).agg(F.count(F.lit(1)).alias("count"))
         return counts.select(*keys, F.col("window.end").alias("window_end"), "count")
-    fields = [marked.schema[k] for k in keys]
-    counted = _per_key(_with_us(marked, *keys), keys, P.sliding_counts(duration_us(size), duration_us(slide), keys),
-                       P.sliding_output(fields))
+    return each_window(sliding_runs_stream(rows, keys, size, slide, delay), keys, slide)
+
+
+def sliding_runs_stream(rows: DataFrame, keys: list[str], size: str, slide: str, delay: str) -> DataFrame:
+    """Runs of successive sliding windows in which a key has the same count: ``*keys, first_end_us, last_end_us, count``."""
+    marked = rows.withWatermark("ts", delay)
+    return _per_key(_with_us(marked, *keys), keys, P.sliding_counts(duration_us(size), duration_us(slide), keys),
+                    P.sliding_output([marked.schema[k] for k in keys]))
+
+
+def each_window(runs: DataFrame, keys: list[str], slide: str) -> DataFrame:
+    """A row per window of ``runs``: ``*keys, window_end, count``."""
     ends = F.explode(F.sequence("first_end_us", "last_end_us", F.lit(duration_us(slide))))
-    return counted.select(*keys, ends.alias("_end"), "count").select(*keys, from_us(F.col("_end")).alias("window_end"), "count")
+    return runs.select(*keys, ends.alias("_end"), "count").select(*keys, from_us(F.col("_end")).alias("window_end"), "count")
 
 
 def channel_counts_stream(events: DataFrame, delay: str = "1 millisecond") -> DataFrame:
@@ -100,7 +110,16 @@ def channel_counts_stream(events: DataFrame, delay: str = "1 millisecond") -> Da
 
 
 def clicks_by_province_stream(clicks: DataFrame, delay: str = "1 millisecond") -> DataFrame:
-    counts = sliding_counts_stream(clicks, ["province", "ad_id"], "1 hour", "5 seconds", delay)
+    return _clicks_per_window(click_runs_stream(clicks, delay))
+
+
+def click_runs_stream(clicks: DataFrame, delay: str = "1 millisecond") -> DataFrame:
+    """The counts of :func:`clicks_by_province_stream` as runs of windows, which take far less room in a table."""
+    return sliding_runs_stream(clicks, ["province", "ad_id"], "1 hour", "5 seconds", delay)
+
+
+def _clicks_per_window(runs: DataFrame) -> DataFrame:
+    counts = each_window(runs, ["province", "ad_id"], "5 seconds")
     return counts.select("window_end", "province", "ad_id", F.col("count").alias("clicks"))
 
 
@@ -279,8 +298,8 @@ def stream_channel_counts(spark: SparkSession, folder: str, **replay_options) ->
 
 def stream_ad_clicks_by_province(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Ad clicks per province and ad per 1 hour window sliding by 5 seconds."""
-    return _single(spark, folder, "stream_ad_clicks_by_province", "ad_clicks", clicks_by_province_stream,
-                   ["window_end", "province", "ad_id", "clicks"], replay_options)
+    runs = _single(spark, folder, "stream_ad_clicks_by_province", "ad_clicks", click_runs_stream, CLICK_RUNS, replay_options)
+    return _clicks_per_window(runs)
 
 
 def stream_hot_items(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
@@ -366,9 +385,9 @@ def stream_ad_clicks_filtered(spark: SparkSession, folder: str, **replay_options
     replay.to_files(tagged, "tagged", partition_by=["status"])
     schema = T.StructType([*TABLES["ad_clicks"].fields, T.StructField("status", T.StringType())])
     passed = spark.readStream.schema(schema).parquet(replay.path("tagged")).filter(F.col("status") == "pass")
-    result = clicks_by_province_stream(passed.drop("status"))
-    replay.to_files(result, "result")
-    return _read(replay, "result", result.schema, ["window_end", "province", "ad_id", "clicks"])
+    runs = click_runs_stream(passed.drop("status"))
+    replay.to_files(runs, "result")
+    return _clicks_per_window(_read(replay, "result", runs.schema, CLICK_RUNS))
 
 
 def stream_access_log_ingest(spark: SparkSession, folder: str, **replay_options) -> DataFrame:

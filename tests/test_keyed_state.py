@@ -23,3 +23,13 @@ def test_state_rows_do_not_grow_with_the_orders(spark, tmp_path, build, mode):
     writer = build(events).writeStream.format("noop").outputMode(mode).option("checkpointLocation", str(tmp_path / "checkpoint"))
     rows = [state["numRowsTotal"] for progress in replay.run(writer).recentProgress for state in progress["stateOperators"]]
     assert 0 < max(rows) <= KEY_GROUPS
+
+
+def test_click_counts_are_kept_as_runs_of_windows(spark, tmp_path):
+    clicks = spark.range(3).select(F.lit(1).cast("long").alias("user_id"), F.col("id").alias("ad_id"), F.lit("p").alias("province"),
+                                   F.lit("c").alias("city"), F.timestamp_seconds(F.lit(1_777_852_800)).alias("ts"))
+    clicks.write.parquet(str(tmp_path / "in" / "ad_clicks.parquet"))
+    for job in (streams.stream_ad_clicks_by_province, streams.stream_ad_clicks_filtered):
+        run = str(tmp_path / job.__name__)
+        assert job(spark, str(tmp_path / "in"), run_folder=run).count() == 3 * 720
+        assert spark.read.parquet(f"{run}/result").count() == 3
