@@ -104,6 +104,7 @@ def test_licences_in_paragraphs(spark, medium):
 
 def test_notices_are_found_whichever_word_they_lack(spark, medium):
     model = licences.train_licence_model(spark.read.parquet(f"{medium}/documents.parquet").select("doc_id", "text"))
+    # Notices made up for the test: each lacks one word.
     rows = [(f"{family} without {words[i]}", family, " ".join(words[:i] + words[i + 1:])) for family in ("mit", "bsd")
             for words in [licences.NOTICES[family][0].split()] for i in range(len(words))]
     found = licences.paragraphs(spark.createDataFrame(rows, "name string, family string, text string"), ["name", "family"])
