@@ -26,6 +26,7 @@ def test_state_rows_do_not_grow_with_the_orders(spark, tmp_path, build, mode):
 
 
 def test_click_counts_are_kept_as_runs_of_windows(spark, tmp_path):
+    # Made-up ad clicks.
     clicks = spark.range(3).select(F.lit(1).cast("long").alias("user_id"), F.col("id").alias("ad_id"), F.lit("p").alias("province"),
                                    F.lit("c").alias("city"), F.timestamp_seconds(F.lit(1_777_852_800)).alias("ts"))
     clicks.write.parquet(str(tmp_path / "in" / "ad_clicks.parquet"))
