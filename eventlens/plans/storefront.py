@@ -14,7 +14,7 @@ from pyspark.sql import types as T
 from eventlens.functions.time import duration_us, epoch_floor, from_us, to_us, utc_day
 from eventlens.functions.visitors import visitor_offset
 from eventlens.operators.distinct import bitmap_chunks, bitmap_counts, first_per_group
-from eventlens.operators.topn import top_n
+from eventlens.operators.topn import top_counts, top_n
 from eventlens.operators.windows import sliding_counts, tumbling_counts
 from eventlens.session import run_dir
 from eventlens.sources.keyed import KeyedTable
@@ -42,7 +42,7 @@ def top_viewed(behavior: DataFrame, key: str, count_col: str, size: str = HOUR,
     """Top ``n`` values of ``key`` by page views in every sliding window: ``window_end, rank, key, count_col``."""
     views = page_view_rows(behavior).filter(F.col(key).isNotNull())
     counts = sliding_counts(views, [key], "ts", size, slide, count_col)
-    ranked = top_n(counts, ["window_end"], [F.col(count_col).desc(), F.col(key).asc()], n)
+    ranked = top_counts(counts, [], count_col, key, n, slide)
     return ranked.select("window_end", F.col("rank").cast("int"), key, count_col)
 
 
