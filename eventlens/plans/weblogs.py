@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from eventlens.functions.time import utc_day
 from eventlens.operators.sketches import frequent_items
-from eventlens.operators.topn import top_n
+from eventlens.operators.topn import top_counts, top_n
 from eventlens.operators.windows import sliding_counts
 from eventlens.session import run_dir
 from eventlens.sources.access_log import REQUEST_COLUMNS, judge_access_lines, requests
@@ -23,7 +23,7 @@ from eventlens.sources.tables import read_table
 def hot_urls(lines: DataFrame, size: str = "10 minutes", slide: str = "5 seconds", n: int = 3) -> DataFrame:
     """Most requested URLs per sliding window (every method counts): ``window_end, rank, url, clicks``."""
     counts = sliding_counts(requests(lines), ["url"], "ts", size, slide, "clicks")
-    ranked = top_n(counts, ["window_end"], [F.col("clicks").desc(), F.col("url").asc()], n)
+    ranked = top_counts(counts, [], "clicks", "url", n, slide)
     return ranked.select("window_end", F.col("rank").cast("int"), "url", "clicks")
 
 
@@ -35,7 +35,7 @@ def hot_urls_by_host(lines: DataFrame, size: str = "10 minutes", slide: str = "5
     stretches produce no rows, and the top-n cut runs per task before the shuffle.
     """
     counts = sliding_counts(requests(lines), ["host", "url"], "ts", size, slide, "clicks")
-    ranked = top_n(counts, ["host", "window_end"], [F.col("clicks").desc(), F.col("url").asc()], n)
+    ranked = top_counts(counts, ["host"], "clicks", "url", n, slide)
     return ranked.select("host", "window_end", F.col("rank").cast("int"), "url", "clicks")
 
 
