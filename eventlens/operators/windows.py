@@ -10,7 +10,7 @@ aggregation before the shuffle), then each pane becomes two change points: its
 count starts at the first window end that covers it and stops after the last.
 Within a key, a running sum over the change points gives a piecewise constant
 count, and only then are the constant stretches expanded into one row per
-window end, without another shuffle.  The shuffle therefore carries two rows
+window end, without another shuffle.  The shuffle therefore carries one row
 per key and pane instead of one per key and window.
 
 To keep one very busy key from landing in a single task, change points are
@@ -61,19 +61,17 @@ def sliding_counts(df: DataFrame, keys: list[str], ts: str = "ts", size: str = "
     first_end = F.col("_pane") + slide_us
     last_end = F.col("_pane") + size_us
     chunk_of = lambda us: ((us - F.pmod(us, F.lit(chunk_us))) / F.lit(chunk_us)).cast("bigint")
-    changes = panes.select(
-        *keys, "_pane", "_n",
-        F.explode(F.sequence(chunk_of(first_end), chunk_of(last_end))).alias("_chunk"))
-    changes = changes.select(
+    spread = (panes.select(*keys, "_pane", "_n", F.explode(F.sequence(chunk_of(first_end), chunk_of(last_end))).alias("_chunk"))
+              .repartition(*_cols(keys), F.col("_chunk")))
+    changes = spread.select(
         *keys, "_chunk",
         F.explode(F.array(
             F.struct(first_end.alias("t"), F.col("_n").alias("d")),
             F.struct((last_end + slide_us).alias("t"), (-F.col("_n")).alias("d")))).alias("_c"))
-    changes = (changes.select(*keys, "_chunk", "_c.t", "_c.d")
-               .repartition(*_cols(keys), F.col("_chunk"))
-               .groupBy(*keys, "_chunk", "t").agg(F.sum("d").alias("d")))
+    changes = changes.groupBy(*keys, "_chunk", F.col("_c.t").alias("t")).agg(F.sum("_c.d").alias("d")).filter("d <> 0")
 
-    w = Window.partitionBy(*keys, "_chunk").orderBy("t")
+    # Chunks come first in the order, so that neighbouring rows of the result share few window ends and take little room in files.
+    w = Window.partitionBy("_chunk", *keys).orderBy("t")
     levels = changes.select(
         *keys, "_chunk", "t",
         F.sum("d").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("_level"),
