@@ -12,14 +12,15 @@ replay: ``run_folder`` to stop and resume a job, ``files_per_batch`` to bound it
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupStateTimeout
 
-from eventlens.functions.time import DAY_US, duration_us, from_us, to_us
+from eventlens.functions.time import DAY_US, duration_us, epoch_floor, from_us, to_us
 from eventlens.functions.visitors import visitor_offset
-from eventlens.operators.topn import top_n
+from eventlens.operators.topn import top_counts
 from eventlens.plans.upserts import RunningVisitors, merge_firsts, order_statuses, order_table
 from eventlens.sources.access_log import judge_access_lines, REQUEST_COLUMNS
 from eventlens.sources.schemas import TABLES
@@ -28,6 +29,7 @@ from eventlens.streaming.replay import END_OF_INPUT_US, Replay, batch_writer, re
 
 EVENT_TIME = GroupStateTimeout.EventTimeTimeout
 ORDER_RETENTION = "1 day"
+HOUR_US = duration_us("1 hour")
 #: Columns of the tables that hold click counts as runs of windows.
 CLICK_RUNS = ["province", "ad_id", "first_end_us", "last_end_us", "count"]
 
@@ -48,22 +50,32 @@ def page_views_stream(behavior: DataFrame, delay: str = "1 millisecond") -> Data
     return counts.select(*_window_bounds("1 hour"), "page_views")
 
 
+def _per_hour(behavior: DataFrame, delay: str) -> DataFrame:
+    return behavior.withWatermark("ts", delay).select("user_id", "ts", to_us("ts").alias("_us"),
+                                                      epoch_floor(to_us("ts"), HOUR_US).alias("start_us"))
+
+
 def unique_visitors_stream(behavior: DataFrame, delay: str = "1 millisecond") -> DataFrame:
-    """Exact visitors per hour: one state row per hour and user, dropped when the hour closes."""
-    rows = behavior.withWatermark("ts", delay).select(F.window("ts", "1 hour").alias("window"), "user_id")
-    counts = rows.dropDuplicates(["window", "user_id"]).groupBy("window").agg(F.count(F.lit(1)).alias("visitors"))
-    return counts.select(*_window_bounds("1 hour"), "visitors")
+    """Exact visitors per hour once it closes, counted in parts: each user belongs to one part of an hour.
+
+    All parts of an hour leave in one micro-batch, where :func:`visitors_per_hour` adds them up.
+    """
+    rows = _per_hour(behavior, delay).select("start_us", "_us", "ts", F.coalesce("user_id", F.lit(0)).alias("user_id"),
+                                             F.col("user_id").isNull().alias("anonymous"))
+    return _per_group(rows, ["user_id"], P.distinct_visitors(HOUR_US), P.VISITORS_OUTPUT)
+
+
+def visitors_per_hour(parts: DataFrame) -> DataFrame:
+    """``foreachBatch`` transform adding up the parts of :func:`unique_visitors_stream`."""
+    hours = parts.groupBy("start_us").agg(F.sum("visitors").alias("visitors"))
+    return hours.select(from_us(F.col("start_us")).alias("window_start"), from_us(F.col("start_us") + HOUR_US).alias("window_end"), "visitors")
 
 
 def new_visitors_stream(behavior: DataFrame, delay: str = "1 millisecond") -> DataFrame:
     """A row as soon as a (hour, bitmap offset) pair is first seen."""
-    # The row time travels as plain microseconds: the window is the stream's one event-time column.
-    rows = behavior.withWatermark("ts", delay).select(
-        F.window("ts", "1 hour").alias("window"), visitor_offset("user_id").alias("offset"), "user_id",
-        to_us("ts").alias("_us"))
-    first = rows.dropDuplicates(["window", "offset"]).filter(F.col("_us") < F.lit(END_OF_INPUT_US))
-    return first.select(F.col("window.end").alias("window_end"), "offset", "user_id",
-                        from_us(F.col("_us")).alias("first_ts"))
+    rows = _per_hour(behavior, delay).withColumn("offset", visitor_offset("user_id"))
+    first = _per_group(rows, ["start_us", "offset"], P.first_visits(HOUR_US), P.VISIT_OUTPUT)
+    return first.select(from_us(F.col("start_us") + HOUR_US).alias("window_end"), "offset", "user_id", from_us(F.col("_us")).alias("first_ts"))
 
 
 #: Up to this many windows per row, Spark's own windowed aggregation is used for sliding counts.
@@ -92,8 +104,10 @@ def sliding_counts_stream(rows: DataFrame, keys: list[str], size: str, slide: st
 def sliding_runs_stream(rows: DataFrame, keys: list[str], size: str, slide: str, delay: str) -> DataFrame:
     """Runs of successive sliding windows in which a key has the same count: ``*keys, first_end_us, last_end_us, count``."""
     marked = rows.withWatermark("ts", delay)
-    return _per_key(_with_us(marked, *keys), keys, P.sliding_counts(duration_us(size), duration_us(slide), keys),
-                    P.sliding_output([marked.schema[k] for k in keys]))
+    fields = [marked.schema[k] for k in keys]
+    whole = [f.name for f in fields if isinstance(f.dataType, T.IntegralType)]
+    return _per_group(_with_us(marked, *keys), keys, P.sliding_counts(duration_us(size), duration_us(slide), keys, whole),
+                      P.sliding_output(fields))
 
 
 def each_window(runs: DataFrame, keys: list[str], slide: str) -> DataFrame:
@@ -123,16 +137,11 @@ def _clicks_per_window(runs: DataFrame) -> DataFrame:
     return counts.select("window_end", "province", "ad_id", F.col("count").alias("clicks"))
 
 
-def window_counts_stream(rows: DataFrame, key: str, size: str, slide: str, delay: str) -> DataFrame:
-    """Counts per sliding window and ``key``, emitted once when each window closes."""
-    counts = sliding_counts_stream(rows, [key], size, slide, delay)
-    return counts.select("window_end", key, F.col("count").alias("clicks"))
-
-
-def top_per_window(key: str, n: int = 3):
-    """``foreachBatch`` transform ranking a micro-batch of closed windows (all rows of a window arrive together)."""
-    def transform(batch: DataFrame) -> DataFrame:
-        ranked = top_n(batch, ["window_end"], [F.col("clicks").desc(), F.col(key).asc()], n)
+def top_per_window(key: str, slide: str, n: int = 3):
+    """``foreachBatch`` transform ranking a micro-batch of closed windows, given as runs (all rows of a window arrive together)."""
+    def transform(runs: DataFrame) -> DataFrame:
+        counts = each_window(runs, [key], slide).withColumnRenamed("count", "clicks")
+        ranked = top_counts(counts, [], "clicks", key, n, slide)
         return ranked.select("window_end", F.col("rank").cast("int"), key, "clicks")
     return transform
 
@@ -151,16 +160,22 @@ def _per_key(rows: DataFrame, keys: list[str], process, output: T.StructType, mo
     return grouped.applyInPandasWithState(P.by_hash(process, keys, columns, output), output, P.GROUP_STATE, mode, EVENT_TIME)
 
 
+def _per_group(rows: DataFrame, keys: list[str], process, output: T.StructType) -> DataFrame:
+    """The output of ``process``, which sees all keys of a group together."""
+    grouped = rows.withColumn("_group", F.pmod(F.xxhash64(*keys), F.lit(P.TABLE_GROUPS))).groupBy("_group")
+    return grouped.applyInPandasWithState(P.by_table(process), output, P.GROUP_STATE, "append", EVENT_TIME)
+
+
 def login_failures_stream(logins: DataFrame, delay: str = "10 seconds", max_gap: str = "5 seconds") -> DataFrame:
     rows = _with_us(logins.withWatermark("ts", delay), "user_id", "event_type", "ip")
-    pairs = _per_key(rows, ["user_id"], P.adjacent_failures(duration_us(max_gap), False, True), P.PAIR_OUTPUT)
+    pairs = _per_group(rows, ["user_id"], P.adjacent_failures(duration_us(max_gap), False, True), P.PAIR_OUTPUT)
     return _pairs_out(pairs)
 
 
 def login_fail_repeated_stream(logins: DataFrame, delay: str = "10 seconds", max_gap: str = "2 seconds") -> DataFrame:
     failures = logins.withWatermark("ts", delay).filter(F.col("event_type") == "fail")
     rows = _with_us(failures, "user_id", "event_type", "ip")
-    pairs = _per_key(rows, ["user_id"], P.adjacent_failures(duration_us(max_gap), True, False), P.PAIR_OUTPUT)
+    pairs = _per_group(rows, ["user_id"], P.adjacent_failures(duration_us(max_gap), True, False), P.PAIR_OUTPUT)
     return _pairs_out(pairs)
 
 
@@ -229,7 +244,7 @@ def _cap_keys(clicks: DataFrame, delay: str) -> DataFrame:
 
 
 def blacklist_stream(clicks: DataFrame, delay: str = "1 millisecond", threshold: int = 100) -> DataFrame:
-    alerts = _per_key(_cap_keys(clicks, delay), ["province", "ad_id", "day_index"], P.daily_cap(threshold, "alerts"),
+    alerts = _per_group(_cap_keys(clicks, delay), ["province", "ad_id", "day_index"], P.daily_cap(threshold, "alerts"),
                        P.ALERT_OUTPUT)
     return alerts.select(F.date_from_unix_date(F.col("day_index").cast("int")).alias("day"), "province", "ad_id",
                          from_us(F.col("alert_us")).alias("alert_ts"))
@@ -237,7 +252,7 @@ def blacklist_stream(clicks: DataFrame, delay: str = "1 millisecond", threshold:
 
 def capped_clicks_stream(clicks: DataFrame, delay: str = "1 millisecond", threshold: int = 100) -> DataFrame:
     """Every click tagged ``pass``, ``alert`` or ``drop``, released in event-time order per province, ad and day."""
-    tagged = _per_key(_cap_keys(clicks, delay), ["province", "ad_id", "day_index"], P.daily_cap(threshold, "clicks"),
+    tagged = _per_group(_cap_keys(clicks, delay), ["province", "ad_id", "day_index"], P.daily_cap(threshold, "clicks"),
                        P.TAGGED_OUTPUT)
     return tagged.select("user_id", "ad_id", "province", "city", from_us(F.col("_us")).alias("ts"), "status")
 
@@ -255,9 +270,19 @@ def _single(spark: SparkSession, folder: str, job: str, table: str, build, colum
 def _ranked(spark: SparkSession, folder: str, job: str, table: str, rows_of, key: str, size: str, slide: str,
             delay: str, replay_options: dict) -> DataFrame:
     replay = Replay(spark, job, **replay_options)
-    counts = window_counts_stream(rows_of(replay.source(folder, table)), key, size, slide, delay)
+    runs = sliding_runs_stream(rows_of(replay.source(folder, table)), [key], size, slide, delay)
     out = replay.path("result")
-    replay.to_batches(counts, "result", batch_writer(out, top_per_window(key)))
+    write = batch_writer(out, top_per_window(key, slide))
+
+    def rank(batch: DataFrame, batch_id: int) -> None:
+        # The ranking reads the runs twice, and the stream's state must change only once.
+        batch.persist(StorageLevel.DISK_ONLY)
+        try:
+            write(batch, batch_id)
+        finally:
+            batch.unpersist()
+
+    replay.to_batches(runs, "result", rank)
     return read_batches(spark, out, ["window_end", "rank", key, "clicks"])
 
 
@@ -269,8 +294,10 @@ def stream_page_views(spark: SparkSession, folder: str, **replay_options) -> Dat
 
 def stream_unique_visitors(spark: SparkSession, folder: str, **replay_options) -> DataFrame:
     """Exact distinct visitors per hour."""
-    return _single(spark, folder, "stream_unique_visitors", "user_behavior", unique_visitors_stream,
-                   ["window_start", "window_end", "visitors"], replay_options)
+    replay = Replay(spark, "stream_unique_visitors", **replay_options)
+    parts, out = unique_visitors_stream(replay.source(folder, "user_behavior")), replay.path("result")
+    replay.to_batches(parts, "result", batch_writer(out, visitors_per_hour))
+    return read_batches(spark, out, ["window_start", "window_end", "visitors"])
 
 
 def stream_visitors_running(spark: SparkSession, folder: str, **replay_options) -> DataFrame:

@@ -146,54 +146,159 @@ def by_hash(process: Callable, keys: list[str], columns: list[str], output: T.St
     return process_group
 
 
+# --- all keys of a group in one table -------------------------------------------------------
+
+#: Groups of keys that are handled as tables: a call costs tens of milliseconds, however many rows it has.
+TABLE_GROUPS = 256
+
+#: Rows gathered before they are summed up, so that a busy group takes no more memory than its result.
+FOLD_ROWS = 1_000_000
+
+
+def by_table(process: Callable) -> Callable:
+    """``process(batches, state)`` for whole groups: it handles the keys of a group together, as columns."""
+    def process_group(_, batches, state: GroupState):
+        wm = int(state.getCurrentWatermarkMs())
+        own = KeyState(wm, pickle.loads(state.get[0]) if state.exists else None)
+        yield from process(batches, own)
+        if own.exists:
+            state.update((pickle.dumps(own.get, protocol=5),))
+            if own.timeout_ms is not None:
+                state.setTimeoutTimestamp(max(own.timeout_ms, wm + 1))
+        elif state.exists:
+            state.remove()
+
+    return process_group
+
+
+def _joined(frames: list[pd.DataFrame]) -> pd.DataFrame:
+    filled = [f for f in frames if len(f)]
+    return pd.concat(filled, ignore_index=True) if filled else frames[0]
+
+
+def _whole(rows: pd.DataFrame, columns: list[str]) -> pd.DataFrame:
+    """``rows`` with whole numbers in ``columns``, which arrive as floats where some are null."""
+    return rows.astype({c: "Int64" for c in columns if rows[c].dtype.kind == "f"})
+
+
 # --- adjacent pairs (sign-in failures) ------------------------------------------------------
 
 PAIR_OUTPUT = _schema(("user_id", _L), ("first_us", _L), ("first_ip", _S), ("second_us", _L), ("second_ip", _S))
 
 
 def adjacent_failures(max_gap_us: int, inclusive: bool, tie_on_type: bool):
-    """Processor emitting adjacent failure pairs of one user, as :func:`eventlens.plans.logins.consecutive_failures`.
+    """Processor emitting adjacent failure pairs per user, as :func:`eventlens.plans.logins.consecutive_failures`.
 
     The input has ``user_id, _us, event_type, ip``.  With ``tie_on_type`` rows
     of equal time are ordered by event type then address, otherwise by
-    address; any row that is not ``'fail'`` breaks a pair.
+    address; any row that is not ``'fail'`` breaks a pair.  State: the rows not
+    yet released, and each user's last released row while it can still begin a pair.
     """
-    def close(gap: int) -> bool:
+    columns = ["user_id", "_us", "event_type", "ip"]
+    order = ["user_id", "_us", *(["event_type"] if tie_on_type else []), "ip"]
+
+    def close(gap):
         return gap <= max_gap_us if inclusive else gap < max_gap_us
 
-    def order(row: tuple) -> tuple:
-        us, etype, ip = row
-        return (us, *_nulls_first(etype), *_nulls_first(ip)) if tie_on_type else (us, *_nulls_first(ip))
+    def process(batches, state: KeyState):
+        wm = _watermark_us(state)
+        parts = [state.get[0]] if state.exists else []
+        for batch in batches:
+            fresh = batch.loc[(batch["_us"] >= wm) & (batch["_us"] < END_OF_INPUT_US), columns]
+            parts.append(_whole(fresh, ["user_id"]).assign(_released=False))
+        if not parts:
+            return
+        rows = _joined(parts).sort_values(order, na_position="first", ignore_index=True)
+        passed = rows["_us"].to_numpy() < wm
+        ready, kept = rows[passed], rows[~passed]
+        fails = (ready["event_type"] == "fail").to_numpy(dtype=bool)
+        us, users = ready["_us"].to_numpy(), pd.factorize(ready["user_id"], use_na_sentinel=False)[0]
+        pair = np.flatnonzero((users[1:] == users[:-1]) & fails[1:] & fails[:-1] & close(us[1:] - us[:-1])
+                              & ~ready["_released"].to_numpy(dtype=bool)[1:])
+        if len(pair):
+            first, second = ready.iloc[pair], ready.iloc[pair + 1]
+            yield pd.DataFrame({"user_id": second["user_id"].array, "first_us": first["_us"].array, "first_ip": first["ip"].array,
+                                "second_us": second["_us"].array, "second_ip": second["ip"].array})
+        last = np.append(users[1:] != users[:-1], True)[:len(users)]
+        begins = ready[last & fails & close(wm - us)].assign(_released=True)
+        if len(begins) or len(kept):
+            state.update((_joined([begins, kept]),))
+            _timeout_after_us(state, min([*(begins["_us"] + max_gap_us), *kept["_us"]]))
+        else:
+            state.remove()
 
-    def process(key, batches, state: GroupState):
+    return process
+
+
+# --- distinct visitors per hour -------------------------------------------------------------
+
+VISIT_OUTPUT = _schema(("start_us", _L), ("offset", _L), ("user_id", _L), ("_us", _L))
+VISITORS_OUTPUT = _schema(("start_us", _L), ("visitors", _L))
+
+
+def _open_rows(batch: pd.DataFrame, size_us: int, wm: int) -> pd.DataFrame:
+    """Rows whose window the watermark has not closed, without the end-of-input row."""
+    return batch[(batch["start_us"] + size_us > wm) & (batch["_us"] < END_OF_INPUT_US)]
+
+
+def first_visits(size_us: int):
+    """Processor emitting the first row of every window and offset at once. State: the pairs seen in open windows."""
+    pair = ["start_us", "offset"]
+
+    def process(batches, state: KeyState):
         wm = _watermark_us(state)
-        buf = _fresh(batches, ["_us", "event_type", "ip"], wm)
-        prev = None
-        if state.exists:
-            s = state.get
-            buf += list(zip(s[0] or [], s[1] or [], s[2] or []))
-            if s[3] is not None:
-                prev = (s[3], s[4], s[5])
-        buf.sort(key=order)
-        ready, kept = _split(buf, wm)
-        out = []
-        for us, etype, ip in ready:
-            us = int(us)
-            if prev is not None and prev[1] == "fail" and etype == "fail" and close(us - prev[0]):
-                out.append((key[0], prev[0], prev[2], us, ip))
-            prev = (us, etype, ip)
-        prev_live = prev is not None and prev[1] == "fail" and close(wm - prev[0])
-        if kept:
-            state.update(([int(r[0]) for r in kept], [r[1] for r in kept], [r[2] for r in kept],
-                          *(prev if prev is not None else (None, None, None))))
-            _timeout_after_us(state, int(kept[-1][0]))
-        elif prev_live:
-            state.update(([], [], [], *prev))
-            _timeout_after_us(state, prev[0] + max_gap_us)
+        seen = state.get[0] if state.exists else pd.DataFrame({c: np.empty(0, dtype=np.int64) for c in pair})
+        new, waiting = [], 0
+        for batch in batches:
+            new.append(_whole(_open_rows(batch, size_us, wm), ["user_id", "offset"])[VISIT_OUTPUT.fieldNames()])
+            waiting += len(batch)
+            if waiting > FOLD_ROWS:
+                new, waiting = [_joined(new).drop_duplicates(pair)], 0
+        if new:
+            rows = _joined([seen, *new])
+            first = rows[~rows.duplicated(pair)].iloc[len(seen):]
+            if len(first):
+                yield first[VISIT_OUTPUT.fieldNames()]
+                seen = _joined([seen, first[pair]])
+        seen = seen[seen["start_us"] + size_us > wm]
+        if len(seen):
+            state.update((seen.reset_index(drop=True),))
+            _timeout_after_us(state, int(seen["start_us"].min()) + size_us)
+        else:
+            state.remove()
+
+    return process
+
+
+def distinct_visitors(size_us: int):
+    """Processor counting a group's users per window once the watermark has closed it. State: users per open window.
+
+    All groups emit a window in the same micro-batch, so their counts can be summed there.
+    Input: ``start_us, _us, user_id, anonymous``, where ``user_id`` is 0 if it was null.
+    """
+    columns = ["start_us", "user_id", "anonymous"]
+
+    def process(batches, state: KeyState):
+        wm = _watermark_us(state)
+        parts, waiting = [state.get[0]] if state.exists else [], 0
+        for batch in batches:
+            parts.append(_open_rows(batch, size_us, wm)[columns])
+            waiting += len(batch)
+            if waiting > FOLD_ROWS:
+                parts, waiting = [_joined(parts).drop_duplicates()], 0
+        if not parts:
+            return
+        users = _joined(parts).drop_duplicates()
+        closed = users["start_us"] + size_us <= wm
+        if closed.any():
+            counts = users[closed].groupby("start_us").size()
+            yield pd.DataFrame({"start_us": counts.index.to_numpy(), "visitors": counts.to_numpy()})
+        users = users[~closed]
+        if len(users):
+            state.update((users.reset_index(drop=True),))
+            _timeout_after_us(state, int(users["start_us"].min()) + size_us)
         else:
             state.remove()
-        if out:
-            yield _columns(out, PAIR_OUTPUT)
 
     return process
 
@@ -344,61 +449,56 @@ _DAY_US = 86_400_000_000
 
 
 def daily_cap(threshold: int, emit: str):
-    """Processor numbering the clicks of a ``(province, ad_id, day_index)`` key in time order.
+    """Processor numbering the clicks of each ``province, ad_id, day_index`` in time order.
 
     ``emit='alerts'`` yields one row at the ``threshold``-th click;
     ``emit='clicks'`` yields every click tagged ``pass``, ``alert`` or
     ``drop``, and passes the end-of-input row on (as ``pass``) once
     everything before it has been released, so that a downstream query's
-    watermark can close its windows.  State is cleared once the watermark
-    passes the end of the key's day.
+    watermark can close its windows.  State: the clicks not yet released, and
+    per key how many were, until the watermark passes the end of its day.
     """
     tag_all = emit == "clicks"
+    keys = ["province", "ad_id", "day_index"]
+    columns = [*keys, "_us", *(["user_id", "city"] if tag_all else [])]
 
-    def process(key, batches, state: GroupState):
-        province, ad_id, day_index = key
+    def process(batches, state: KeyState):
         wm = _watermark_us(state)
-        raw: list[tuple] = []
+        parts, end = list(state.get) if state.exists else [None, None]
+        parts = [] if parts is None else [parts]
         for batch in batches:
-            raw.extend(zip(*[_list(batch[c]) for c in ("_us", "user_id", "city")]))
-        has_end = any(r[0] >= END_OF_INPUT_US for r in raw)
-        rows = [r for r in raw if wm <= r[0] < END_OF_INPUT_US]
-        count, buf, end_seen = 0, [], False
-        if state.exists:
-            s = state.get
-            count, end_seen = s[0], bool(s[5])
-            buf = list(zip(s[1] or [], s[2] or [], s[3] or []))
-        end_seen = tag_all and (end_seen or has_end)
-        day_end = (int(day_index) + 1) * _DAY_US
-        if count < threshold or tag_all:
-            buf += rows
-        buf.sort(key=lambda r: r[0])
-        ready, kept = _split(buf, wm)
-        out = []
-        for us, user, city in ready:
-            count += 1
-            if tag_all:
-                status = "pass" if count < threshold else ("alert" if count == threshold else "drop")
-                out.append((int(user), ad_id, province, city, int(us), status))
-            elif count == threshold:
-                out.append((province, ad_id, day_index, int(us)))
-        kept_cols = ([int(r[0]) for r in kept], [int(r[1]) for r in kept], [r[2] for r in kept])
-        if tag_all and end_seen and not kept and wm >= END_OF_INPUT_US - 1000:
-            out.append((-1, ad_id, province, None, END_OF_INPUT_US, "pass"))
-            state.remove()
-        elif end_seen:
-            state.update((count, *kept_cols, day_end, True))
-            _timeout_after_us(state, END_OF_INPUT_US - 2000)  # fires at the end-of-input watermark
-        elif kept:
-            state.update((count, *kept_cols, day_end, False))
-            _timeout_after_us(state, int(kept[-1][0]))
-        elif day_end <= wm:
-            state.remove()
+            if tag_all and end is None and (batch["_us"] >= END_OF_INPUT_US).any():
+                end = batch.loc[batch["_us"] >= END_OF_INPUT_US, ["province", "ad_id"]].iloc[0].tolist()
+            fresh = batch.loc[(batch["_us"] >= wm) & (batch["_us"] < END_OF_INPUT_US), columns]
+            parts.append(_whole(fresh, ["ad_id"]).assign(_clicks=1, _released=False))
+        if not parts:
+            return
+        # A key's released clicks are one row that comes before the others.
+        rows = _joined(parts).sort_values("_us", kind="stable", ignore_index=True)
+        passed = rows["_us"].to_numpy() < wm
+        ready, kept = rows[passed], rows[~passed]
+        number = ready.groupby(keys, dropna=False, sort=False)["_clicks"].cumsum().to_numpy()
+        new = ~ready["_released"].to_numpy(dtype=bool)
+        if tag_all:
+            status = np.select([number < threshold, number == threshold], ["pass", "alert"], "drop").astype(object)
+            out = ready.assign(status=status)[new]
         else:
-            state.update((count, [], [], [], day_end, False))
-            _timeout_after_us(state, day_end - 1)
-        if out:
-            yield _columns(out, TAGGED_OUTPUT if tag_all else ALERT_OUTPUT)
+            out = ready[new & (number == threshold)].rename(columns={"_us": "alert_us"})
+        if len(out):
+            yield out[(TAGGED_OUTPUT if tag_all else ALERT_OUTPUT).fieldNames()]
+        ready = ready[(ready["day_index"].to_numpy() + 1) * _DAY_US > wm]
+        counts = (ready.groupby(keys, dropna=False, sort=False).agg(_us=("_us", "min"), _clicks=("_clicks", "sum")).reset_index()
+                  .assign(_released=True))
+        left = _joined([counts, kept])
+        if end is not None and not len(kept) and wm >= END_OF_INPUT_US - 1000:
+            yield pd.DataFrame([(-1, end[1], end[0], None, END_OF_INPUT_US, "pass")], columns=TAGGED_OUTPUT.fieldNames())
+            end = None
+        if len(left) or end is not None:
+            state.update((left, end))
+            wake = [*kept["_us"].iloc[:1], *((counts["day_index"] + 1) * _DAY_US - 1)]
+            _timeout_after_us(state, int(min(wake, default=END_OF_INPUT_US - 2000)))  # by then the end-of-input watermark has come
+        else:
+            state.remove()
 
     return process
 
@@ -479,48 +579,61 @@ def window_ends(panes: np.ndarray, slide_us: int, size_us: int, lo: int, hi: int
     return np.repeat(starts, lengths) + slide_us * (np.arange(lengths.sum()) - offsets)
 
 
-def sliding_counts(size_us: int, slide_us: int, key_names: list[str]):
-    """Processor counting a key's rows per sliding window, emitting each window once the watermark passes its end.
+def sliding_counts(size_us: int, slide_us: int, keys: list[str], whole_keys: list[str]):
+    """Processor counting rows per key and sliding window, emitting each window once the watermark passes its end.
 
-    State is the key's count per slide-sized pane, kept only while a window
-    not yet emitted still covers the pane (at most ``size / slide`` panes
-    once the watermark has caught up), plus the last window end emitted.
+    State is the count per key and slide-sized pane, kept only while a window
+    not yet emitted still covers the pane, plus the last window end emitted.
     Every key emits a window in the first micro-batch whose watermark is past
     its end, so all rows of one window leave in the same micro-batch.
-    Successive windows of equal count make one row of output.
-    Input: keys and ``_us``; output: keys, ``first_end_us``, ``last_end_us``, ``count``.
+    A pane's count joins the windows from one end on and leaves them after another; between
+    such changes, successive windows of equal count make one row of output.
+    Input: keys (``whole_keys`` of them integers) and ``_us``; output: keys, ``first_end_us``, ``last_end_us``, ``count``.
     """
-    def process(key, batches, state: GroupState):
+    def summed(parts: list[pd.DataFrame]) -> pd.DataFrame:
+        return _joined(parts).groupby([*keys, "_pane"], dropna=False, sort=False)["_n"].sum().reset_index()
+
+    def process(batches, state: KeyState):
         wm = _watermark_us(state)
-        times = np.array([r[0] for r in _fresh(batches, ["_us"], wm)], dtype=np.int64)
-        panes, counts, done = np.empty(0, dtype=np.int64), np.empty(0, dtype=np.int64), None
-        if state.exists:
-            s = state.get
-            panes, counts, done = s
-        if len(times):
-            all_panes = np.concatenate([panes, times - np.mod(times, slide_us)])
-            all_counts = np.concatenate([counts, np.ones(len(times), dtype=np.int64)])
-            panes, inverse = np.unique(all_panes, return_inverse=True)
-            counts = np.bincount(inverse, weights=all_counts).astype(np.int64)
+        panes, done = state.get if state.exists else (None, None)
+        parts, waiting = [] if panes is None else [panes], 0
+        for batch in batches:
+            us = batch["_us"].to_numpy()
+            fresh = (us >= wm) & (us < END_OF_INPUT_US)
+            parts.append(_whole(batch.loc[fresh, keys], whole_keys).assign(_pane=us[fresh] - us[fresh] % slide_us, _n=1))
+            waiting += len(us)
+            if waiting > FOLD_ROWS:
+                parts, waiting = [summed(parts)], 0
+        if not parts:
+            return
+        panes = summed(parts)
         # Windows ending before the watermark are complete: no row before it can still arrive.
         last_end = ((wm - 1) // slide_us) * slide_us
-        first_end = (done + slide_us) if done is not None else -(1 << 62)
-        ends = window_ends(panes, slide_us, size_us, first_end, last_end)
-        if len(ends):
-            cumulative = np.concatenate([[0], np.cumsum(counts)])
-            inside = (cumulative[np.searchsorted(panes, ends - slide_us, side="right")]
-                      - cumulative[np.searchsorted(panes, ends - size_us, side="left")])
-            changes = np.flatnonzero((np.diff(ends) != slide_us) | (np.diff(inside) != 0))
-            first, last = np.concatenate([[0], changes + 1]), np.concatenate([changes, [len(ends) - 1]])
-            yield ({name: [value] * len(first) for name, value in zip(key_names, key)}
-                   | {"first_end_us": ends[first].tolist(), "last_end_us": ends[last].tolist(), "count": inside[first].tolist()})
+        due = panes[panes["_pane"] + slide_us <= last_end]
+        if len(due):
+            yield from runs(due, -(1 << 62) if done is None else done + slide_us, last_end)
         done = last_end if done is None else max(done, last_end)
-        live = panes + size_us > done
-        panes, counts = panes[live], counts[live]
+        panes = panes[panes["_pane"] + size_us > done]
         if len(panes):
-            state.update((panes, counts, int(done)))
-            _timeout_after_us(state, max(done + slide_us, int(panes[0]) + slide_us))
+            state.update((panes.reset_index(drop=True), done))
+            _timeout_after_us(state, max(done, int(panes["_pane"].min())) + slide_us)
         else:
             state.remove()
 
+    def runs(panes: pd.DataFrame, first_end: int, last_end: int):
+        key, n, pane = (panes.groupby(keys, dropna=False, sort=False).ngroup().to_numpy(), panes["_n"].to_numpy(), panes["_pane"].to_numpy())
+        key, row = np.tile(key, 2), np.tile(np.arange(len(n)), 2)
+        end, change = np.concatenate([pane + slide_us, pane + size_us + slide_us]), np.concatenate([n, -n])
+        order = np.lexsort((end, key))
+        key, end, change, row = key[order], end[order], change[order], row[order]
+        at = np.flatnonzero(np.append(True, (np.diff(key) != 0) | (np.diff(end) != 0)))
+        change = np.add.reduceat(change, at)
+        at, change = at[change != 0], change[change != 0]
+        # A key's changes add up to nothing, so the running sum begins anew with every key.
+        count, end = np.cumsum(change), end[at]
+        first, last = np.maximum(end, first_end), np.minimum(np.append(end[1:], 0), last_end + slide_us) - slide_us
+        held = (count > 0) & (first <= last)
+        if held.any():
+            yield panes.iloc[row[at[held]]][keys].assign(first_end_us=first[held], last_end_us=last[held], count=count[held])
+
     return process

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 import pytest
 
 from eventlens.streaming import analyses as streams
-from eventlens.streaming.processors import KEY_GROUPS
+from eventlens.streaming.processors import KEY_GROUPS, TABLE_GROUPS
 from eventlens.streaming.replay import Replay
 
 ORDERS = 20_000
@@ -34,3 +34,18 @@ def test_click_counts_are_kept_as_runs_of_windows(spark, tmp_path):
         run = str(tmp_path / job.__name__)
         assert job(spark, str(tmp_path / "in"), run_folder=run).count() == 3 * 720
         assert spark.read.parquet(f"{run}/result").count() == 3
+
+
+@pytest.mark.parametrize("build", [streams.new_visitors_stream, streams.unique_visitors_stream,
+                                   lambda rows: streams.sliding_runs_stream(rows, ["item_id"], "1 hour", "5 minutes", "1 millisecond")],
+                         ids=["new_visitors", "unique_visitors", "item_windows"])
+def test_state_rows_do_not_grow_with_the_visitors(spark, tmp_path, build):
+    # Made-up page views, each of another user and item.
+    made = spark.range(ORDERS).select(F.col("id").alias("user_id"), F.col("id").alias("item_id"), F.lit(1).alias("category_id"),
+                                      F.lit("pv").alias("behavior"), F.timestamp_seconds(F.col("id") % 60 + 1_777_852_800).alias("ts"))
+    made.write.parquet(str(tmp_path / "in" / "user_behavior.parquet"))
+    replay = Replay(spark, "views", str(tmp_path / "run"), finish=False)
+    views = replay.source(str(tmp_path / "in"), "user_behavior")
+    writer = build(views).writeStream.format("noop").option("checkpointLocation", str(tmp_path / "checkpoint"))
+    rows = [state["numRowsTotal"] for progress in replay.run(writer).recentProgress for state in progress["stateOperators"]]
+    assert 0 < max(rows) <= TABLE_GROUPS
