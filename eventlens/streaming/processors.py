@@ -10,6 +10,7 @@ state is removed once nothing can change the key's result any more.
 
 A call into Python costs milliseconds and a key's own work microseconds, so
 :func:`by_hash` hands many keys to one call and keeps their states in one row.
+Where all keys can be worked on as columns of one table, :func:`by_table` does so.
 
 Times cross into Python as ``bigint`` microseconds (``_us``) so that no
 session time zone is involved; rows at or after the end-of-input time are
@@ -66,11 +67,6 @@ def _list(values) -> list:
     return [None if (v is None or (isinstance(v, float) and np.isnan(v))) else v for v in values]
 
 
-def _nulls_first(value) -> tuple:
-    """Sort key placing nulls before every value."""
-    return (value is not None, value if value is not None else "")
-
-
 def _split(rows: list[tuple], watermark_us: int) -> tuple[list[tuple], list[tuple]]:
     """(rows the watermark has passed, rows still open) of time-sorted ``rows``."""
     i = 0
