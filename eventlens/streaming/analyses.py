@@ -101,12 +101,15 @@ def sliding_counts_stream(rows: DataFrame, keys: list[str], size: str, slide: st
     return each_window(sliding_runs_stream(rows, keys, size, slide, delay), keys, slide)
 
 
-def sliding_runs_stream(rows: DataFrame, keys: list[str], size: str, slide: str, delay: str) -> DataFrame:
-    """Runs of successive sliding windows in which a key has the same count: ``*keys, first_end_us, last_end_us, count``."""
+def sliding_runs_stream(rows: DataFrame, keys: list[str], size: str, slide: str, delay: str, top: int | None = None) -> DataFrame:
+    """Runs of successive sliding windows in which a key has the same count: ``*keys, first_end_us, last_end_us, count``.
+
+    With ``top``, only those that may be among the ``top`` highest counts of a window.
+    """
     marked = rows.withWatermark("ts", delay)
     fields = [marked.schema[k] for k in keys]
     whole = [f.name for f in fields if isinstance(f.dataType, T.IntegralType)]
-    return _per_group(_with_us(marked, *keys), keys, P.sliding_counts(duration_us(size), duration_us(slide), keys, whole),
+    return _per_group(_with_us(marked, *keys), keys, P.sliding_counts(duration_us(size), duration_us(slide), keys, whole, top),
                       P.sliding_output(fields))
 
 
@@ -137,7 +140,11 @@ def _clicks_per_window(runs: DataFrame) -> DataFrame:
     return counts.select("window_end", "province", "ad_id", F.col("count").alias("clicks"))
 
 
-def top_per_window(key: str, slide: str, n: int = 3):
+#: Ranks of the top lists.
+TOP = 3
+
+
+def top_per_window(key: str, slide: str, n: int = TOP):
     """``foreachBatch`` transform ranking a micro-batch of closed windows, given as runs (all rows of a window arrive together)."""
     def transform(runs: DataFrame) -> DataFrame:
         counts = each_window(runs, [key], slide).withColumnRenamed("count", "clicks")
@@ -270,7 +277,7 @@ def _single(spark: SparkSession, folder: str, job: str, table: str, build, colum
 def _ranked(spark: SparkSession, folder: str, job: str, table: str, rows_of, key: str, size: str, slide: str,
             delay: str, replay_options: dict) -> DataFrame:
     replay = Replay(spark, job, **replay_options)
-    runs = sliding_runs_stream(rows_of(replay.source(folder, table)), [key], size, slide, delay)
+    runs = sliding_runs_stream(rows_of(replay.source(folder, table)), [key], size, slide, delay, TOP)
     out = replay.path("result")
     write = batch_writer(out, top_per_window(key, slide))
 

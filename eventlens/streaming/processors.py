@@ -575,7 +575,29 @@ def window_ends(panes: np.ndarray, slide_us: int, size_us: int, lo: int, hi: int
     return np.repeat(starts, lengths) + slide_us * (np.arange(lengths.sum()) - offsets)
 
 
-def sliding_counts(size_us: int, slide_us: int, keys: list[str], whole_keys: list[str]):
+def may_rank(first: np.ndarray, last: np.ndarray, count: np.ndarray, slide_us: int, n: int) -> np.ndarray:
+    """Which runs of windows may be among the ``n`` highest counts of one of their windows, ties included.
+
+    A run is out if each of its windows lies in ``n`` runs of a higher level of counts. The levels
+    lie close together, so that little more is kept than what ranks.
+    """
+    start = first.min()
+    first, after = (first - start) // slide_us, (last - start) // slide_us + 1
+    levels = np.unique(np.geomspace(1, count.max(), 64).astype(np.int64))
+    level = np.searchsorted(levels, count, side="right")
+    order = np.argsort(-level, kind="stable")
+    bounds = np.append(np.flatnonzero(np.diff(level[order], prepend=-1)), len(order))
+    windows, kept = int(after.max()), np.zeros(len(count), dtype=bool)
+    higher = np.zeros(windows, dtype=np.int64)  # per window, its runs of higher levels
+    for low, high in zip(bounds, bounds[1:]):
+        runs = order[low:high]
+        free = np.concatenate([[0], np.cumsum(higher < n)])
+        kept[runs] = free[after[runs]] > free[first[runs]]
+        higher += np.cumsum(np.bincount(first[runs], minlength=windows + 1) - np.bincount(after[runs], minlength=windows + 1))[:windows]
+    return kept
+
+
+def sliding_counts(size_us: int, slide_us: int, keys: list[str], whole_keys: list[str], top: int | None = None):
     """Processor counting rows per key and sliding window, emitting each window once the watermark passes its end.
 
     State is the count per key and slide-sized pane, kept only while a window
@@ -584,6 +606,7 @@ def sliding_counts(size_us: int, slide_us: int, keys: list[str], whole_keys: lis
     its end, so all rows of one window leave in the same micro-batch.
     A pane's count joins the windows from one end on and leaves them after another; between
     such changes, successive windows of equal count make one row of output.
+    With ``top``, counts that cannot be among the ``top`` highest of a window are left out.
     Input: keys (``whole_keys`` of them integers) and ``_us``; output: keys, ``first_end_us``, ``last_end_us``, ``count``.
     """
     def summed(parts: list[pd.DataFrame]) -> pd.DataFrame:
@@ -629,6 +652,8 @@ def sliding_counts(size_us: int, slide_us: int, keys: list[str], whole_keys: lis
         count, end = np.cumsum(change), end[at]
         first, last = np.maximum(end, first_end), np.minimum(np.append(end[1:], 0), last_end + slide_us) - slide_us
         held = (count > 0) & (first <= last)
+        if top and held.any():
+            held[held] = may_rank(first[held], last[held], count[held], slide_us, top)
         if held.any():
             yield panes.iloc[row[at[held]]][keys].assign(first_end_us=first[held], last_end_us=last[held], count=count[held])
 

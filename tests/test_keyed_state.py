@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import functions as F
 import pytest
 
 from eventlens.streaming import analyses as streams
-from eventlens.streaming.processors import KEY_GROUPS, TABLE_GROUPS
+from eventlens.streaming.processors import KEY_GROUPS, TABLE_GROUPS, may_rank
 from eventlens.streaming.replay import Replay
 
 ORDERS = 20_000
@@ -49,3 +50,15 @@ def test_state_rows_do_not_grow_with_the_visitors(spark, tmp_path, build):
     writer = build(views).writeStream.format("noop").option("checkpointLocation", str(tmp_path / "checkpoint"))
     rows = [state["numRowsTotal"] for progress in replay.run(writer).recentProgress for state in progress["stateOperators"]]
     assert 0 < max(rows) <= TABLE_GROUPS
+
+
+def test_only_counts_that_may_rank_leave_the_state():
+    rng = np.random.default_rng(1)
+    first = rng.integers(0, 60, 2_000)
+    last, count = first + rng.integers(0, 8, 2_000), rng.zipf(1.5, 2_000).clip(1, 5_000)
+    kept = may_rank(first * 5, last * 5, count, 5, 3)
+    for window in range(67):
+        held = np.flatnonzero((first <= window) & (last >= window))
+        third = np.sort(count[held])[-3:].min(initial=5_000)
+        assert kept[held[count[held] >= third]].all()
+    assert kept.sum() < 1_000
