@@ -62,3 +62,7 @@ def test_only_counts_that_may_rank_leave_the_state():
         third = np.sort(count[held])[-3:].min(initial=5_000)
         assert kept[held[count[held] >= third]].all()
     assert kept.sum() < 1_000
+
+
+def test_state_is_dealt_to_more_tasks_than_cores(spark, tmp_path):
+    assert Replay(spark, "views", str(tmp_path)).state_partitions > 2 * spark.sparkContext.defaultParallelism
