@@ -83,13 +83,21 @@ def recommendations(behavior: DataFrame, n: int = 10, recent: int = 20) -> DataF
     most, everyone = users.agg(F.max("knows"), F.count(F.lit(1))).first()
     ranked = _numbered(reach, (most or 0) + n)
     widely = (users.select("user_id", F.explode(F.sequence(F.lit(1), F.col("knows") + n)).alias("place"))
-              .join(ranked, "place").select("user_id", "item_id", "users", F.lit(0.0).alias("likely")))
+              .join(ranked, "place").select("user_id", F.array("item_id").alias("items"), F.array("users").alias("users"), F.array(F.lit(0.0)).alias("likely")))
     latest = top_n(known, ["user_id"], [F.desc("last"), F.asc("item_id")], recent).select("user_id", "item_id")
     following = followers(behavior).join(reach.withColumnRenamed("item_id", "follower"), "follower")
-    next_ones = latest.join(following, "item_id").select("user_id", F.col("follower").alias("item_id"), "users", "likely")
-    candidates = (widely.unionByName(next_ones).groupBy("user_id", "item_id")
-                  .agg(F.max("users").alias("users"), F.sum("likely").alias("likely"))
-                  .join(known, ["user_id", "item_id"], "left_anti"))
+    # All followers of an item travel in one row, and only once: what follows looks at each user alone.
+    each = F.collect_list(F.struct("follower", "users", "likely"))
+    next_ones = (latest.join(following.groupBy("item_id").agg(each.alias("next")), "item_id")
+                 .select("user_id", F.col("next.follower").alias("items"), "next.users", "next.likely"))
+    # Items that the user knows have no count of users.
+    seen = known.filter("user_id IS NOT NULL AND item_id IS NOT NULL").select(
+        "user_id", F.array("item_id").alias("items"), F.array(F.lit(None).cast("bigint")).alias("users"), F.array(F.lit(0.0)).alias("likely"))
+    offered = widely.unionByName(next_ones).unionByName(seen).repartition("user_id")
+    candidates = (offered.select("user_id", F.inline(F.arrays_zip(F.col("items").alias("item_id"), "users", "likely")))
+                  .groupBy("user_id", "item_id")
+                  .agg(F.max("users").alias("users"), F.sum("likely").alias("likely"), F.count_if(F.col("users").isNull()).alias("seen"))
+                  .filter("seen = 0"))
     scored = candidates.select("user_id", "item_id", (F.col("users") / F.lit(max(everyone, 1)) + F.col("likely")).alias("score"))
     return top_n(scored, ["user_id"], [F.desc("score"), F.asc("item_id")], n).select("user_id", F.col("rank").cast("int"), "item_id", "score")
 

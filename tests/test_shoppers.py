@@ -98,3 +98,8 @@ def test_recommendations_of_few_items_and_days(spark):
     assert sorted(map(tuple, got)) == [(1, 1, 12), (2, 1, 11)]
     assert shoppers.recommendations(shoppers.before_last_day(table.where("user_id = 9"))).count() == 0
     assert shoppers.recommendations(shoppers.before_last_day(table.limit(0))).count() == 0
+
+
+def test_recommendations_look_at_each_user_once(spark, small):
+    plan = shoppers.recommendations(read_table(spark, small, "user_behavior"))._jdf.queryExecution().optimizedPlan().toString()
+    assert "LeftAnti" not in plan
